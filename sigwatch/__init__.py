@@ -1,3 +1,10 @@
 """Finds counterfeit signals in satellite-navigation receiver logs, on Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The few Python helpers that run in tasks travel with them, so executors do not need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

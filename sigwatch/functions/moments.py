@@ -1,8 +1,8 @@
 """Means and deviations that can be computed in pieces without losing digits.
 
-Moments are a struct of the count ``n``, the ``mean`` and ``m2``, the summed squared distance from the mean. Ranges
-are around 2e7 m and vary by millimetres, so sums of squares would cancel to noise; moments merge without
-subtracting large numbers (Chan, Golub and LeVeque, 1979).
+The moments of a group ``g`` are three columns: the count ``g_n``, the mean ``g_mean`` and ``g_m2``, the summed
+squared distance from the mean. Ranges are around 2e7 m and may vary by millimetres, so sums of squares would cancel to
+noise; moments merge without subtracting large numbers (Chan, Golub and LeVeque, 1979).
 """
 
 from __future__ import annotations
@@ -18,31 +18,35 @@ def fractional_part(value: str) -> str:
     return f"nanvl({value} - rint({value}), 0d)"
 
 
-def moments(n: str, mean: str, m2: str) -> str:
-    """Pack moments, using zeros where there were no values."""
-    return f"named_struct('n', coalesce({n}, 0L), 'mean', coalesce({mean}, 0d), 'm2', coalesce({m2}, 0d))"
+def moments(group: str, n: str, mean: str, m2: str) -> dict[str, str]:
+    """A group's three columns, holding zeros if it has no values."""
+    return {
+        f"{group}_n": f"coalesce({n}, 0L)",
+        f"{group}_mean": f"coalesce({mean}, 0d)",
+        f"{group}_m2": f"coalesce({m2}, 0d)",
+    }
 
 
 def between_m2(first: str, second: str) -> str:
     """What the distance between two groups' means adds to the ``m2`` of their union."""
-    gap = f"({second}.mean - {first}.mean)"
-    weight = f"try_divide(double({first}.n) * {second}.n, {first}.n + {second}.n)"
-    return f"if({first}.n = 0 OR {second}.n = 0, 0d, {gap} * {gap} * {weight})"
+    gap = f"({second}_mean - {first}_mean)"
+    weight = f"try_divide(double({first}_n) * {second}_n, {first}_n + {second}_n)"
+    return f"if({first}_n = 0 OR {second}_n = 0, 0d, {gap} * {gap} * {weight})"
 
 
-def merged(first: str, second: str) -> str:
+def merged(group: str, first: str, second: str) -> dict[str, str]:
     """The moments of two groups taken together."""
-    n = f"({first}.n + {second}.n)"
-    weighted = f"try_divide({first}.n, {n}) * {first}.mean + try_divide({second}.n, {n}) * {second}.mean"
-    mean = f"if({first}.mean = {second}.mean, {first}.mean, {weighted})"
-    return moments(n, mean, f"{first}.m2 + {second}.m2 + {between_m2(first, second)}")
+    n = f"({first}_n + {second}_n)"
+    weighted = f"try_divide({first}_n * {first}_mean + {second}_n * {second}_mean, {n})"
+    mean = f"if({first}_mean = {second}_mean, {first}_mean, {weighted})"
+    return moments(group, n, mean, f"{first}_m2 + {second}_m2 + {between_m2(first, second)}")
 
 
 def mean_of(group: str) -> str:
     """The mean; null without values."""
-    return f"if({group}.n > 0, {group}.mean, NULL)"
+    return f"if({group}_n > 0, {group}_mean, NULL)"
 
 
 def deviation_of(group: str) -> str:
     """The sample standard deviation; null with fewer than two values."""
-    return f"if({group}.n > 1, sqrt({group}.m2 / ({group}.n - 1)), NULL)"
+    return f"if({group}_n > 1, sqrt({group}_m2 / ({group}_n - 1)), NULL)"

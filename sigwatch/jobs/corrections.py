@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sigwatch.operators.corrections import apply_updates, as_ledger, effective_updates, live_rows
 from sigwatch.operators.features import engineer
+from sigwatch.operators.lookup import fits_broadcast, join_lookup
 from sigwatch.sources.scratch import materialize
 from sigwatch.sources.stored_table import StoredTable
 
@@ -43,13 +44,16 @@ def merge_updates(updates: DataFrame, log_path: str) -> None:
     effective = materialize(effective_updates(table.read(table.parts_of(updates)), updates))
     parts = table.parts_of(effective)
     if parts:
-        table.replace(apply_updates(table.read(parts), effective), parts)
+        # When the changed ids are few enough to broadcast, the other rows are copied without any shuffle.
+        gather = not fits_broadcast(effective.select("row_id"))
+        table.replace(apply_updates(table.read(parts), effective.repartitionByRange("row_id")), parts, gather)
     logger.info("%s: %d rows changed in %d parts", log_path, effective.count(), len(parts))
 
 
 def store_features(spark: SparkSession, log_path: str, features_path: str) -> None:
     """Engineer a stored log in full."""
-    feature_table(spark, features_path).replace(engineer(live_rows(log_table(spark, log_path).read())))
+    features = engineer(live_rows(log_table(spark, log_path).read()))
+    feature_table(spark, features_path).replace(features, gather=False)
 
 
 def refresh(updates: DataFrame, log_path: str, features_path: str) -> None:
@@ -62,7 +66,9 @@ def refresh(updates: DataFrame, log_path: str, features_path: str) -> None:
     merge_updates(updates, log_path)
     log, features = live_rows(log_table(spark, log_path).read()), feature_table(spark, features_path)
     before_and_after = features.read().select("row_id", "prn").union(log.select("row_id", "prn"))
-    parts = features.parts_of(before_and_after.join(updates.select("row_id").distinct(), "row_id", "left_semi"))
+    updated = materialize(updates.select("row_id").distinct())
+    parts = features.parts_of(join_lookup(before_and_after, updated, ["row_id"], "left_semi"))
     if parts:
-        features.replace(engineer(log.where(f"{FEATURE_PARTS} IN ({', '.join(map(str, parts))})")), parts)
+        touched = log.where(f"{FEATURE_PARTS} IN ({', '.join(map(str, parts))})")
+        features.replace(engineer(touched), parts, gather=False)
     logger.info("%s: %d parts engineered again", features_path, len(parts))

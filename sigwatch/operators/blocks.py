@@ -34,12 +34,13 @@ class CutPoints:
     keys: list[Row]
 
     @classmethod
-    def of(cls, rows: DataFrame, order: Sequence[str], max_blocks: int = MAX_BLOCKS) -> CutPoints:
+    def of(cls, rows: DataFrame, order: Sequence[str], min_blocks: int = 1, max_blocks: int = MAX_BLOCKS) -> CutPoints:
         """Choose cut points at regular row intervals. ``rows`` is read twice and should be stored."""
         keys = rows.select(*order)
         n_rows = max(keys.count(), 1)
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        n_blocks = min(max(BLOCKS_PER_PARTITION * partitions, math.ceil(n_rows / ROWS_PER_BLOCK)), max_blocks)
+        wanted = max(BLOCKS_PER_PARTITION * partitions, math.ceil(n_rows / ROWS_PER_BLOCK), min_blocks)
+        n_blocks = min(wanted, max_blocks)
         sample = keys.sample(min(1.0, n_blocks * SAMPLES_PER_BLOCK / n_rows), seed=0).collect()
         sample.sort(key=lambda row: [(value is not None, value) for value in row])
         stride = max(2, math.ceil(len(sample) / n_blocks))

@@ -1,48 +1,46 @@
-"""Exact rank statistics and approximate percentiles of whole columns."""
+"""Exact rank statistics and approximate percentiles of whole columns.
+
+Equal values are always counted before they are put in order, so a very common value never fills a block.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, WindowSpec
+from pyspark.sql import functions as F
 
 from sigwatch.functions.expressions import derive, named
 from sigwatch.functions.moments import precise_mean
 from sigwatch.functions.numbers import is_finite
-from sigwatch.operators.blocks import CutPoints
-from sigwatch.operators.series import Series
+from sigwatch.operators.blocks import BLOCK, CutPoints
+from sigwatch.operators.lookup import join_lookup
+from sigwatch.operators.series import Series, through, whole
+from sigwatch.sources.scratch import checkpoint
 
 # The rank error of an approximate percentile is at most the inverse of this.
 PERCENTILE_ACCURACY = 10_000
+# The more blocks a feature has, the fewer of its rows the search for the largest distance has to sort.
+DRIFT_BLOCKS_PER_FEATURE = 50
 
 
 def finite_values(rows: DataFrame, features: Sequence[str], *kept: str) -> DataFrame:
-    """One row per finite cell of the given columns, as ``feature`` and ``value`` beside the ``kept`` columns."""
-    return rows.unpivot(list(kept), list(features), "feature", "value").where(is_finite("value"))
-
-
-def cumulative_counts(stored: DataFrame, keys: Sequence[str], value: str, /, **groups: str) -> DataFrame:
-    """The exact distribution of a value, one row per key and distinct value.
-
-    For each named condition, ``n_<name>`` counts its rows at the value, ``<name>`` those at or below it and
-    ``<name>_total`` all of them. Counting equal values first keeps a very common value from filling a block.
-    """
-    counts = named(**{f"n_{name}": f"count_if({condition})" for name, condition in groups.items()})
-    tally = stored.groupBy(*keys, value).agg(*counts)
-    series = Series(CutPoints.of(stored, [*keys, value]).assign(tally), tuple(keys), (value,))
-    return series.with_running_sums(**{name: f"n_{name}" for name in groups}).rows
+    """One row per finite cell, as ``value`` and ``feature_no`` (its place in ``features``), beside ``kept``."""
+    cells = rows.selectExpr(*kept, f"posexplode(array({', '.join(features)})) AS (feature_no, value)")
+    return cells.where(is_finite("value"))
 
 
 def ranking_measures(stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key, the exact ROC area and average precision of the scores ``p`` for the label ``spoofed``."""
-    counts = cumulative_counts(stored, keys, "p", authentic="spoofed = 0", attacked="spoofed = 1")
+    tally = _tally(stored, keys, "p", authentic="spoofed = 0", attacked="spoofed = 1")
+    counts = tally.with_running_sums(authentic="n_authentic", attacked="n_attacked").rows
     attacked_from_here = "(attacked_total - attacked + n_attacked)"
     precision = f"{attacked_from_here} / ({attacked_from_here} + authentic_total - authentic + n_authentic)"
     return counts.groupBy(*keys).agg(
         *named(
             n_rows="sum(n_authentic + n_attacked)",
             n_spoofed="sum(n_attacked)",
-            roc_auc=_pair_share(f"n_attacked * {_mid_rank('authentic')}", "n_attacked", "n_authentic"),
+            roc_auc=_pair_share("n_attacked * (authentic - n_authentic / 2)", "n_attacked", "n_authentic"),
             average_precision=f"try_divide(sum(n_attacked * ({precision})), sum(n_attacked))",
         )
     )
@@ -56,29 +54,7 @@ def class_separation(stored: DataFrame, features: Sequence[str]) -> DataFrame:
     for name, value in classes.items():
         profile[f"mean_{name}"] = precise_mean(value)
         profile[f"std_{name}"] = f"stddev_samp({value})"
-
-    # One pass by magnitude serves both areas: among negative values the order is simply reversed.
-    counts = cumulative_counts(
-        derive(values, magnitude="abs(value)"),
-        ["feature"],
-        "magnitude",
-        authentic_plus="spoofed = 0 AND value >= 0",
-        authentic_minus="spoofed = 0 AND value < 0",
-        attacked_plus="spoofed = 1 AND value >= 0",
-        attacked_minus="spoofed = 1 AND value < 0",
-    )
-    plus, minus = _mid_rank("authentic_plus"), _mid_rank("authentic_minus")
-    attacked, authentic = "(n_attacked_plus + n_attacked_minus)", "(n_authentic_plus + n_authentic_minus)"
-    signed_wins = (
-        f"n_attacked_plus * (authentic_minus_total + {plus}) + n_attacked_minus * (authentic_minus_total - {minus})"
-    )
-    areas = counts.groupBy("feature").agg(
-        *named(
-            auc=_pair_share(signed_wins, attacked, authentic),
-            auc_abs=_pair_share(f"{attacked} * ({plus} + {minus})", attacked, authentic),
-        )
-    )
-    measured = values.groupBy("feature").agg(*named(**profile)).join(areas, "feature")
+    measured = values.groupBy("feature_no").agg(*named(**profile)).join(_roc_areas(values), "feature_no")
     return _for_every_feature(measured, features, ["n_authentic", "n_spoofed"])
 
 
@@ -86,42 +62,113 @@ def distribution_drift(stored: DataFrame, features: Sequence[str]) -> DataFrame:
     """Per feature, the Kolmogorov-Smirnov distance between the rows with and without ``is_test``.
 
     ``n_outside`` counts the test values beyond the training range, which no tree can tell apart.
+
+    Block counts give both distribution functions at the blocks' ends, and bound them in between. Only the blocks that
+    could hold a larger distance than the ends show, or that hold a training extreme, are sorted value by value.
     """
     values = finite_values(stored, features, "is_test")
-    counts = cumulative_counts(values, ["feature"], "value", train="NOT is_test", test="is_test")
+    series = Series.of(values, ["feature_no"], ["value"], min_blocks=DRIFT_BLOCKS_PER_FEATURE * len(features))
+    counts = {"n_train": "count_if(NOT is_test)", "n_test": "count_if(is_test)"}
+    sides = ["train", "test"]
+
+    def distance(train: str, test: str) -> str:
+        return f"abs(try_divide({train}, train_total) - try_divide({test}, test_total))"
+
+    blocks = _summed(series.summarise(**counts), sides, through(series.across))
+    blocks = _summed(blocks, sides, whole(series.across), "_total")
+    blocks = checkpoint(blocks.withColumn("shown", F.max(F.expr(distance("train", "test"))).over(whole(series.across))))
+    possible = f"greatest({distance('train', 'test - n_test')}, {distance('train - n_train', 'test')})"
+    is_open = f"coalesce({possible} > shown OR n_train > 0 AND train IN (n_train, train_total), false)"
+
+    starts = derive(blocks.where(is_open), train_start="train - n_train", test_start="test - n_test")
+    carried = ["feature_no", BLOCK, "train_start", "test_start", "train_total", "test_total"]
+    inside = join_lookup(series.blocked, starts.select(*carried), carried[:2], "inner", spread_by="value")
+    inside = _summed(inside.groupBy(*carried, "value").agg(*named(**counts)), sides, through(series.within))
+    inside = derive(inside, train="train_start + train", test="test_start + test")
+
+    steps = blocks.where(f"NOT {is_open}").unionByName(inside, allowMissingColumns=True)
     outside = "sum(if(train = 0 OR train - n_train = train_total, n_test, 0))"
-    measured = counts.groupBy("feature").agg(
+    measured = steps.groupBy("feature_no").agg(
         *named(
             n_train="max(train_total)",
             n_test="max(test_total)",
-            ks_distance="max(abs(try_divide(train, train_total) - try_divide(test, test_total)))",
+            ks_distance=f"max({distance('train', 'test')})",
             n_outside=f"if(max(train_total) > 0 AND max(test_total) > 0, {outside}, NULL)",
         )
     )
     return _for_every_feature(measured, features, ["n_train", "n_test"])
 
 
-def approximate_percentiles(values: DataFrame, keys: Sequence[str], percents: Sequence[int]) -> DataFrame:
-    """Per key and ``pct``, the exact count ``n_values`` and an ``estimate`` of that percentile of ``value``."""
+def approximate_percentiles(
+    rows: DataFrame, features: Sequence[str], percents: Sequence[int], keys: Sequence[str] = ()
+) -> DataFrame:
+    """Per key, ``feature`` and ``pct``: the exact number of finite values, and an ``estimate`` of that percentile."""
     listed = f"array({', '.join(map(str, percents))})"
     shares = f"array({', '.join(f'{percent / 100}d' for percent in percents)})"
-    sketched = values.groupBy(*keys).agg(
-        *named(n_values="count(*)", estimates=f"percentile_approx(value, {shares}, {PERCENTILE_ACCURACY})")
+    sketches = named(n_values="count(*)", estimates=f"percentile_approx(value, {shares}, {PERCENTILE_ACCURACY})")
+    return (
+        finite_values(rows, features, *keys)
+        .groupBy(*keys, "feature_no")
+        .agg(*sketches)
+        .selectExpr("*", "posexplode(estimates) AS (place, estimate)")
+        .selectExpr(*keys, f"{_names(features)}[feature_no] AS feature", f"{listed}[place] AS pct", "n_values", "estimate")
+    )
+
+
+def _roc_areas(values: DataFrame) -> DataFrame:
+    """Count the (spoofed, authentic) pairs that the spoofed value wins, first inside each block, then between blocks.
+
+    One order, by magnitude, serves both areas: between negative values the smaller magnitude wins, and a value
+    that is not negative beats every negative one.
+    """
+    groups = {
+        "authentic_plus": "spoofed = 0 AND value >= 0",
+        "authentic_minus": "spoofed = 0 AND value < 0",
+        "attacked_plus": "spoofed = 1 AND value >= 0",
+        "attacked_minus": "spoofed = 1 AND value < 0",
+    }
+    beaten = ["authentic_plus", "authentic_minus"]
+    attacked, authentic = "(n_attacked_plus + n_attacked_minus)", "(n_authentic_plus + n_authentic_minus)"
+
+    def wins(own_share: float) -> tuple[str, str]:
+        plus, minus = (f"({group} - {1 - own_share}d * n_{group})" for group in beaten)
+        return f"n_attacked_plus * {plus} - n_attacked_minus * {minus}", f"{attacked} * ({plus} + {minus})"
+
+    tally = _tally(derive(values, magnitude="abs(value)"), ["feature_no"], "magnitude", **groups)
+    signed, absolute = wins(own_share=0.5)
+    blocks = tally.holding(_summed(tally.blocked, beaten, through(tally.within))).summarise(
+        signed=f"sum({signed})", absolute=f"sum({absolute})", **{f"n_{group}": f"sum(n_{group})" for group in groups}
+    )
+    blocks = _summed(_summed(blocks, beaten, through(tally.across)), beaten, whole(tally.across), "_total")
+    signed, absolute = wins(own_share=0.0)
+    return blocks.groupBy("feature_no").agg(
+        *named(
+            auc=_pair_share(f"signed + {signed} + double({attacked}) * authentic_minus_total", attacked, authentic),
+            auc_abs=_pair_share(f"absolute + {absolute}", attacked, authentic),
+        )
     )
-    estimates = sketched.selectExpr(*keys, "n_values", "posexplode(estimates) AS (position, estimate)")
-    return estimates.selectExpr(*keys, f"{listed}[position] AS pct", "n_values", "estimate")
 
 
-def _mid_rank(group: str) -> str:
-    """A group's rows below the current value, ties counting half."""
-    return f"({group} - n_{group} / 2)"
+def _tally(stored: DataFrame, keys: Sequence[str], value: str, /, **groups: str) -> Series:
+    """The distinct values in order, with the count ``n_<name>`` of the rows that meet each named condition."""
+    counts = named(**{f"n_{name}": f"count_if({condition})" for name, condition in groups.items()})
+    tally = stored.groupBy(*keys, value).agg(*counts)
+    return Series(CutPoints.of(stored, [*keys, value]).assign(tally), tuple(keys), (value,))
+
+
+def _summed(rows: DataFrame, groups: Sequence[str], frame: WindowSpec, suffix: str = "") -> DataFrame:
+    return rows.withColumns({group + suffix: F.sum(f"n_{group}").over(frame) for group in groups})
 
 
 def _pair_share(wins: str, n_attacked: str, n_authentic: str) -> str:
     return f"try_divide(sum({wins}), double(sum({n_attacked})) * sum({n_authentic}))"
 
 
+def _names(features: Sequence[str]) -> str:
+    return f"array({', '.join(map(repr, features))})"
+
+
 def _for_every_feature(measured: DataFrame, features: Sequence[str], counts: list[str]) -> DataFrame:
-    """Add rows with zero counts for the features that had no finite value."""
-    names = measured.sparkSession.sql("SELECT explode(:names) AS feature", args={"names": list(features)})
-    return names.join(measured, "feature", "left").fillna(0, counts)
+    """Name the features, adding rows with zero counts for those that had no finite value."""
+    names = measured.sparkSession.sql(f"SELECT posexplode({_names(features)}) AS (feature_no, feature)")
+    return names.join(measured, "feature_no", "left").drop("feature_no").fillna(0, counts)

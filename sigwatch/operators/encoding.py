@@ -39,7 +39,8 @@ def category_counts(features: DataFrame) -> DataFrame:
 
 def learn_category_maps(features: DataFrame) -> DataFrame:
     """Number each text input's distinct values from 0, in code point order."""
-    categories = Series.of(checkpoint(category_counts(features)), ["column_name"], ["category"], MAX_CATEGORY_BLOCKS)
+    distinct = checkpoint(category_counts(features))
+    categories = Series.of(distinct, ["column_name"], ["category"], max_blocks=MAX_CATEGORY_BLOCKS)
     ranked = categories.with_running_sums(rank="1").rows
     return checkpoint(ranked.selectExpr("column_name", "category", "int(rank - 1) AS code"))
 

@@ -21,7 +21,7 @@ SALTS = 512
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", spread_by: str = "row_id"
 ) -> DataFrame:
-    """A ``left`` or ``inner`` join that never gives one task all rows of a common key.
+    """An inner, left, semi or anti join that never gives one task all rows of a common key.
 
     The lookup is measured, so it should be stored. Within the broadcast limit it is broadcast. Beyond it both sides
     are shuffled: the rows of hot keys are dealt out by ``spread_by``, and only those keys' lookup rows are copied.

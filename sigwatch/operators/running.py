@@ -20,33 +20,31 @@ def with_running_moments(series: Series, source: Series | None = None, /, **valu
 
     Blocks are summarised from ``source`` if given: the same rows before other windows were added to them.
     """
-    pieces = {}
+    sums, local, earlier, carried, combined = {}, {}, {}, {}, {}
     for name, value in values.items():
-        pieces[f"{name}_n"] = f"count({value})"
-        pieces[f"{name}_whole"] = f"sum(rint({value}))"
-        pieces[f"{name}_fraction"] = f"sum({fractional_part(value)})"
-        pieces[f"{name}_variance"] = f"var_pop({value})"
-
-    def packed(name: str, at: str = "") -> str:
-        n = f"{at}{name}_n"
-        mean = f"try_divide({at}{name}_whole + {at}{name}_fraction, {n})"
-        return moments(n, mean, "0d" if at else f"{name}_variance * {n}")
-
-    # Each block adds its own m2 and a term for its distance from the blocks before it.
-    earlier = before(series.across)
-    blocks = (source or series).summarise(**pieces)
-    blocks = blocks.withColumns({f"_{piece}": F.sum(piece).over(earlier) for piece in pieces})
-    blocks = derive(blocks, **{at + name: packed(name, at) for name in values for at in ("", "_")})
-    added_m2 = {name: F.expr(f"sum({name}.m2 + {between_m2(f'_{name}', name)})").over(earlier) for name in values}
-    blocks = blocks.withColumns({f"_{name}_m2": m2 for name, m2 in added_m2.items()})
-    carried = [f"{moments(f'_{name}.n', f'_{name}.mean', f'_{name}_m2')} AS _{name}" for name in values]
-
-    running = through(series.within)
-    rows = series.attach(blocks.selectExpr(*series.keys, BLOCK, *carried))
-    rows = rows.withColumns({piece: F.expr(aggregate).over(running) for piece, aggregate in pieces.items()})
-    rows = derive(rows, **{name: packed(name) for name in values})
-    rows = derive(rows, **{name: merged(f"_{name}", name) for name in values})
-    return series.holding(rows.drop(*pieces, *(f"_{name}" for name in values)))
+        sums[f"_{name}_count"] = f"count({value})"
+        sums[f"_{name}_whole"] = f"sum(rint({value}))"
+        sums[f"_{name}_fraction"] = f"sum({fractional_part(value)})"
+        local |= _from_sums(f"_{name}", m2=f"_{name}_variance * _{name}_count")
+        earlier |= _from_sums(f"_earlier_{name}", m2="0d")
+        # Each block adds its own m2, and a term for its distance from the blocks before it.
+        carried[f"_earlier_{name}_m2"] = f"sum(_{name}_m2 + {between_m2(f'_earlier_{name}', f'_{name}')})"
+        combined |= merged(name, f"_earlier_{name}", f"_{name}")
+    aggregates = sums | {f"_{name}_variance": f"var_pop({value})" for name, value in values.items()}
+
+    preceding, running = before(series.across), through(series.within)
+    blocks = (source or series).summarise(**aggregates)
+    blocks = blocks.withColumns({f"_earlier{name}": F.sum(name).over(preceding) for name in sums})
+    blocks = derive(blocks, **local, **earlier).withColumns(
+        {name: F.coalesce(F.expr(m2).over(preceding), F.lit(0.0)) for name, m2 in carried.items()}
+    )
+    rows = series.attach(blocks.select(*series.keys, BLOCK, *earlier))
+    rows = rows.withColumns({name: F.expr(aggregate).over(running) for name, aggregate in aggregates.items()})
+    return series.holding(derive(derive(rows, **local), **combined).drop(*aggregates, *local, *earlier))
+
+
+def _from_sums(group: str, m2: str) -> dict[str, str]:
+    return moments(group, f"{group}_count", f"try_divide({group}_whole + {group}_fraction, {group}_count)", m2)
 
 
 def causal_statistics(cleaned: DataFrame) -> DataFrame:
@@ -84,9 +82,9 @@ def moving_statistics(timed: DataFrame, seconds: int, /, **values: str) -> DataF
     heads = {f"{name}_head": f"if(is_echo, NULL, {name})" for name in names}
     tails = {f"{name}_tail": f"if(is_echo, {name}, NULL)" for name in names}
     scanned = with_running_moments(with_running_moments(tiles, **heads).reversed(), tiles.reversed(), **tails)
-    own_rows = scanned.rows.where("NOT is_echo")
-    windows = derive(own_rows, **{name: merged(f"{name}_tail", f"{name}_head") for name in names})
-    statistics = ["present.n AS n_window"]
+    both = {column: sql for name in names for column, sql in merged(name, f"{name}_tail", f"{name}_head").items()}
+    windows = derive(scanned.rows.where("NOT is_echo"), **both)
+    statistics = ["present_n AS n_window"]
     for name in values:
         statistics += [f"{mean_of(name)} AS {name}_mean", f"{deviation_of(name)} AS {name}_std"]
     return windows.selectExpr("row_id", "prn", *statistics)

@@ -7,7 +7,7 @@ USABLE_SCORES = f"(SELECT DISTINCT * FROM monitor_scores WHERE {USABLE})"
 _MATCHES = f"""(
 SELECT model_id, row_id, p, coalesce(log.prn, 0) AS prn, {CLASS} AS spoofed
 FROM {USABLE_SCORES} JOIN train_observations log USING (row_id))"""
-_MODELS = "(SELECT model_id, nullif(threshold, 'nan'::DOUBLE) AS threshold FROM saved_models)"
+_MODELS = "(SELECT model_id, if(isnan(threshold), NULL, threshold) AS threshold FROM saved_models)"
 
 SCORE_SUMMARY = f"""
 WITH scores AS (SELECT DISTINCT model_id, row_id, CASE WHEN {USABLE} THEN p END AS p FROM monitor_scores)

@@ -10,12 +10,7 @@ from sigwatch.functions.scores import LABEL
 from sigwatch.operators.cleaning import clean
 from sigwatch.operators.clipping import sigma_clip
 from sigwatch.operators.correlation import column_correlations
-from sigwatch.operators.distributions import (
-    approximate_percentiles,
-    class_separation,
-    distribution_drift,
-    finite_values,
-)
+from sigwatch.operators.distributions import approximate_percentiles, class_separation, distribution_drift
 from sigwatch.operators.features import add_features
 from sigwatch.schema import DERIVED_FEATURES, REQUIRED_COLUMNS, SIGNAL_INPUTS
 from sigwatch.sources.scratch import materialize
@@ -45,15 +40,14 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The approximate 1st to 99th percentiles of every measured or derived input."""
-    values = finite_values(_features(spark, data_dir, "train"), SIGNAL_INPUTS)
-    return approximate_percentiles(values, ["feature"], range(1, 100))
+    return approximate_percentiles(_features(spark, data_dir, "train"), SIGNAL_INPUTS, range(1, 100))
 
 
 def approx_alarm_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per satellite, limits on the main spoofing indicators that authentic rows exceed about once in a hundred."""
     authentic = _features(spark, data_dir, "train", f"{LABEL} AS spoofed").where("spoofed = 0 AND prn IS NOT NULL")
-    sizes = derive(finite_values(authentic, ALARM_INDICATORS, "prn"), value="abs(value)")
-    limits = approximate_percentiles(sizes, ["prn", "feature"], [ALARM_PERCENTILE])
+    sizes = derive(authentic, **{name: f"abs({name})" for name in ALARM_INDICATORS})
+    limits = approximate_percentiles(sizes, ALARM_INDICATORS, [ALARM_PERCENTILE], ["prn"])
     return limits.selectExpr("prn", "feature", "n_values", "estimate AS alarm_limit")
 
 

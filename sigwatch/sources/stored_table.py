@@ -49,12 +49,18 @@ class StoredTable:
         """The parts under which the given rows are filed."""
         return {part for (part,) in rows.selectExpr(self.part_by).distinct().collect()}
 
-    def replace(self, rows: DataFrame, parts: Collection[int] | None = None, **notes: Any) -> None:
-        """Make ``rows`` the content of the given parts, or of the whole table."""
+    def replace(
+        self, rows: DataFrame, parts: Collection[int] | None = None, gather: bool = True, **notes: Any
+    ) -> None:
+        """Make ``rows`` the content of the given parts, or of the whole table.
+
+        Gathering shuffles a small part into one file, yet lets several tasks share a large one. Rows that already lie
+        together by part can do without it.
+        """
         kept = {} if parts is None else {part: at for part, at in self._folders().items() if int(part) not in parts}
+        filed = rows.withColumn(_PART, F.expr(self.part_by))
+        filed = filed.hint("rebalance", _PART) if gather else filed
         with new_version(self.spark, self.path, schema=rows.schema.jsonValue(), parts=kept, **notes) as version:
-            # Rebalancing gathers small parts into few files, yet lets several tasks share a large one.
-            filed = rows.withColumn(_PART, F.expr(self.part_by)).hint("rebalance", _PART)
             filed.write.partitionBy(_PART).parquet(version.path, mode="append")
             for name in files.list_names(self.spark, version.path):
                 if name.startswith(f"{_PART}="):
