@@ -19,3 +19,14 @@ def named(**expressions: str) -> list[Column]:
 def derive(rows: DataFrame, /, **expressions: str) -> DataFrame:
     """Add or replace columns in one projection."""
     return rows.withColumns({name: F.expr(sql) for name, sql in expressions.items()})
+
+
+def computed_once(rows: DataFrame, *columns: str) -> DataFrame:
+    """The same rows, but later filters on these columns use their values instead of repeating their expressions.
+
+    The optimizer moves a filter below a projection by copying the projected expressions into it, which is costly
+    when they parse text. It cannot move a filter below a generator.
+    """
+    listed = ", ".join(map(quoted, columns))
+    generated = rows.selectExpr(f"* EXCEPT ({listed})", f"inline(array(struct({listed})))")
+    return generated.selectExpr(*map(quoted, rows.columns))

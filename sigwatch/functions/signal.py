@@ -17,6 +17,7 @@ HAS_SIGNAL = "(cn0 > 0)"
 HAS_RANGE = "(pseudorange_m <> 0)"
 IS_VALID = f"({HAS_SIGNAL} AND {HAS_RANGE})"
 IS_TIMED = f"(rx_time > 0 AND rx_time < {SECONDS_PER_WEEK})"
+IS_IN_TIMELINE = f"(prn IS NOT NULL AND {IS_TIMED})"
 
 _DOPPLER_VELOCITY = f"{L1_WAVELENGTH_M}d * carrier_doppler_hz"
 

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from sigwatch.functions.expressions import derive, named
 from sigwatch.functions.numbers import is_finite
-from sigwatch.model.boosting import concurrently
-from sigwatch.model.training_set import fixed_layout
+from sigwatch.model.layout import concurrently, fixed_layout
 from sigwatch.operators.sampling import SEED
 from sigwatch.sources.scratch import materialize
 
@@ -35,9 +34,10 @@ def attack_signatures(features: DataFrame, signatures: int = SIGNATURES, restart
     vectors = fixed_layout(points.withColumn("point", array_to_vector(F.array(*COORDINATES))), n_points)
 
     def run(seed: int) -> KMeansModel:
-        return KMeans(k=signatures, seed=seed, maxIter=100, featuresCol="point", predictionCol="cluster_no").fit(vectors)
+        kmeans = KMeans(k=signatures, seed=seed, maxIter=100, featuresCol="point", predictionCol="cluster_no")
+        return kmeans.fit(vectors)
 
-    models = concurrently(features.sparkSession, run, range(SEED, SEED + restarts))
+    models = concurrently(features.sparkSession, n_points, run, range(SEED, SEED + restarts))
     # Runs that reach the same grouping differ only by rounding, which must not decide between their numberings.
     best = min(models, key=lambda model: float(f"{model.summary.trainingCost:.9g}"))
     return best.transform(vectors).drop("point")

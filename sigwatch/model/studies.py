@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 
 from sigwatch.functions.expressions import derive
 from sigwatch.functions.scores import LABEL
-from sigwatch.model.boosting import Budget, Fit, Settings, concurrently, fit_trees, predict
+from sigwatch.model.boosting import Budget, Fit, Settings, fit_trees, predict
 from sigwatch.model.detector import Detector
+from sigwatch.model.layout import concurrently
 from sigwatch.model.training_set import TrainingSet
 from sigwatch.operators.features import engineer
 from sigwatch.operators.ranks import rows_at_ranks
@@ -57,11 +58,10 @@ def cross_validate(training: TrainingSet, settings: Settings, budget: Budget, fo
         threshold = fit.validate(others).threshold
         counts = outcomes(predict(fit.model, held_out, fit.feature_names), [], threshold)
         outcome = derive(counts, n_held_out="tn + fp + fn + tp").fillna(0).first().asDict()
-        return {"fold": fold, "n_train": n_rows - outcome["n_held_out"], "threshold": threshold, **outcome}
+        return {"fold": fold, "n_train": training.n_rows - outcome["n_held_out"], "threshold": threshold, **outcome}
 
-    n_rows = dealt.count()
     schema = f"fold int, n_train bigint, n_held_out bigint, {_OUTCOME_SCHEMA}"
-    return spark.createDataFrame(concurrently(spark, run, range(folds)), schema)
+    return spark.createDataFrame(concurrently(spark, training.n_rows, run, range(folds)), schema)
 
 
 def ablate(training: TrainingSet, settings: Settings, budget: Budget) -> DataFrame:
@@ -74,7 +74,7 @@ def ablate(training: TrainingSet, settings: Settings, budget: Budget) -> DataFra
         n_validation = outcome.tn + outcome.fp + outcome.fn + outcome.tp
         return {"left_out": group, "n_features": len(names), "n_validation": n_validation, **outcome.asDict()}
 
-    results = dict(zip(FEATURE_GROUPS, concurrently(spark, run, FEATURE_GROUPS)))
+    results = dict(zip(FEATURE_GROUPS, concurrently(spark, training.n_rows, run, FEATURE_GROUPS)))
     rows = [{**row, "f1_loss": results["none"]["weighted_f1"] - row["weighted_f1"]} for row in results.values()]
     schema = f"left_out string, n_features int, n_validation bigint, {_OUTCOME_SCHEMA}, f1_loss double"
     return spark.createDataFrame(rows, schema)

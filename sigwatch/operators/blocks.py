@@ -34,13 +34,12 @@ class CutPoints:
     keys: list[Row]
 
     @classmethod
-    def of(cls, rows: DataFrame, order: Sequence[str], min_blocks: int = 1, max_blocks: int = MAX_BLOCKS) -> CutPoints:
+    def of(cls, rows: DataFrame, order: Sequence[str], max_blocks: int = MAX_BLOCKS) -> CutPoints:
         """Choose cut points at regular row intervals. ``rows`` is read twice and should be stored."""
         keys = rows.select(*order)
         n_rows = max(keys.count(), 1)
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        wanted = max(BLOCKS_PER_PARTITION * partitions, math.ceil(n_rows / ROWS_PER_BLOCK), min_blocks)
-        n_blocks = min(wanted, max_blocks)
+        n_blocks = min(max(BLOCKS_PER_PARTITION * partitions, math.ceil(n_rows / ROWS_PER_BLOCK)), max_blocks)
         sample = keys.sample(min(1.0, n_blocks * SAMPLES_PER_BLOCK / n_rows), seed=0).collect()
         sample.sort(key=lambda row: [(value is not None, value) for value in row])
         stride = max(2, math.ceil(len(sample) / n_blocks))
@@ -51,8 +50,8 @@ class CutPoints:
 
         With ``overlap``, the row that ends a block is repeated at the head of the next, with ``IS_OVERLAP`` 1.
         """
-        key, node = F.struct(*self.key_type.names), F.col("_node")
-        search = rows.withColumn("_node", F.lit(0))
+        key, node = F.col("_key"), F.col("_node")
+        search = rows.withColumns({"_key": F.struct(*self.key_type.names), "_node": F.lit(0)})
         # A binary search with one projection per level stays in generated code, which a lambda function would not.
         for bit in reversed(range(len(self.keys).bit_length())):
             level = self._literal(self.keys[(1 << bit) - 1 :: 2 << bit])
@@ -62,7 +61,7 @@ class CutPoints:
         if overlap:
             blocks = F.when(F.get(self._literal(self.keys), node) == key, F.array(node, node + 1)).otherwise(blocks)
         # The generator also keeps the optimizer from inlining all levels into later filters and join keys.
-        assigned = search.select("*", F.posexplode(blocks).alias(IS_OVERLAP, BLOCK)).drop("_node")
+        assigned = search.select("*", F.posexplode(blocks).alias(IS_OVERLAP, BLOCK)).drop("_key", "_node")
         return assigned if overlap else assigned.drop(IS_OVERLAP)
 
     def _literal(self, keys: list[Row]) -> Column:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BooleanType, DoubleType, FloatType, NumericType, StringType
 
-from sigwatch.functions.expressions import derive, named, quoted
+from sigwatch.functions.expressions import computed_once, derive, named, quoted
 from sigwatch.functions.numbers import is_blank, is_finite, or_zero, parse_number
 from sigwatch.functions.signal import HAS_RANGE, HAS_SIGNAL, IS_VALID
 from sigwatch.schema import MEASUREMENTS, require_columns
@@ -27,7 +27,7 @@ def coerce_numeric(log: DataFrame, columns: Sequence[str] = MEASUREMENTS) -> Dat
 
 def filter_valid(typed: DataFrame) -> DataFrame:
     """Drop dead epochs: rows without signal power or without a range."""
-    return typed.where(IS_VALID)
+    return computed_once(typed, "cn0", "pseudorange_m").where(IS_VALID)
 
 
 def clean(log: DataFrame) -> DataFrame:

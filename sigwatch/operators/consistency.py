@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sigwatch.functions.expressions import derive, named
+from sigwatch.functions.expressions import computed_once, derive, named, quoted
 from sigwatch.functions.numbers import is_finite
 from sigwatch.functions.scores import LABEL
 from sigwatch.functions.signal import IS_TIMED, MAX_GAP_S, SPEED_OF_LIGHT_M_S, step
@@ -59,9 +59,9 @@ def phase_slips(cleaned: DataFrame, limit: float = SLIP_LIMIT_CYCLES) -> DataFra
 def clock_mismatches(cleaned: DataFrame, limit: float = MISMATCH_LIMIT_M) -> DataFrame:
     """Per satellite and minute, how far the signal's travel time is from the measured range, in metres."""
     mismatch = f"abs((rx_time - tow) * {SPEED_OF_LIGHT_M_S} - pseudorange_m)"
-    rows = derive(timed_rows(cleaned).where("tow <> 0"), minute_no="floor(rx_time / 60)", mismatch=mismatch)
+    rows = derive(computed_once(timed_rows(cleaned), "tow"), minute_no="floor(rx_time / 60)", mismatch=mismatch)
     return (
-        rows.where(is_finite("mismatch"))
+        rows.where(f"tow <> 0 AND {is_finite('mismatch')}")
         .groupBy("prn", "minute_no")
         .agg(
             *named(
@@ -88,3 +88,14 @@ def order_audit(cleaned: DataFrame) -> DataFrame:
             n_repeated_time="count(rx_time) - count(DISTINCT rx_time)",
         )
     )
+
+
+def repeated_content(cleaned: DataFrame) -> DataFrame:
+    """One row per set of rows that differ in nothing but their ``row_id`` and perhaps their label."""
+    content = ", ".join(quoted(name) for name in cleaned.columns if name not in ("row_id", "spoofed"))
+    # Only a digest of the content is shuffled, not the wide rows.
+    digested = derive(cleaned, digest=f"unhex(sha2(to_json(struct({content})), 256))")
+    groups = digested.groupBy("digest", "prn", "rx_time").agg(
+        *named(first_row_id="min(row_id)", n_copies="count(*)", n_spoofed="count_if(spoofed = 1)")
+    )
+    return groups.where("n_copies > 1").select("first_row_id", "prn", "rx_time", "n_copies", "n_spoofed")

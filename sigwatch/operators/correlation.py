@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from sigwatch.functions.expressions import derive, named
 from sigwatch.functions.numbers import is_finite
-from sigwatch.operators.blocks import BLOCK, CutPoints
 from sigwatch.operators.lookup import join_lookup
 from sigwatch.sources.scratch import checkpoint, materialize
 
 CO_MOMENTS = "n bigint, mean_a double, mean_b double, m2_a double, m2_b double, m2_ab double"
+CELLS_PER_TASK = 20_000_000
 
 
 def column_correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -49,7 +49,7 @@ def column_correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return merge_co_moments(pieces, ["feature_a", "feature_b"]).withColumnRenamed("n", "n_rows")
 
 
-def satellite_correlations(timed: DataFrame, min_epochs: int = 10) -> DataFrame:
+def satellite_correlations(timed: DataFrame, min_epochs: int = 10, cells_per_task: int = CELLS_PER_TASK) -> DataFrame:
     """Per minute and pair of satellites sharing enough epochs in it, the correlation of their signal power."""
     readings = materialize(
         timed.where(is_finite("cn0"))
@@ -57,10 +57,14 @@ def satellite_correlations(timed: DataFrame, min_epochs: int = 10) -> DataFrame:
         .agg(*named(cn0="min_by(cn0, row_id)", minute_no="floor(rx_time / 60)"))
     )
     # A satellite with too few epochs of its own cannot share enough with another.
-    steady = readings.groupBy("minute_no", "prn").count().where(F.col("count") >= min_epochs).drop("count")
-    blocked = CutPoints.of(readings, ["rx_time"]).assign(readings)
-    candidates = join_lookup(blocked, checkpoint(steady), ["minute_no", "prn"], "inner", spread_by="rx_time")
-    pieces = candidates.groupBy("minute_no", BLOCK).applyInPandas(
+    steady = readings.groupBy("minute_no", "prn").count().where(F.col("count") >= min_epochs)
+    # A minute's epochs are dealt into as many slices as keep each epoch-by-satellite matrix within the limit.
+    minute = Window.partitionBy("minute_no")
+    n_slices = F.ceil(F.sum("count").over(minute) / cells_per_task * F.count("prn").over(minute))
+    steady = checkpoint(steady.select("minute_no", "prn", n_slices.alias("n_slices")))
+    candidates = join_lookup(readings, steady, ["minute_no", "prn"], "inner", spread_by="rx_time")
+    sliced = derive(candidates, slice_no="pmod(xxhash64(rx_time), n_slices)").drop("n_slices")
+    pieces = sliced.groupBy("minute_no", "slice_no").applyInPandas(
         _satellite_co_moments, f"{CO_MOMENTS}, minute_no bigint, prn_a bigint, prn_b bigint"
     )
     pairs = merge_co_moments(pieces, ["minute_no", "prn_a", "prn_b"]).where(F.col("n") >= min_epochs)
@@ -91,7 +95,7 @@ def merge_co_moments(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _satellite_co_moments(readings: pd.DataFrame) -> pd.DataFrame:
-    """The co-moments of the satellites in one block of a minute, each pair over the epochs that it shares."""
+    """The co-moments of the satellites in one slice of a minute, each pair over the epochs that it shares."""
     epochs, epoch_index = np.unique(readings["rx_time"], return_inverse=True)
     prns, prn_index = np.unique(readings["prn"], return_inverse=True)
     power = np.full((len(epochs), len(prns)), np.nan)

@@ -12,16 +12,14 @@ from pyspark.sql import functions as F
 
 from sigwatch.functions.expressions import derive, named
 from sigwatch.functions.moments import precise_mean
-from sigwatch.functions.numbers import is_finite
-from sigwatch.operators.blocks import BLOCK, CutPoints
+from sigwatch.functions.numbers import is_finite, share
+from sigwatch.operators.blocks import CutPoints
 from sigwatch.operators.lookup import join_lookup
-from sigwatch.operators.series import Series, through, whole
+from sigwatch.operators.series import Series, before, through, whole
 from sigwatch.sources.scratch import checkpoint
 
 # The rank error of an approximate percentile is at most the inverse of this.
 PERCENTILE_ACCURACY = 10_000
-# The more blocks a feature has, the fewer of its rows the search for the largest distance has to sort.
-DRIFT_BLOCKS_PER_FEATURE = 50
 
 
 def finite_values(rows: DataFrame, features: Sequence[str], *kept: str) -> DataFrame:
@@ -46,6 +44,24 @@ def ranking_measures(stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def thresholds_within_budget(stored: DataFrame, keys: Sequence[str], budgets: Sequence[float]) -> DataFrame:
+    """Per key and ``budget``, the lowest score that as a threshold flags at most that share of the authentic rows.
+
+    ``threshold`` is null where even the highest score would flag too many; nothing is flagged then.
+    """
+    tally = _tally(stored, keys, "p", authentic="spoofed = 0", attacked="spoofed = 1")
+    flagged = tally.reversed().with_running_sums(fp="n_authentic", tp="n_attacked").rows
+    trials = flagged.withColumn("budget", F.explode(F.lit([float(budget) for budget in budgets])))
+    is_within = f"{share('fp', 'fp_total')} <= budget"
+    return trials.groupBy(*keys, "budget").agg(
+        *named(
+            threshold=f"min(if({is_within}, p, NULL))",
+            false_alarm_rate=f"try_divide(max(if({is_within}, fp, 0)), max(fp_total))",
+            detection_rate=f"try_divide(max(if({is_within}, tp, 0)), max(tp_total))",
+        )
+    )
+
+
 def class_separation(stored: DataFrame, features: Sequence[str]) -> DataFrame:
     """Per feature, each class's count, mean and deviation, and the ROC areas of its signed and absolute values."""
     values = finite_values(stored, features, "spoofed")
@@ -62,40 +78,38 @@ def distribution_drift(stored: DataFrame, features: Sequence[str]) -> DataFrame:
     """Per feature, the Kolmogorov-Smirnov distance between the rows with and without ``is_test``.
 
     ``n_outside`` counts the test values beyond the training range, which no tree can tell apart.
-
-    Block counts give both distribution functions at the blocks' ends, and bound them in between. Only the blocks that
-    could hold a larger distance than the ends show, or that hold a training extreme, are sorted value by value.
     """
-    values = finite_values(stored, features, "is_test")
-    series = Series.of(values, ["feature_no"], ["value"], min_blocks=DRIFT_BLOCKS_PER_FEATURE * len(features))
-    counts = {"n_train": "count_if(NOT is_test)", "n_test": "count_if(is_test)"}
-    sides = ["train", "test"]
-
-    def distance(train: str, test: str) -> str:
-        return f"abs(try_divide({train}, train_total) - try_divide({test}, test_total))"
-
-    blocks = _summed(series.summarise(**counts), sides, through(series.across))
-    blocks = _summed(blocks, sides, whole(series.across), "_total")
-    blocks = checkpoint(blocks.withColumn("shown", F.max(F.expr(distance("train", "test"))).over(whole(series.across))))
-    possible = f"greatest({distance('train', 'test - n_test')}, {distance('train - n_train', 'test')})"
-    is_open = f"coalesce({possible} > shown OR n_train > 0 AND train IN (n_train, train_total), false)"
-
-    starts = derive(blocks.where(is_open), train_start="train - n_train", test_start="test - n_test")
-    carried = ["feature_no", BLOCK, "train_start", "test_start", "train_total", "test_total"]
-    inside = join_lookup(series.blocked, starts.select(*carried), carried[:2], "inner", spread_by="value")
-    inside = _summed(inside.groupBy(*carried, "value").agg(*named(**counts)), sides, through(series.within))
-    inside = derive(inside, train="train_start + train", test="test_start + test")
-
-    steps = blocks.where(f"NOT {is_open}").unionByName(inside, allowMissingColumns=True)
-    outside = "sum(if(train = 0 OR train - n_train = train_total, n_test, 0))"
-    measured = steps.groupBy("feature_no").agg(
+    values, train_value = finite_values(stored, features, "is_test"), "if(is_test, NULL, value)"
+    extents = values.groupBy("feature_no").agg(
         *named(
-            n_train="max(train_total)",
-            n_test="max(test_total)",
-            ks_distance=f"max({distance('train', 'test')})",
-            n_outside=f"if(max(train_total) > 0 AND max(test_total) > 0, {outside}, NULL)",
+            all_train="count_if(NOT is_test)",
+            all_test="count_if(is_test)",
+            lowest=f"min({train_value})",
+            highest=f"max({train_value})",
         )
     )
+    extents = checkpoint(extents)
+    tally = _tally(values, ["feature_no"], "value", train="NOT is_test", test="is_test")
+    steps = derive(
+        join_lookup(tally.blocked, extents, ["feature_no"], spread_by="value"),
+        step="try_divide(n_train, all_train) - try_divide(n_test, all_test)",
+        n_outside="if(value < lowest OR value > highest, n_test, 0)",
+    )
+
+    # The gap between the two distribution functions is a running sum, so a block only reports how far it moves it.
+    gaps = tally.holding(steps.withColumn("gap", F.sum("step").over(through(tally.within))))
+    blocks = gaps.summarise(step="sum(step)", least="min(gap)", most="max(gap)", n_outside="sum(n_outside)")
+    blocks = blocks.withColumn("start", F.coalesce(F.sum("step").over(before(tally.across)), F.lit(0.0)))
+    distances = blocks.groupBy("feature_no").agg(
+        *named(distance="max(greatest(abs(start + least), abs(start + most)))", n_outside="sum(n_outside)")
+    )
+    measured = extents.join(distances, "feature_no").selectExpr(
+        "feature_no",
+        "all_train AS n_train",
+        "all_test AS n_test",
+        "if(distance > 1, 1d, distance) AS ks_distance",
+        "if(distance IS NULL, NULL, n_outside) AS n_outside",
+    )
     return _for_every_feature(measured, features, ["n_train", "n_test"])
 
 
@@ -111,7 +125,8 @@ def approximate_percentiles(
         .groupBy(*keys, "feature_no")
         .agg(*sketches)
         .selectExpr("*", "posexplode(estimates) AS (place, estimate)")
-        .selectExpr(*keys, f"{_names(features)}[feature_no] AS feature", f"{listed}[place] AS pct", "n_values", "estimate")
+        .withColumn("feature", F.expr(f"{_names(features)}[feature_no]"))
+        .selectExpr(*keys, "feature", f"{listed}[place] AS pct", "n_values", "estimate")
     )
 
 

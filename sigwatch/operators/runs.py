@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sigwatch.functions.expressions import derive, named
+from sigwatch.functions.expressions import computed_once, derive, named
 from sigwatch.functions.numbers import finite_or_null
 from sigwatch.functions.scores import LABEL
-from sigwatch.functions.signal import FOLLOWS_PREVIOUS, IS_TIMED, IS_VALID, MAX_GAP_S, step
+from sigwatch.functions.signal import FOLLOWS_PREVIOUS, IS_IN_TIMELINE, IS_TIMED, IS_VALID, MAX_GAP_S, step
 from sigwatch.operators.blocks import BLOCK
 from sigwatch.operators.series import Series, through
 from sigwatch.sources.scratch import materialize
@@ -18,7 +18,7 @@ from sigwatch.sources.scratch import materialize
 
 def timed_rows(cleaned: DataFrame) -> DataFrame:
     """The rows that can be placed in a satellite's timeline."""
-    return cleaned.where(f"prn IS NOT NULL AND {IS_TIMED}")
+    return computed_once(cleaned, "rx_time").where(IS_IN_TIMELINE)
 
 
 def timeline(cleaned: DataFrame, *columns: str) -> Series:
@@ -94,7 +94,7 @@ def episodes(cleaned: DataFrame) -> DataFrame:
 
 def outages(typed: DataFrame) -> DataFrame:
     """One row per unbroken run of dead rows of a channel, with the time at which the channel recovered, if it did."""
-    rows = typed.where(f"channel <> '' AND {IS_TIMED}")
+    rows = computed_once(typed, "rx_time").where(f"channel <> '' AND {IS_TIMED}")
     rows = materialize(rows.selectExpr("channel", "rx_time", "row_id", f"NOT {IS_VALID} AS dead"))
     series = Series.paired(rows, ["channel"], ["rx_time", "row_id"], ["rx_time", "dead"])
     # The valid row that ends an outage is kept as the run's last member.

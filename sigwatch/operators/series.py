@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sigwatch.functions.expressions import derive, named
-from sigwatch.operators.blocks import BLOCK, IS_OVERLAP, CutPoints
+from sigwatch.operators.blocks import BLOCK, IS_OVERLAP, MAX_BLOCKS, CutPoints
 from sigwatch.sources.scratch import materialize
 
 
@@ -36,7 +36,10 @@ def whole(window: WindowSpec) -> WindowSpec:
 
 @dataclass(frozen=True)
 class Series:
-    """Rows grouped by ``keys``, ordered by ``order`` and cut into blocks. The order must have no ties."""
+    """Rows grouped by ``keys``, ordered by ``order`` and cut into blocks.
+
+    The order must have no ties. Rows with a null key belong to no series: nothing is carried between their blocks.
+    """
 
     blocked: DataFrame
     keys: tuple[str, ...]
@@ -44,9 +47,9 @@ class Series:
     descending: bool = False
 
     @classmethod
-    def of(cls, stored: DataFrame, keys: Sequence[str], order: Sequence[str], **limits: int) -> Series:
-        """Cut rows into blocks, within the ``limits`` of ``CutPoints.of``. They are read more than once."""
-        return cls(CutPoints.of(stored, [*keys, *order], **limits).assign(stored), tuple(keys), tuple(order))
+    def of(cls, stored: DataFrame, keys: Sequence[str], order: Sequence[str], max_blocks: int = MAX_BLOCKS) -> Series:
+        """Cut rows into blocks. They are read more than once, so they should be stored."""
+        return cls(CutPoints.of(stored, [*keys, *order], max_blocks).assign(stored), tuple(keys), tuple(order))
 
     @classmethod
     def paired(cls, stored: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> Series:

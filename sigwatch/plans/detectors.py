@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sigwatch.functions.expressions import derive, named
 from sigwatch.functions.scores import FIXED_THRESHOLD, IS_USABLE, LABEL, OUTCOMES, is_flagged
+from sigwatch.functions.signal import IS_IN_TIMELINE
 from sigwatch.operators.calibration import calibrate
 from sigwatch.operators.cleaning import clean
 from sigwatch.operators.comparison import head_to_head
-from sigwatch.operators.distributions import ranking_measures
+from sigwatch.operators.distributions import ranking_measures, thresholds_within_budget
 from sigwatch.operators.lookup import join_lookup
-from sigwatch.operators.runs import episode_rows, timed_rows
+from sigwatch.operators.runs import episode_rows
 from sigwatch.operators.thresholds import outcomes
 from sigwatch.sources.scratch import materialize
 from sigwatch.sources.tables import read_log, read_table
@@ -78,7 +81,7 @@ def detection_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 def epoch_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per detector and epoch, whether the receiver is under attack: more than half of its satellites are flagged."""
     # A maximum is not changed by repeated rows, so they need not be removed first.
-    scores = timed_rows(read_table(spark, data_dir, "monitor_scores").where(IS_USABLE))
+    scores = read_table(spark, data_dir, "monitor_scores").where(f"{IS_USABLE} AND {IS_IN_TIMELINE}")
     satellites = scores.groupBy("model_id", "rx_time", "prn").agg(*named(p="max(p)"))
     epochs = satellites.groupBy("model_id", "rx_time").agg(
         *named(n_satellites="count(*)", n_flagged=f"count_if({is_flagged()})", p_max="max(p)")
@@ -91,6 +94,25 @@ def calibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return calibrate(_matches(spark, data_dir), ["model_id"])
 
 
+def false_alarm_thresholds(
+    spark: SparkSession, data_dir: str, budgets: Sequence[float] = (0.001, 0.01, 0.05)
+) -> DataFrame:
+    """Per detector and false-alarm budget, the exact threshold that keeps to it and the share of attacks it finds.
+
+    Weighted F1 says nothing about how often an operator is called in vain; this does.
+    """
+    matches = materialize(_matches(spark, data_dir).select("model_id", "p", "spoofed"))
+    return thresholds_within_budget(matches, ["model_id"], budgets)
+
+
+def disputed_labels(spark: SparkSession, data_dir: str, confidence: float = 0.8, min_models: int = 2) -> DataFrame:
+    """The observations whose label every detector that scored them confidently contradicts, for relabelling."""
+    doubts = _matches(spark, data_dir).groupBy("row_id", "prn", "spoofed").agg(
+        *named(n_models="count(*)", least_doubt="min(if(spoofed = 1, 1 - p, p))")
+    )
+    return doubts.where(f"n_models >= {min_models} AND least_doubt >= {confidence}d")
+
+
 def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "monitor_scores").select("model_id", "row_id", "p").distinct()
 

@@ -71,3 +71,17 @@ corners AS (
     QUALIFY row_number() OVER (PARTITION BY points.model_id ORDER BY next_slope, points.x DESC) = 1)
 SELECT points.model_id, p, n_rows, n_spoofed, slope AS calibrated_p
 FROM points ASOF JOIN corners ON points.model_id = corners.model_id AND points.x <= corners.x"""
+
+FALSE_ALARM_THRESHOLDS = f"""
+WITH rates AS (
+    SELECT model_id, p, unnest([1e-3, 1e-2, 5e-2]) AS budget,
+        sum(1 - spoofed) OVER falling / nullif(sum(1 - spoofed) OVER model, 0) AS false_alarms,
+        sum(spoofed) OVER falling / nullif(sum(spoofed) OVER model, 0) AS detections
+    FROM {_MATCHES} WINDOW model AS (PARTITION BY model_id), falling AS (PARTITION BY model_id ORDER BY p DESC))
+SELECT model_id, budget, min(p) FILTER (fits) AS threshold, max(false_alarms * fits::INT) AS false_alarm_rate,
+    max(detections * fits::INT) AS detection_rate
+FROM (SELECT *, coalesce(false_alarms, 0) <= budget AS fits FROM rates) GROUP BY model_id, budget"""
+
+DISPUTED_LABELS = f"""
+SELECT row_id, prn, spoofed, count(*) AS n_models, min(abs(spoofed - p)) AS least_doubt
+FROM {_MATCHES} GROUP BY ALL HAVING n_models >= 2 AND least_doubt >= 8e-1"""

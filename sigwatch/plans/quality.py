@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sigwatch.functions.expressions import derive, named
 from sigwatch.functions.scores import LABEL
 from sigwatch.operators.cleaning import clean, coercion_counts, validity_counts
-from sigwatch.operators.consistency import order_audit
+from sigwatch.operators.consistency import order_audit, repeated_content
 from sigwatch.operators.encoding import select_features, text_features
 from sigwatch.schema import DERIVED_FEATURES
 from sigwatch.sources.tables import SPLITS, read_log
@@ -49,6 +49,11 @@ def series_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_audit(clean(read_log(spark, data_dir, "train")))
 
 
+def repeated_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid labelled rows that were logged more than once, which a random split can put on both of its sides."""
+    return repeated_content(clean(read_log(spark, data_dir, "train")))
+
+
 def _per_split(spark: SparkSession, data_dir: str, report: Callable[[DataFrame], DataFrame]) -> DataFrame:
     train, test = (
         report(read_log(spark, data_dir, split)).selectExpr(f"'{split}' AS split_name", "*") for split in SPLITS

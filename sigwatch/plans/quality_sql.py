@@ -36,3 +36,7 @@ WITH arrivals AS (
 SELECT prn, count(*) AS n_rows, count(*) FILTER (t IS NULL) AS n_untimed, count(*) FILTER (t < latest) AS n_late,
     coalesce(max(latest - t) FILTER (t < latest), 0) AS max_lateness_s, count(t) - count(DISTINCT t) AS n_repeated_time
 FROM arrivals GROUP BY prn"""
+
+REPEATED_OBSERVATIONS = f"""
+SELECT min(row_id) AS first_row_id, prn, rx_time, count(*) AS n_copies, count(*) FILTER (spoofed = 1) AS n_spoofed
+FROM {TRAIN} GROUP BY time_index, channel, prn, {", ".join(MEASURED)}, lock_state HAVING n_copies > 1"""

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sigwatch.functions.expressions import derive, named
+from sigwatch.functions.expressions import computed_once, derive, named
 from sigwatch.functions.numbers import or_zero, parse_number
 from sigwatch.functions.signal import IS_VALID
 from sigwatch.operators.lookup import join_lookup
@@ -92,8 +92,9 @@ class Delivery:
 
 
 def _layouts(delivered: DataFrame) -> DataFrame:
+    """Per file, its verdict and where each known column lies, read from its header without a byte-order mark."""
     headers = delivered.groupBy("file_id").agg(
-        *named(header_no="min(line_no)", header=r"regexp_replace(min_by(line_text, line_no), r'\A﻿', '')")
+        *named(header_no="min(line_no)", header=r"regexp_replace(min_by(line_text, line_no), r'\A\x{FEFF}', '')")
     )
     names = f"transform(coalesce({split_fields('header')}, array()), name -> {unquote('name')})"
     missing = f"array_except(array{REQUIRED_HEADERS}, names)"
@@ -112,8 +113,7 @@ def _typed(lines: DataFrame) -> DataFrame:
     def digits(name: str, kind: str) -> str:
         return rf"if({name} RLIKE r'\A[0-9]{{1,9}}\z', try_cast({name} AS {kind}), NULL)"
 
-    # Splitting in a generator does it once per line; as a plain column it would be repeated in every filter.
-    split = lines.where("line_no > header_no").selectExpr("*", f"explode(array({split_fields('line_text')})) AS fields")
+    split = computed_once(derive(lines.where("line_no > header_no"), fields=split_fields("line_text")), "fields")
     picked = derive(split, **{name: f"get(fields, places[{place}])" for place, name in enumerate(COLUMNS)})
     return derive(
         derive(picked, **{name: unquote(name) for name in COLUMNS}),

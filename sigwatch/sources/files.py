@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import hashlib
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def locate(spark: SparkSession, path: str):
@@ -59,8 +58,13 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"could not create {path}")
 
 
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``path``, ``length`` and ``modificationTime`` of the data files under a path. No content is read."""
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return found.drop("content")
+
+
 def fingerprint(spark: SparkSession, path: str) -> str:
-    """A digest of the names, sizes and modification times of the data files under a path. No content is read."""
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    summary = listing.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first()
-    return hashlib.sha256(repr(tuple(summary)).encode()).hexdigest()
+    """A digest that changes when a data file under the path is added, removed or rewritten."""
+    count, digest = list_files(spark, path).selectExpr("count(*)", "hex(bit_xor(xxhash64(*)))").first()
+    return f"{count}-{digest}"

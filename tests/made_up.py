@@ -106,6 +106,8 @@ def hostile_log(chance: random.Random, n_rows: int) -> list[dict]:
                 row[name] = chance.choice(INFINITIES if prn == 3 else ODD_NUMBERS)
         if position // 10 % 12 == 5:
             row["cn0"] = "0"
+        if position % 40 in (17, 18):
+            row = rows[-1] | {"row_id": row["row_id"], "spoofed": row["spoofed"]}
         rows.append(row)
     chance.shuffle(rows)
     return rows
@@ -173,7 +175,7 @@ def _hostile_lines(chance: random.Random) -> list[dict]:
     layouts = [usual, usual[::-1], [*REQUIRED_HEADERS, "CN0", "extra"], usual[:5], [name.lower() for name in usual]]
     files = {}
     for file_id, names in enumerate(layouts):
-        lines = ["﻿" * (file_id % 2) + ",".join(map(field, names))]
+        lines = ["\N{BYTE ORDER MARK}" * (file_id % 2) + ",".join(map(field, names))]
         for row in hostile_log(chance, 150 if file_id == 0 else 30):
             line = ",".join(field(row.get(name.lower(), "x")) for name in names)
             variants = [line, line[: chance.randrange(len(line))], f"{line},", f'x"{line}', "", f"{line}\r"]

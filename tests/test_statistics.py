@@ -137,7 +137,8 @@ def test_column_correlations_survive_large_offsets_and_see_constants(spark, conf
     assert_same_rows(found, [("a", "b", 200, frame.a.corr(frame.b)), ("a", "c", 200, None), ("b", "c", 200, None)])
 
 
-def test_satellites_are_correlated_only_over_the_epochs_they_share(spark):
+@pytest.mark.parametrize("cells_per_task", [1000, 20])
+def test_satellites_are_correlated_only_over_the_epochs_they_share(spark, cells_per_task):
     power = {1: [1e12, *range(11)], 2: [None, *range(11, 0, -1)], 3: [3, *[40.1] * 11], 4: [None] * 3 + [*range(9)]}
     rows = [
         (prn, float(time), float(cn0), 100 * prn + time)
@@ -145,7 +146,8 @@ def test_satellites_are_correlated_only_over_the_epochs_they_share(spark):
         for time, cn0 in enumerate(values, start=1)
         if cn0 is not None
     ]
-    found = satellite_correlations(spark.createDataFrame(rows, "prn bigint, rx_time double, cn0 double, row_id bigint"))
+    timed = spark.createDataFrame(rows, "prn bigint, rx_time double, cn0 double, row_id bigint")
+    found = satellite_correlations(timed, cells_per_task=cells_per_task)
     assert_same_rows(found.collect(), [(0, 1, 2, 11, -1.0), (0, 1, 3, 12, -1.0), (0, 2, 3, 11, None)])
 
 

@@ -59,7 +59,7 @@ def test_a_cluster_must_name_a_shared_checkpoint_folder():
 
 
 def test_numbers_and_text_pass_through_csv_unchanged(spark, tmp_path):
-    texts = [text for text in ODD_TEXTS if text != ""] + ["lone\rreturn", "x" * 9000, '""', "null", "﻿"]
+    texts = [text for text in ODD_TEXTS if text != ""] + ["lone\rreturn", "x" * 9000, '""', "null", "\N{BOM}"]
     numbers = [math.inf, -math.inf, 5e-324, 0.1 + 0.2, 2.0000001e7, None]
     rows = [(text, numbers[at % len(numbers)]) for at, text in enumerate(texts)]
     write_dataset(spark.createDataFrame(rows, "text string, number double"), str(tmp_path), "csv")
