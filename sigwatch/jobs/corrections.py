@@ -6,7 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sigwatch.operators.corrections import apply_updates, as_ledger, effective_updates, live_rows
+from sigwatch.operators.corrections import apply_updates, as_ledger, conformed, effective_updates, live_rows
 from sigwatch.operators.features import engineer
 from sigwatch.operators.lookup import fits_broadcast, join_lookup
 from sigwatch.sources.scratch import materialize
@@ -41,7 +41,8 @@ def merge_updates(updates: DataFrame, log_path: str) -> None:
     The highest ``update_id`` of a row wins, so batches may be repeated, reordered or divided freely.
     """
     table = log_table(updates.sparkSession, log_path)
-    effective = materialize(effective_updates(table.read(table.parts_of(updates)), updates))
+    ledger = table.read(table.parts_of(updates))
+    effective = materialize(effective_updates(ledger, conformed(updates, ledger)))
     parts = table.parts_of(effective)
     if parts:
         # When the changed ids are few enough to broadcast, the other rows are copied without any shuffle.

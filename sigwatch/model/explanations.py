@@ -14,9 +14,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sigwatch.functions.expressions import derive, named
+from sigwatch.functions.expressions import computed_once, derive, named
 from sigwatch.functions.scores import FIXED_THRESHOLD, is_flagged
-from sigwatch.model.boosting import INPUTS, with_inputs
+from sigwatch.model.boosting import INPUTS, predict, with_inputs
 from sigwatch.model.detector import Detector
 from sigwatch.operators.lookup import join_lookup
 from sigwatch.sources.scratch import materialize, scratch_path
@@ -52,10 +52,11 @@ def leaf_contributions(spark: SparkSession, model: GBTClassificationModel) -> Da
     return nodes.groupBy("tree").applyInPandas(walk, "tree int, leaf int, credits array<double>")
 
 
-def contributions(detector: Detector, scored: DataFrame) -> DataFrame:
-    """Per scored row: ``row_id``, ``p``, and the arrays ``inputs`` and ``contributions`` in the detector's order."""
+def contributions(detector: Detector, features: DataFrame, threshold: float = 0.0) -> DataFrame:
+    """Per row that reaches the threshold: ``row_id``, ``p``, and the arrays ``inputs`` and ``contributions``."""
     names = detector.feature_names
-    leaves = materialize(leaf_contributions(scored.sparkSession, detector.model))
+    leaves = materialize(leaf_contributions(features.sparkSession, detector.model))
+    scored = computed_once(predict(detector.model, detector.encode(features), names), "p").where(is_flagged(threshold))
     routed = detector.model.transform(with_inputs(scored, names), {detector.model.leafCol: "_leaves"})
     routed = materialize(
         routed.select("row_id", "p", vector_to_array(INPUTS).alias("inputs"), vector_to_array("_leaves").alias("path"))
@@ -70,7 +71,7 @@ def explain(
     detector: Detector, features: DataFrame, threshold: float = FIXED_THRESHOLD, reasons: int = REASONS
 ) -> DataFrame:
     """For every flagged row, the inputs that raised its log-odds most, with their values; text shows its code."""
-    flagged = contributions(detector, detector.score(features).where(is_flagged(threshold)))
+    flagged = contributions(detector, features, threshold)
     ranked = "sort_array(transform(contributions, (credit, position) -> struct(-credit AS deficit, position)))"
     strongest = flagged.withColumn("names", F.lit(detector.feature_names)).selectExpr(
         "*", f"posexplode(slice({ranked}, 1, {reasons}).position) AS (place, position)"

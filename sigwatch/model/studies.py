@@ -12,10 +12,10 @@ from sigwatch.model.boosting import Budget, Fit, Settings, fit_trees, predict
 from sigwatch.model.detector import Detector
 from sigwatch.model.layout import concurrently
 from sigwatch.model.training_set import TrainingSet
-from sigwatch.operators.features import engineer
-from sigwatch.operators.ranks import rows_at_ranks
+from sigwatch.operators.cleaning import fill_missing
+from sigwatch.operators.features import add_features
+from sigwatch.operators.ranks import row_at_share
 from sigwatch.operators.sampling import FOLDS, SEED, fold_rule, subset_rule
-from sigwatch.operators.series import Series
 from sigwatch.operators.thresholds import outcomes
 from sigwatch.schema import DERIVED_FEATURES, SATELLITE_STATISTICS
 from sigwatch.sources.scratch import materialize
@@ -83,14 +83,10 @@ def ablate(training: TrainingSet, settings: Settings, budget: Budget) -> DataFra
 def score_future(cleaned: DataFrame, settings: Settings, budget: Budget, past: Fraction = PAST_SHARE) -> DataFrame:
     """Fit on the earlier share of a cleaned log and score the rest, engineering each side on its own."""
     stored = materialize(cleaned)
-    is_past = stored["rx_time"] <= time_cutoff(stored, past)
-    detector = Detector.fit(engineer(stored.where(is_past)), settings, budget)
-    return detector.score(engineer(stored.where(~is_past))).selectExpr("row_id", "rx_time", f"{LABEL} AS spoofed", "p")
-
-
-def time_cutoff(stored: DataFrame, share: Fraction) -> float | None:
-    """The smallest receive time with at least the given share of the rows at or before it."""
-    series = Series.of(stored.select("rx_time", "row_id"), [], ["rx_time", "row_id"])
-    rank = f"({share.numerator} * n_rows + {share.denominator - 1}) div {share.denominator}"
-    found = rows_at_ranks(series, f"array({rank})").first()
-    return found.rx_time if found else None
+    last_of_past = row_at_share(stored.select("rx_time", "row_id"), ["rx_time", "row_id"], past)
+    if last_of_past is None:
+        raise ValueError("the log has no valid rows")
+    is_past = stored["rx_time"] <= last_of_past.rx_time
+    earlier, later = (fill_missing(add_features(stored.where(side))) for side in (is_past, ~is_past))
+    scored = Detector.fit(earlier, settings, budget).score(later)
+    return scored.selectExpr("row_id", "rx_time", f"{LABEL} AS spoofed", "p")

@@ -7,7 +7,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -20,6 +20,9 @@ MAX_BLOCKS = 32_768
 # Blocks are hashed to shuffle partitions, so each partition needs several for the load to even out.
 BLOCKS_PER_PARTITION = 8
 SAMPLES_PER_BLOCK = 8
+# Smaller blocks cost more to plan than they save.
+MIN_ROWS_SETTING = "spark.sigwatch.minRowsPerBlock"
+DEFAULT_MIN_ROWS = 500
 
 
 @dataclass(frozen=True)
@@ -37,9 +40,10 @@ class CutPoints:
     def of(cls, rows: DataFrame, order: Sequence[str], max_blocks: int = MAX_BLOCKS) -> CutPoints:
         """Choose cut points at regular row intervals. ``rows`` is read twice and should be stored."""
         keys = rows.select(*order)
-        n_rows = max(keys.count(), 1)
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        n_blocks = min(max(BLOCKS_PER_PARTITION * partitions, math.ceil(n_rows / ROWS_PER_BLOCK)), max_blocks)
+        n_rows = keys.count()
+        n_blocks = min(_block_count(rows.sparkSession, n_rows), max_blocks)
+        if n_blocks < 2:
+            return cls(keys.schema, [])
         sample = keys.sample(min(1.0, n_blocks * SAMPLES_PER_BLOCK / n_rows), seed=0).collect()
         sample.sort(key=lambda row: [(value is not None, value) for value in row])
         stride = max(2, math.ceil(len(sample) / n_blocks))
@@ -67,3 +71,9 @@ class CutPoints:
     def _literal(self, keys: list[Row]) -> Column:
         text = json.dumps([key.asDict() for key in keys], default=str)
         return F.from_json(F.lit(text), ArrayType(self.key_type), {"mode": "FAILFAST"})
+
+
+def _block_count(spark: SparkSession, n_rows: int) -> int:
+    for_balance = BLOCKS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    worthwhile = n_rows // int(spark.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
+    return max(min(for_balance, worthwhile), math.ceil(n_rows / ROWS_PER_BLOCK))

@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sigwatch.functions.expressions import derive, named, quoted
 from sigwatch.functions.moments import precise_mean
-from sigwatch.functions.numbers import or_zero
+from sigwatch.functions.numbers import is_finite, or_zero
 from sigwatch.functions.signal import ROW_FEATURES, STEP_FEATURES, STEP_MEASUREMENTS, zscore
 from sigwatch.operators.cleaning import clean, fill_missing
 from sigwatch.operators.lookup import join_lookup
@@ -37,6 +38,11 @@ def add_features(typed: DataFrame, keys: Sequence[str] = ("prn",), arrival: str
     return rows.selectExpr(*own_columns, *DERIVED_FEATURES)
 
 
+def sort_series(rows: DataFrame) -> DataFrame:
+    """Sort by satellite, time and arrival, rows without a satellite last. Do this before filling missing values."""
+    return rows.orderBy(F.asc_nulls_last("prn"), "rx_time", "row_id")
+
+
 def step_series(typed: DataFrame, keys: Sequence[str] = ("prn",), arrival: str = "row_id") -> Series:
     """Each satellite's stored rows in time order, with the step features measured against their predecessors."""
     paired = Series.paired(typed, keys, ["rx_time", arrival], STEP_MEASUREMENTS)
@@ -76,7 +82,7 @@ def add_satellite_features(
     """Put a stored table of satellite statistics on the rows and add the power z-score; all 0 without statistics."""
     joined = join_lookup(rows, statistics.select(*keys, *SATELLITE_STATISTICS), keys, spread_by=arrival)
     # An infinite mean has no deviation, so no value has a distance from it.
-    distance = f"if(cn0_prn_mean < double('inf'), {zscore('cn0', 'cn0_prn_mean', 'cn0_prn_std')}, NULL)"
+    distance = f"if({is_finite('cn0_prn_mean')}, {zscore('cn0', 'cn0_prn_mean', 'cn0_prn_std')}, NULL)"
     return _add_filled(joined, {"cn0_zscore": distance, **{name: name for name in SATELLITE_STATISTICS}})
 
 

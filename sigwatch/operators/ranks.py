@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import json
+import math
+from bisect import bisect_left
 from collections.abc import Sequence
+from fractions import Fraction
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from sigwatch.functions.expressions import derive
@@ -19,13 +22,20 @@ from sigwatch.sources.scratch import checkpoint, materialize
 def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Number all rows from 0 without gaps along an order that has no ties."""
     series = Series.of(materialize(rows), [], order)
-    # There is one count per block, so at most MAX_BLOCKS of them.
-    sizes = dict(series.summarise(size="count(*)").collect())
-    starts = list(accumulate((sizes.get(block, 0) for block in range(max(sizes, default=0))), initial=0))
-    start = F.get(F.from_json(F.lit(json.dumps(starts)), "array<bigint>"), BLOCK)
+    start = F.get(F.from_json(F.lit(json.dumps(_block_starts(series))), "array<bigint>"), BLOCK)
     return series.blocked.withColumn(name, start + F.row_number().over(series.within) - 1).drop(BLOCK)
 
 
+def row_at_share(stored: DataFrame, order: Sequence[str], share: Fraction) -> Row | None:
+    """The first row with at least a share of all rows at or before it. Only the block that holds it is sorted."""
+    series = Series.of(stored, [], order)
+    starts = _block_starts(series)
+    rank = max(math.ceil(share * starts[-1]), 1)
+    block = bisect_left(starts, rank) - 1
+    ranked = series.where(f"{BLOCK} = {block}").blocked.withColumn("_place", F.row_number().over(series.within))
+    return ranked.where(f"_place = {rank - starts[block]}").drop(BLOCK, "_place").first()
+
+
 def rows_at_ranks(series: Series, ranks: str) -> DataFrame:
     """Each key's rows at the given ranks, with ``rank`` (from 1) and the key's row count ``n_rows``.
 
@@ -54,3 +64,12 @@ def assign_ids(rows: DataFrame, no_satellite: str = "prn IS NULL") -> DataFrame:
     """Add the submission ``id``: the place by satellite, time and arrival, rows without a satellite coming last."""
     order = ["_no_satellite", "prn", "rx_time", "row_id"]
     return number_rows(derive(rows, _no_satellite=no_satellite), order, "id").drop("_no_satellite")
+
+
+def _block_starts(series: Series) -> list[int]:
+    """How many rows lie before each block of a series without keys, then how many there are in all.
+
+    One count per block is collected, so at most ``MAX_BLOCKS``.
+    """
+    sizes = dict(series.summarise(size="count(*)").collect())
+    return list(accumulate((sizes.get(block, 0) for block in range(max(sizes, default=0) + 1)), initial=0))

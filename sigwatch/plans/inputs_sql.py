@@ -16,7 +16,8 @@ _TEXTS = ["channel", "lock_state"]
 
 
 def _cells(rows: str) -> str:
-    return each(f"SELECT '@' AS column_name, coalesce(nullif(@, ''), '0') AS category FROM {rows}", _TEXTS, " UNION ALL ")
+    column = f"SELECT '@' AS column_name, coalesce(nullif(@, ''), '0') AS category FROM {rows}"
+    return each(column, _TEXTS, " UNION ALL ")
 
 
 FIT_CATEGORY_MAPS = f"""

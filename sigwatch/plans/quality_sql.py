@@ -6,7 +6,8 @@ VALIDITY_REPORT = " UNION ALL ".join(
     f"""
     SELECT '{split}' AS split_name, count(*) AS n_rows, count(*) FILTER ({VALID}) AS n_kept,
         count(*) FILTER (NOT {VALID}) AS n_dropped, count(*) FILTER (cn0 <= 0) AS n_no_signal,
-        count(*) FILTER (cn0 > 0 AND pseudorange_m = 0) AS n_no_range, 1e2 * n_dropped / nullif(n_rows, 0) AS dropped_pct
+        count(*) FILTER (cn0 > 0 AND pseudorange_m = 0) AS n_no_range,
+        1e2 * n_dropped / nullif(n_rows, 0) AS dropped_pct
     FROM {typed(f"{split}_observations")}"""
     for split in ("train", "test")
 )

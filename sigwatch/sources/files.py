@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,12 +26,11 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if it does not exist."""
-    system, location = locate(spark, folder)
-    if not system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+def names_descending(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The names of the files and folders that match a pattern, fetched one by one from the highest down."""
+    system, location = locate(spark, pattern)
+    matches = system.globStatus(location) or []
+    return (matches[place].getPath().getName() for place in reversed(range(len(matches))))
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -62,9 +62,8 @@ class StoredTable:
         filed = filed.hint("rebalance", _PART) if gather else filed
         with new_version(self.spark, self.path, schema=rows.schema.jsonValue(), parts=kept, **notes) as version:
             filed.write.partitionBy(_PART).parquet(version.path, mode="append")
-            for name in files.list_names(self.spark, version.path):
-                if name.startswith(f"{_PART}="):
-                    kept[name.removeprefix(f"{_PART}=")] = f"{version.name}/{name}"
+            for name in files.names_descending(self.spark, f"{version.path}/{_PART}=*"):
+                kept[name.removeprefix(f"{_PART}=")] = f"{version.name}/{name}"
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
         """Add rows as a part of their own, to a table that only ever grows."""

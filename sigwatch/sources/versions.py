@@ -8,7 +8,6 @@ leaves the earlier output in force.
 from __future__ import annotations
 
 import json
-import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -19,6 +18,7 @@ from pyspark.sql import SparkSession
 from sigwatch.sources import files
 
 MARKER = "_version.json"
+DIGITS = 8
 
 
 @dataclass(frozen=True)
@@ -34,13 +34,13 @@ class Version:
         return f"{self.root}/{self.name}"
 
 
-def _version_names(spark: SparkSession, root: str) -> list[str]:
-    return [name for name in files.list_names(spark, root) if re.fullmatch(r"v\d{8}", name)]
+def _newest_first(spark: SparkSession, root: str) -> Iterator[str]:
+    return files.names_descending(spark, f"{root}/v{'[0-9]' * DIGITS}")
 
 
 def latest_version(spark: SparkSession, root: str) -> Version | None:
     """The newest finished version of an output, if there is one."""
-    for name in reversed(_version_names(spark, root)):
+    for name in _newest_first(spark, root):
         marker = f"{root}/{name}/{MARKER}"
         if files.exists(spark, marker):
             return Version(root, name, json.loads(files.read_text(spark, marker)))
@@ -52,7 +52,7 @@ def resolve(spark: SparkSession, path: str) -> tuple[str, dict[str, Any]]:
     version = latest_version(spark, path)
     if version:
         return version.path, version.notes
-    if _version_names(spark, path) or not files.exists(spark, path):
+    if any(_newest_first(spark, path)) or not files.exists(spark, path):
         raise FileNotFoundError(f"nothing finished to read at {path}")
     return path, {}
 
@@ -63,8 +63,8 @@ def new_version(spark: SparkSession, root: str, **notes: Any) -> Iterator[Versio
 
     An output must have one writer at a time.
     """
-    taken = _version_names(spark, root)
-    version = Version(root, f"v{int(taken[-1][1:]) + 1 if taken else 1:08d}", notes)
+    last = int(next(_newest_first(spark, root), "v0").removeprefix("v"))
+    version = Version(root, f"v{last + 1:0{DIGITS}d}", notes)
     files.make_folder(spark, version.path)
     yield version
     files.write_text(spark, f"{version.path}/{MARKER}", json.dumps(version.notes))

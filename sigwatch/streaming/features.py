@@ -48,7 +48,8 @@ def start_cleaning(observations: DataFrame, out_dir: str, interval: str | None =
 def start_step_features(observations: DataFrame, out_dir: str, interval: str | None = None) -> StreamingQuery:
     """Append each valid row's step features and whether it came late. Batches must arrive in ``row_id`` order."""
     rows = clean(observations).select("row_id", "prn", *STEP_MEASUREMENTS)
-    return _start_with_steps(rows, lambda live: live.select("row_id", "prn", "is_late", *STEP_FEATURES), out_dir, interval)
+    columns = ["row_id", "prn", "is_late", *STEP_FEATURES]
+    return _start_with_steps(rows, lambda live: live.select(columns), out_dir, interval)
 
 
 def start_scoring(

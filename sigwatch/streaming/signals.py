@@ -66,8 +66,9 @@ def start_power_alerts(
     baselines = read_dataset(spark, baselines_dir)
 
     def alerts(batch: DataFrame) -> DataFrame:
-        compared = join_lookup(batch, baselines, ["prn"], "inner").select(*batch.columns, "baseline_mean", "baseline_std")
-        scored = derive(compared, zscore=zscore("cn0", "baseline_mean", "baseline_std"))
+        compared = join_lookup(batch, baselines, ["prn"], "inner")
+        baseline = ["baseline_mean", "baseline_std"]
+        scored = compared.select(*batch.columns, *baseline, *named(zscore=zscore("cn0", *baseline)))
         return scored.where(f"abs(zscore) > {ALERT_DEVIATIONS} AND NOT isnan(zscore)")
 
     return start_appending(clean(observations).select("row_id", "prn", "rx_time", "cn0"), alerts, out_dir, interval)

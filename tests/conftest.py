@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from sigwatch.operators.blocks import MIN_ROWS_SETTING
 from sigwatch.session import build_session
 from tests import made_up
 
@@ -12,6 +13,8 @@ from tests import made_up
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "4",
+        # Tiny blocks put a block boundary next to nearly every odd row.
+        MIN_ROWS_SETTING: "2",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",

@@ -83,9 +83,8 @@ def test_rules_meet_their_quotas_however_rows_are_stored(spark, n_rows):
 
 def test_the_split_is_even_over_row_ids_and_follows_its_seed(spark):
     rows = spark.range(20_000).selectExpr("id AS row_id", "int(id % 7 = 0) AS spoofed")
-    first, second = (
-        {row.row_id for row in rows.where(f"{subset_rule(rows, seed=seed)} = 'validation'").collect()} for seed in (42, 43)
-    )
+    held_out = (rows.where(f"{subset_rule(rows, seed=seed)} = 'validation'") for seed in (42, 43))
+    first, second = ({row.row_id for row in subset.collect()} for subset in held_out)
     spread = 4 * math.sqrt(2000 * 0.2 * 0.8)
     for stratum in (lambda row_id: row_id // 2000, lambda row_id: row_id % 10):
         assert all(abs(count - 400) < spread for count in Counter(map(stratum, first)).values())

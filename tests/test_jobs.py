@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import random
 
 import pyarrow.parquet as pq
 import pytest
@@ -65,7 +64,8 @@ def test_a_rerun_replaces_the_features_and_file_order_breaks_ties(spark, tmp_pat
     for ranges in ([9, 8, 7, 6], [5, 1, 3]):
         rows = [made_up.observation(0, pseudorange_m=value) for value in ranges]
         run("features", "--test", write_csv_records(tmp_path / "log.csv", rows, headers), "--out", tmp_path / "out")
-    assert [record["pseudo_delta"] for record in read_csv_records(spark, tmp_path / "out/test")] == ["0.0", "-4.0", "2.0"]
+    records = read_csv_records(spark, tmp_path / "out/test")
+    assert [record["pseudo_delta"] for record in records] == ["0.0", "-4.0", "2.0"]
 
 
 def test_training_saves_a_detector_that_a_separate_job_scores_with(spark, sample_dir, tmp_path):
@@ -89,7 +89,8 @@ def test_training_saves_a_detector_that_a_separate_job_scores_with(spark, sample
     assert medians[1] > medians[0]
 
     run("score", "--features", scored / "features", "--detector", model_dir, "--out", tmp_path, "--threshold", "tuned")
-    assert latest_version(spark, str(tmp_path)).notes["summary"]["n_flagged"] == (decisions.p >= summary.threshold).sum()
+    report = latest_version(spark, str(tmp_path)).notes["summary"]
+    assert report["n_flagged"] == (decisions.p >= summary.threshold).sum()
 
 
 def test_a_stopped_submission_job_resumes_and_ends_like_an_unbroken_one(spark, tiny_dir, tmp_path, monkeypatch):
@@ -121,6 +122,17 @@ def test_a_stopped_submission_job_resumes_and_ends_like_an_unbroken_one(spark, t
     assert versions() == [1, 2, 1, 3]
 
 
+def test_satellites_named_by_text_are_categories_and_sort_as_text(spark, tmp_path):
+    def write(split, names):
+        rows = [made_up.observation(n, prn=name, ec=9 * bad, spoofed=bad) for n, (name, bad) in enumerate(names)]
+        return write_csv_records(tmp_path / f"{split}.csv", rows, HEADERS)
+
+    train = write("train", [(f"G{n % 3}", n % 2) for n in range(60)])
+    test = write("test", [("R1", 1), (None, 0), ("G2", 0), ("G10", 1), ("G1", 0)])
+    run("submit", "--train", train, "--test", test, "--out", tmp_path, "--format", "parquet", *LITTLE_EFFORT_FLAGS)
+    assert [record["spoofed"] for record in read_csv_records(spark, tmp_path / "submission")] == list("01010")
+
+
 def test_required_columns_are_checked_before_any_stage(spark, tiny_dir, tmp_path):
     logs = export(tiny_dir, "train", tmp_path), export(tiny_dir, "test", tmp_path, without=["tow", "pip"])
     with pytest.raises(MissingColumnsError, match="tow, pip"):
@@ -163,6 +175,16 @@ def test_updates_may_be_divided_reordered_and_replayed(spark, hostile_dir, tmp_p
     assert_matches_sql(live_rows(read_dataset(spark, path)), corrections_sql.MERGE_OBSERVATION_UPDATES, hostile_dir)
 
 
+def test_updates_from_csv_merge_into_a_log_that_keeps_its_text(spark, tmp_path):
+    rows = [made_up.observation(n, ec="junk") for n in range(3)]
+    corrections.store_log(made_up.log(spark, rows), str(tmp_path / "log"))
+    updates = [rows[0] | {"update_id": 1, "withdrawn": True}, rows[1] | {"update_id": 2, "withdrawn": None, "ec": 2.5}]
+    path = write_csv_records(tmp_path / "updates.csv", updates, {name: name for name in updates[0]})
+    run("correct", "--updates", path, "--log", tmp_path / "log")
+    merged = live_rows(read_dataset(spark, str(tmp_path / "log")))
+    assert sorted(merged.select("row_id", "ec").collect()) == [(1, "2.5"), (2, "junk")]
+
+
 def test_a_stopped_refresh_completes_and_leaves_other_satellites_alone(spark, tmp_path, monkeypatch):
     rows = [made_up.observation(n, prn=n % 4, pseudorange_m=1 + n * n) for n in range(12)]
     updates = [rows[4] | {"update_id": 1, "prn": 9}, rows[5] | {"update_id": 2, "withdrawn": True}]

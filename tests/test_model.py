@@ -127,14 +127,14 @@ def test_importances_are_ranked_shares(training, fit):
 
 
 def test_contributions_add_up_to_the_log_odds(detector, unlabelled):
-    rows = contributions(detector, detector.score(unlabelled)).collect()
+    rows = contributions(detector, unlabelled).collect()
     baselines = [np.log(row.p / (1 - row.p)) - sum(row.contributions) for row in rows]
     assert len(rows) == unlabelled.count() and np.ptp(baselines) < 1e-9
 
 
 def test_every_flagged_row_gets_its_strongest_reasons(detector, unlabelled):
     reasons = explain(detector, unlabelled).orderBy("row_id", "rank_no").toPandas()
-    flagged = detector.score(unlabelled).where("p >= 0.18").toPandas().set_index("row_id")
+    flagged = detector.encode(detector.score(unlabelled)).where("p >= 0.18").toPandas().set_index("row_id")
     assert reasons.groupby("row_id").rank_no.agg(list).to_dict() == dict.fromkeys(flagged.index, [1, 2, 3])
     assert reasons.groupby("row_id").contribution.is_monotonic_decreasing.all()
     assert all(row.value == np.float32(flagged.at[row.row_id, row.feature]) for row in reasons.itertuples())
@@ -176,7 +176,8 @@ def test_future_rows_are_scored_without_their_labels(spark, sample_dir):
     times = np.sort(cleaned.select("rx_time").toPandas().rx_time)
     cutoff = float(times[-(-4 * len(times) // 5) - 1])
     relabelled = cleaned.withColumn("spoofed", F.when(F.col("rx_time") > cutoff, 1).otherwise(F.col("spoofed")))
-    scores, others = (score_future(rows, Settings(), SHORT).orderBy("row_id").toPandas() for rows in (cleaned, relabelled))
+    scores = score_future(cleaned, Settings(), SHORT).orderBy("row_id").toPandas()
+    others = score_future(relabelled, Settings(), SHORT).orderBy("row_id").toPandas()
     assert sorted(scores.rx_time) == times[times > cutoff].tolist()
     assert scores.p.equals(others.p)
     assert roc_area(scores.spoofed, scores.p) > 0.75

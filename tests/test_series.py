@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import math
+from fractions import Fraction
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from sigwatch.operators.blocks import BLOCK, CutPoints
+from sigwatch.operators.blocks import BLOCK, MIN_ROWS_SETTING, CutPoints
 from sigwatch.operators.lookup import BROADCAST_LIMIT_SETTING, fits_broadcast, join_lookup
-from sigwatch.operators.ranks import exact_medians, number_rows
+from sigwatch.operators.ranks import exact_medians, number_rows, row_at_share
 from sigwatch.operators.series import Series, before, through, whole
 from tests.comparison import assert_same_rows
 
@@ -65,6 +68,18 @@ def test_rows_are_numbered_in_order_without_gaps(skewed):
     assert [row.place for row in numbered.collect()] == list(range(N_ROWS))
 
 
+@pytest.mark.parametrize("share", [Fraction(1, N_ROWS), Fraction(3, 7), Fraction(1)])
+def test_the_row_at_a_share_is_exact(skewed, share):
+    assert row_at_share(skewed, ORDER, share) == skewed.orderBy(*ORDER).collect()[math.ceil(share * N_ROWS) - 1]
+
+
+def test_a_table_too_small_to_cut_is_one_block(skewed, plain, configure):
+    configure(MIN_ROWS_SETTING, N_ROWS)
+    keyed = skewed.where("key IS NOT NULL")
+    found = Series.paired(keyed, KEYS, ORDER, ["value"]).blocked.select("row_id", "previous.value", BLOCK)
+    assert_same_rows(found.collect(), keyed.select("row_id", F.lag("value").over(plain), F.lit(0)).collect())
+
+
 def test_medians_are_exact(skewed):
     keyed = skewed.where("key IS NOT NULL")
     found = exact_medians(Series.of(keyed, KEYS, ["value", "row_id"]))

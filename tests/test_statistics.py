@@ -87,7 +87,8 @@ def test_percentiles_keep_their_rank_error(spark, sample_dir):
 def test_alarm_limits_are_the_99th_percentile_of_authentic_rows(spark, hostile_dir):
     authentic = f"(SELECT * FROM {TRAIN_FEATURES} WHERE {CLASS} = 0 AND prn IS NOT NULL)"
     values = defaultdict(list)
-    for prn, feature, value in run_sql(f"FROM {finite_cells(authentic, list(ALARM_INDICATORS), 'prn')}", hostile_dir)[1]:
+    _, cells = run_sql(f"SELECT * FROM {finite_cells(authentic, list(ALARM_INDICATORS), 'prn')}", hostile_dir)
+    for prn, feature, value in cells:
         values[prn, feature].append(round(abs(value), 7))
     found = approx_alarm_limits(spark, hostile_dir).collect()
     assert len(found) == len(values)
@@ -114,7 +115,8 @@ def test_calibration_pools_across_blocks_and_levels(spark):
 
 @pytest.mark.parametrize("max_values_per_task", [1000, 58, 5])
 def test_clipping_is_the_same_within_a_task_and_across_the_cluster(spark, max_values_per_task):
-    samples = {1: [*np.linspace(40, 41, 57).tolist(), 60.0, 300.0, 9000.0], 2: [0.1] * 30 + [5.0], 3: [7.0], 4: [1.0, 2.0]}
+    steady = np.linspace(40, 41, 57).tolist()
+    samples = {1: [*steady, 60.0, 300.0, 9000.0], 2: [0.1] * 30 + [5.0], 3: [7.0], 4: [1.0, 2.0]}
     expected = []
     for key, values in samples.items():
         kept, passes = values, 0
