@@ -40,14 +40,14 @@ class CutPoints:
     def of(cls, rows: DataFrame, order: Sequence[str], max_blocks: int = MAX_BLOCKS) -> CutPoints:
         """Choose cut points at regular row intervals. ``rows`` is read twice and should be stored."""
         keys = rows.select(*order)
-        n_rows = keys.count()
+        n_rows, key_type = keys.count(), keys.schema.toNullable()
         n_blocks = min(_block_count(rows.sparkSession, n_rows), max_blocks)
         if n_blocks < 2:
-            return cls(keys.schema, [])
+            return cls(key_type, [])
         sample = keys.sample(min(1.0, n_blocks * SAMPLES_PER_BLOCK / n_rows), seed=0).collect()
         sample.sort(key=lambda row: [(value is not None, value) for value in row])
         stride = max(2, math.ceil(len(sample) / n_blocks))
-        return cls(keys.schema, list(dict.fromkeys(sample[stride::stride])))
+        return cls(key_type, list(dict.fromkeys(sample[stride::stride])))
 
     def assign(self, rows: DataFrame, overlap: bool = False) -> DataFrame:
         """Add the column ``BLOCK``: the number of cut points that sort before the row.
@@ -55,7 +55,8 @@ class CutPoints:
         With ``overlap``, the row that ends a block is repeated at the head of the next, with ``IS_OVERLAP`` 1.
         """
         key, node = F.col("_key"), F.col("_node")
-        search = rows.withColumns({"_key": F.struct(*self.key_type.names), "_node": F.lit(0)})
+        # The key takes the cut points' exact type here, or every comparison would convert it again.
+        search = rows.withColumns({"_key": F.struct(*self.key_type.names).cast(self.key_type), "_node": F.lit(0)})
         # A binary search with one projection per level stays in generated code, which a lambda function would not.
         for bit in reversed(range(len(self.keys).bit_length())):
             level = self._literal(self.keys[(1 << bit) - 1 :: 2 << bit])
