@@ -5,8 +5,9 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sigwatch.operators.corrections import apply_updates, as_ledger, conformed, effective_updates, live_rows
+from sigwatch.operators.corrections import apply_updates, as_ledger, as_log, conformed, effective_updates
 from sigwatch.operators.features import engineer
 from sigwatch.operators.lookup import fits_broadcast, join_lookup
 from sigwatch.sources.scratch import materialize
@@ -21,7 +22,7 @@ FEATURE_PARTS = "pmod(coalesce(prn, 0), 256)"
 
 
 def log_table(spark: SparkSession, path: str) -> StoredTable:
-    """The stored ledger of a labelled log; ``live_rows`` of its content is the log."""
+    """The stored ledger of a labelled log; ``as_log`` of its content is the log."""
     return StoredTable(spark, path, LOG_PARTS)
 
 
@@ -53,23 +54,29 @@ def merge_updates(updates: DataFrame, log_path: str) -> None:
 
 def store_features(spark: SparkSession, log_path: str, features_path: str) -> None:
     """Engineer a stored log in full."""
-    features = engineer(live_rows(log_table(spark, log_path).read()))
-    feature_table(spark, features_path).replace(features, gather=False)
+    log = log_table(spark, log_path)
+    features = engineer(as_log(log.read()))
+    feature_table(spark, features_path).replace(features, gather=False, log_version=log.version().name)
 
 
 def refresh(updates: DataFrame, log_path: str, features_path: str) -> None:
     """Merge updates into the stored log, then engineer again the satellites that rows left or joined.
 
-    Those satellites are read off the two tables, not off what the merge changed. So if the job stops between the
-    two writes, running it again with the same updates completes it.
+    The features note which version of the log they reflect. If they have fallen behind, because an earlier run
+    stopped between its two writes or only merged, every row that was ever corrected is looked at.
     """
-    spark = updates.sparkSession
+    log, features = log_table(updates.sparkSession, log_path), feature_table(updates.sparkSession, features_path)
+    stored, reflected = features.read(), features.version().notes["log_version"]
+    was_current = reflected == log.version().name
     merge_updates(updates, log_path)
-    log, features = live_rows(log_table(spark, log_path).read()), feature_table(spark, features_path)
-    before_and_after = features.read().select("row_id", "prn").union(log.select("row_id", "prn"))
-    updated = materialize(updates.select("row_id").distinct())
-    parts = features.parts_of(join_lookup(before_and_after, updated, ["row_id"], "left_semi"))
-    if parts:
-        touched = log.where(f"{FEATURE_PARTS} IN ({', '.join(map(str, parts))})")
-        features.replace(engineer(touched), parts, gather=False)
+    ledger, log_version = log.read(), log.version().name
+    if reflected == log_version:
+        return
+
+    pending = updates if was_current else ledger.where("update_id IS NOT NULL")
+    row_ids = materialize(pending.select("row_id").distinct())
+    before_and_after = stored.select("row_id", "prn").union(as_log(ledger).select("row_id", "prn"))
+    parts = features.parts_of(join_lookup(before_and_after, row_ids, ["row_id"], "left_semi"))
+    touched = as_log(ledger).where(F.expr(FEATURE_PARTS).isin(parts))
+    features.replace(engineer(touched), parts, gather=False, log_version=log_version)
     logger.info("%s: %d parts engineered again", features_path, len(parts))

@@ -185,7 +185,7 @@ def test_updates_from_csv_merge_into_a_log_that_keeps_its_text(spark, tmp_path):
     assert sorted(merged.select("row_id", "ec").collect()) == [(1, "2.5"), (2, "junk")]
 
 
-def test_a_stopped_refresh_completes_and_leaves_other_satellites_alone(spark, tmp_path, monkeypatch):
+def test_the_next_refresh_completes_a_stopped_one_and_leaves_other_satellites_alone(spark, tmp_path, monkeypatch):
     rows = [made_up.observation(n, prn=n % 4, pseudorange_m=1 + n * n) for n in range(12)]
     updates = [rows[4] | {"update_id": 1, "prn": 9}, rows[5] | {"update_id": 2, "withdrawn": True}]
     data_dir = made_up.write_tables(tmp_path / "data", {"train_observations": rows, "observation_updates": updates})
@@ -201,8 +201,14 @@ def test_a_stopped_refresh_completes_and_leaves_other_satellites_alone(spark, tm
         patch.setattr(corrections, "engineer", stop)
         run("correct", "--updates", f"{data_dir}/observation_updates.parquet", *tables)
     assert features.read().count() == 12
-    run("correct", "--updates", f"{data_dir}/observation_updates.parquet", *tables)
+    no_updates = made_up.write_tables(tmp_path / "next", {})
+    run("correct", "--updates", f"{no_updates}/observation_updates.parquet", *tables)
 
     columns, expected = run_sql(corrections_sql.REFRESH_FEATURES, data_dir)
     assert_same_rows(features.read().select(*columns).collect(), expected)
     assert features.read([2, 3]).inputFiles() == untouched
+
+    run("features", "--train", tmp_path / "log", "--out", tmp_path / "full", "--format", "parquet")
+    in_full = read_dataset(spark, str(tmp_path / "full/train"))
+    assert "update_id" not in in_full.columns
+    assert_same_rows(in_full.collect(), features.read().collect())
