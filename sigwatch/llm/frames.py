@@ -1,10 +1,14 @@
-"""Adding results to a caller's table without disturbing its other columns."""
+"""Adding results to a caller's table without disturbing its other columns, and storing the result of a step."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sigwatch.sources.scratch import scratch_path, scratch_scope
+
 
 def unused_name(rows: DataFrame, stem: str) -> str:
     """A column name that the table does not have in any letter case."""
@@ -19,3 +23,12 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     name = unused_name(rows, "_fields")
     rows = rows.withColumn(name, struct)
     return rows.withColumns({field: F.col(name)[field] for field in rows.schema[name].dataType.names}).drop(name)
+
+
+def stored_step(spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
+    """Write a step's result to the shared checkpoint folder, and free the tables that it made on the way."""
+    path = scratch_path(spark, "table")
+    with scratch_scope(spark):
+        rows = step()
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

@@ -3,17 +3,43 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sigwatch.llm import byte_bpe, packing, token_counts
+from sigwatch.llm import (
+    byte_bpe,
+    cross_polytope,
+    jaccard,
+    language,
+    packing,
+    pii,
+    pii_candidates,
+    pii_examples,
+    secret_scan,
+    spans,
+    token_counts,
+    top_k,
+    url_filter,
+)
+from sigwatch.llm.url_filter import Rule
+from sigwatch.operators.lookup import join_lookup
 from sigwatch.sources.tables import read_table
 
 UNIGRAM_PIECES = "piece_bpe_32k.model"
 BYTE_BPE_RANKS = "byte_bpe_multi_50k.tiktoken"
 PACKING_TOKENIZER = "word_bpe_49k.json"
 
+URL_RULES = (
+    Rule("allow", "com", "/"),
+    Rule("block", "example.com", "/en/"),
+    Rule("allow", "www.example.com", "/en/"),
+    Rule("block", "net", "/es/"),
+    Rule("block", "net", "/fr/"),
+)
+SEARCH_QUERIES = "vec_id % 100 = 0"
+
 
 def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
     """The path of a vocabulary file, by default in the folder that ``TOKENIZER_DIR`` names."""
@@ -50,3 +76,65 @@ def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """All documents laid out in sequences of 4,096 tokens."""
     return packing_layout(read_table(spark, data_dir, "documents"), tokenizer_dir)
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's component under a Jaccard similarity of 0.9 or more on three-word shingles."""
+    docs = read_table(spark, data_dir, "documents")
+    return jaccard.similarity_components(docs, jaccard.Similarity(words=3, percent=90))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language. A fifth of the documents, chosen by id, is held out from training."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    docs = read_table(spark, data_dir, "documents").withColumn("held_out", held_out)
+    model = language.train(docs.where(~F.col("held_out")))
+    return language.identify(docs, model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets: counts and a digest of those with a known shape, and a list of all."""
+    return _span_report(secret_scan.scan(read_table(spark, data_dir, "documents")), "spans", secret_scan.BASE_KINDS)
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data: counts and a digest of the certain matches, and a list of all spans."""
+    scanned = pii.scan(read_table(spark, data_dir, "documents"), pii.train(pii_examples.generate(spark)))
+    return _span_report(scanned, "base_spans", pii_candidates.BASE_KINDS)
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is allowed, by ``URL_RULES`` or else by its host's reputation.
+
+    A page whose path ends in the id of a labelled document has that document's outcome: good if it is of quality and
+    not toxic.
+    """
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    labels = read_table(spark, data_dir, "labels").selectExpr("doc_id", "quality = 1 AND toxic = 0 AS good")
+    doc_id = F.regexp_extract(url_filter.path_of("url"), r"/([0-9]+)(?:\.html?|/)?\z", 1).try_cast("long")
+    numbered = pages.withColumn("doc_id", doc_id).where("doc_id IS NOT NULL")
+    outcomes = join_lookup(numbered, labels, ["doc_id"], "inner", spread_by="page_id")
+    judged = url_filter.judge(pages, url_filter.fit_reputation(outcomes), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "good_share", "good_share_bound")
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest embeddings found for each one whose id is divisible by 100."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return cross_polytope.search(cross_polytope.build_index(embeddings), embeddings.where(SEARCH_QUERIES))
+
+
+def highest_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten highest integer inner products for each embedding whose id is divisible by 100."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return top_k.search(embeddings, embeddings.where(SEARCH_QUERIES))
+
+
+def _span_report(scanned: DataFrame, base: str, kinds: Sequence[str]) -> DataFrame:
+    known = F.filter(base, lambda one: one["kind"].isin(*kinds))
+    return scanned.select(
+        "doc_id",
+        *(spans.count_of(F.col(base), kind).alias(f"n_{kind}") for kind in kinds),
+        F.sha2(spans.listing(known), 256).alias("base_sha256"),
+        spans.listing(F.col("spans")).alias("spans"),
+    )
