@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterator, Mapping
-from itertools import chain
 from pathlib import Path
 from typing import NamedTuple
 
@@ -18,16 +17,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from sigwatch.llm import batches
 from sigwatch.llm.frames import unused_name, with_fields
+from sigwatch.llm.word_tokenizer import WordTokenizer
 from sigwatch.llm.words import WordMemo
 from sigwatch.sources.scratch import materialize
 
 CAPACITY = 4096
 END_ID = 1
-_WORDS_PER_CALL = 2000
 
 
 def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
@@ -40,8 +38,7 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, e
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
 
     def tokenize(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(definition)
-        memo = WordMemo(lambda words: _encode_words(words, tokenizer))
+        memo = WordMemo(WordTokenizer(definition).encode_words)
         for batch in rows:
             for run in batches.text_runs(batch["text"]):
                 yield _pieces(batch["doc_id"][run], memo.encode(batch["text"][run]), capacity, end_id)
@@ -50,12 +47,6 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, e
     return texts.mapInArrow(tokenize, "doc_id long, piece int, start long, length long, ids binary")
 
 
-def _encode_words(words: list[str], tokenizer: Tokenizer) -> pa.Array:
-    calls = (words[at : at + _WORDS_PER_CALL] for at in range(0, len(words), _WORDS_PER_CALL))
-    encodings = chain.from_iterable(tokenizer.encode_batch_fast(call, add_special_tokens=False) for call in calls)
-    return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
-
-
 def _pieces(doc_ids: pa.Array, ids: pa.Array, capacity: int, end_id: int) -> pa.RecordBatch:
     values, offsets = batches.flat_values(ids)
     sizes = np.diff(offsets) + 1
