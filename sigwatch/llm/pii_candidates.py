@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from string import ascii_letters, digits
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ KINDS = (*BASE_KINDS, "ssn")
 CONTEXT_CHARACTERS = 28
 
 # Look-behinds and possessive repeats keep every pattern linear, and off the stack, on very long runs.
-_LOCAL = "[A-Za-z0-9._%+-]"
+_LOCAL = spans.one_of(ascii_letters + digits + "._%+-")
 _LABEL = "[A-Za-z0-9-]++"
 _EMAIL = rf"(?:\G|(?<!{_LOCAL})){_LOCAL}++@{_LABEL}(?:\.{_LABEL})++"
 _IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
@@ -57,10 +58,10 @@ def passes_luhn(value: Column) -> Column:
     def weighted(digit: Column, place: Column) -> Column:
         return F.when(place % 2 == 0, digit).otherwise(F.translate(digit, "0123456789", "0246813579")).cast("int")
 
-    def check(digits: Column) -> Column:
-        from_the_right = F.split(F.reverse(digits), "")
+    def check(number: Column) -> Column:
+        from_the_right = F.split(F.reverse(number), "")
         luhn_sum = spans.total(F.transform(from_the_right, weighted))
-        return F.when(F.length(digits).between(13, 19), luhn_sum % 10 == 0).otherwise(False)
+        return F.when(F.length(number).between(13, 19), luhn_sum % 10 == 0).otherwise(False)
 
     return let(_digits(value), check)
 
@@ -69,9 +70,8 @@ def _parts_fit_a_byte(value: Column) -> Column:
     return ~value.rlike("[1-9][0-9]{3}|[3-9][0-9]{2}|2[6-9][0-9]|25[6-9]")
 
 
-def _if_any(text: Column, sign: str, found: Column) -> Column:
-    """Most texts lack even the one character that a group of patterns needs, and are spared those scans."""
-    return F.when(text.rlike(sign), found).otherwise(F.array())
+def _if_digits(text: Column, found: Column) -> Column:
+    return F.when(text.rlike("[0-9]"), found).otherwise(F.array())
 
 
 def base_spans(text: Column) -> Column:
@@ -81,13 +81,14 @@ def base_spans(text: Column) -> Column:
         spans.find(text, "card", _CARD, passes_luhn),
         spans.find(text, "phone", _PHONE, lambda value: F.length(_digits(value)).between(9, 15)),
     )
-    return F.concat(_if_any(text, "@", spans.find(text, "email", _EMAIL)), _if_any(text, "[0-9]", numbers))
+    return F.concat(spans.if_holds(text, ["@"], spans.find(text, "email", _EMAIL)), _if_digits(text, numbers))
 
 
 def proposals(text: Column) -> Column:
     """The spans that might be personal data. Those of different generators may overlap."""
     addresses, *numbers = (spans.find(text, kind, pattern) for kind, pattern in _GENERATORS)
-    return F.concat(_if_any(text, r"[@\])]| dot ", addresses), _if_any(text, "[0-9]", F.concat(*numbers)))
+    addresses = spans.if_holds(text, ["@", "t]", "t)", " dot "], addresses)
+    return F.concat(addresses, _if_digits(text, F.concat(*numbers)))
 
 
 def _features(kind: Column, value: Column, before: Column, after: Column) -> dict[str, Column]:

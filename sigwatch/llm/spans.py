@@ -5,7 +5,10 @@ A span has a ``kind``, a ``start`` and an exclusive ``end``, counted in code poi
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import operator
+import re
+from collections.abc import Callable, Iterable
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -43,6 +46,16 @@ def running_totals(numbers: Column) -> Column:
     return let(let(numbers, cut), scan_blocks)
 
 
+def one_of(characters: str) -> str:
+    """A character class that lists its members. Java looks those up in a table, but tests ranges one by one."""
+    return f"[{re.escape(characters)}]"
+
+
+def if_holds(text: Column, signs: Iterable[str], found: Column) -> Column:
+    """``found``, or no spans if the text holds none of the signs. Looking for those is far cheaper than a pattern."""
+    return F.when(reduce(operator.or_, map(text.contains, signs)), found).otherwise(F.array())
+
+
 def matches(text: Column, pattern: str) -> Column:
     """The ``start``, ``end`` and ``value`` of the leftmost non-overlapping matches of a pattern that is never empty."""
 
