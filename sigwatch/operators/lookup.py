@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
@@ -45,4 +45,9 @@ def fits_broadcast(table: DataFrame) -> bool:
         if not isinstance(column.dataType, (NumericType, BooleanType)):
             row_bytes.append(f"coalesce(octet_length(string({quoted(column.name)})), 0)")
     size = table.selectExpr(f"coalesce(sum({' + '.join(row_bytes)}), 0)").first()[0]
-    return size <= int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    return size <= broadcast_limit(table.sparkSession)
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that the library broadcasts at once."""
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))

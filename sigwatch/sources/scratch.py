@@ -8,12 +8,14 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sigwatch.sources.files import locate
 
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
+_own_folders: dict[str, str] = {}
 
 
 def checkpoint_folder(spark: SparkSession) -> str:
@@ -26,19 +28,29 @@ def checkpoint_folder(spark: SparkSession) -> str:
         shared = spark.conf.get("spark.checkpoint.dir", None)
         if not shared and not re.fullmatch(r"local(\[.*])?", context.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="sigwatch-"))
+        context.setCheckpointDir(shared or _removed_at_exit(spark, Path(tempfile.mkdtemp(prefix="sigwatch-")).as_uri()))
     return context.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A path in the checkpoint folder that nothing else uses."""
-    path = f"{checkpoint_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """A path in the checkpoint folder that nothing else uses. It is removed with its scope or the application."""
+    shared = checkpoint_folder(spark)
+    if shared not in _own_folders:
+        _own_folders[shared] = _removed_at_exit(spark, f"{shared}/scratch-{uuid.uuid4().hex}")
+    path = f"{_own_folders[shared]}/{purpose}-{uuid.uuid4().hex}"
     made = _made_in_scope.get()
     if made is not None:
         made.append(path)
     return path
 
 
+def _removed_at_exit(spark: SparkSession, fresh_folder: str) -> str:
+    system, location = locate(spark, fresh_folder)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return fresh_folder
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """On leaving the block, remove the intermediate tables that were made inside it, and nothing else.
@@ -67,6 +79,12 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def is_parquet_scan(rows: DataFrame) -> bool:
+    """Whether rows come straight from Parquet files, so that storing them again would gain nothing."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    return plan.nodeName() == "LogicalRelation" and plan.relation().toString() == "parquet"
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute a result once and keep its partitions and row order exactly as they are."""
     checkpoint_folder(rows.sparkSession)
