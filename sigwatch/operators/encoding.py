@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sigwatch.functions.expressions import quoted
+from sigwatch.functions.numbers import or_zero, parse_number
 from sigwatch.operators.lookup import join_lookup
 from sigwatch.operators.series import Series
 from sigwatch.schema import NON_INPUTS
@@ -57,19 +58,25 @@ def apply_category_maps(features: DataFrame, maps: DataFrame, columns: Sequence[
     return encoded
 
 
-def aligned_inputs(feature_names: Sequence[str | None], available: Collection[str]) -> list[str]:
+def aligned_inputs(feature_names: Sequence[str | None], available: Mapping[str, str]) -> list[str]:
     """One 32-bit float expression per listed feature, in the list's order, with 0 for those that are not available.
 
+    ``available`` gives each column's type. Text where a number belongs is read like a measurement, junk as 0.
     Narrowing must come after the features: a range of 2e7 m moves in steps of 2 m as a float.
     """
-    return [f"float({quoted(name) if name in available else 0})" for name in feature_names]
+    numbers = {
+        name: or_zero(parse_number(quoted(name))) if kind == "string" else quoted(name)
+        for name, kind in available.items()
+    }
+    return [f"float({numbers.get(name, 0)})" for name in feature_names]
 
 
 def input_matrix(features: DataFrame, maps: DataFrame, *other_columns: str) -> DataFrame:
     """``row_id``, every model input as a 32-bit float, and the given further SQL expressions."""
     names = select_features(features)
-    inputs = [f"{sql} AS {quoted(name)}" for name, sql in zip(names, aligned_inputs(names, names))]
-    return apply_category_maps(features, maps, text_features(features)).selectExpr("row_id", *inputs, *other_columns)
+    encoded = apply_category_maps(features, maps, text_features(features))
+    inputs = [f"{sql} AS {quoted(name)}" for name, sql in zip(names, aligned_inputs(names, dict(encoded.dtypes)))]
+    return encoded.selectExpr("row_id", *inputs, *other_columns)
 
 
 def inputs_per_model(features: DataFrame, manifests: Mapping[int, Sequence[str | None]], maps: DataFrame) -> DataFrame:
@@ -79,7 +86,7 @@ def inputs_per_model(features: DataFrame, manifests: Mapping[int, Sequence[str |
     """
     if not manifests:
         return features.sparkSession.createDataFrame([], "model_id bigint, row_id bigint, inputs array<float>")
-    texts, columns = text_features(features), features.columns
+    texts, columns = text_features(features), dict(features.dtypes)
     codes = checkpoint(
         maps.where(F.col("model_id").isin(list(manifests)))
         .groupBy("column_name", "category")
