@@ -2,80 +2,104 @@
 
 Every split on a row's path through a tree moves the prediction from the node's value to the child's, and that
 change is credited to the split's input. Over all trees, the credits add up exactly to the row's log-odds minus the
-log-odds at the roots. They depend only on the leaves reached, so they are tabulated per leaf and joined to the rows.
+log-odds at the roots. They are summed inside each row, from a broadcast of the trees' nodes, so nothing is shuffled.
 """
 
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sigwatch.functions.expressions import computed_once, derive, named
+from sigwatch.functions.expressions import computed_once, derive, quoted
 from sigwatch.functions.scores import FIXED_THRESHOLD, is_flagged
 from sigwatch.model.boosting import INPUTS, predict, with_inputs
 from sigwatch.model.detector import Detector
-from sigwatch.operators.lookup import join_lookup
+from sigwatch.operators.lookup import broadcast_limit
 from sigwatch.sources.scratch import materialize, scratch_path
 
 REASONS = 3
+_NODE_BYTES = 36
 
 
-def leaf_contributions(spark: SparkSession, model: GBTClassificationModel) -> DataFrame:
-    """Per ``tree`` and ``leaf`` (numbered from the left), each input's contribution to the log-odds."""
-    n_inputs, tree_weights = model.numFeatures, list(model.treeWeights)
-
-    def walk(nodes: pd.DataFrame) -> pd.DataFrame:
-        tree = int(nodes["tree"].iloc[0])
-        by_id = {node.id: node for node in nodes.itertuples()}
-        leaves, pending = [], [(by_id[0], np.zeros(n_inputs))]
-        while pending:
-            node, credit = pending.pop()
-            if node.leftChild < 0:
-                # MLlib's margin is half the log-odds.
-                leaves.append(2 * tree_weights[tree] * credit)
-                continue
-            for child in (by_id[node.rightChild], by_id[node.leftChild]):
-                moved = credit.copy()
-                moved[node.featureIndex] += child.prediction - node.prediction
-                pending.append((child, moved))
-        return pd.DataFrame({"tree": tree, "leaf": range(len(leaves)), "credits": leaves})
+def contributions(detector: Detector, features: DataFrame, threshold: float = 0.0) -> DataFrame:
+    """Per row that reaches the threshold: ``row_id``, ``p``, and arrays of ``inputs``, ``texts`` and ``contributions``.
+
+    A model whose nodes exceed the broadcast limit is applied in several passes, a group of trees at a time.
+    """
+    spark, names = features.sparkSession, detector.feature_names
+    is_text = set(detector.text_inputs) & set(features.columns)
+    texts = ", ".join(f"string({quoted(name) if name in is_text else 'NULL'})" for name in names)
+    scored = predict(detector.model, detector.encode(derive(features, _texts=f"array({texts})")), names)
+    rows = with_inputs(computed_once(scored, "p").where(is_flagged(threshold)), names).select(
+        "row_id",
+        "p",
+        vector_to_array(INPUTS).alias("inputs"),
+        F.col("_texts").alias("texts"),
+        F.array_repeat(F.lit(0.0), len(names)).alias("contributions"),
+    )
+    nodes = _nodes(spark, detector.model)
+    largest_tree = nodes.agg(F.max("id")).first()[0] + 1
+    per_pass = max(1, broadcast_limit(spark) // (_NODE_BYTES * largest_tree))
+    for first in range(0, detector.model.getNumTrees, per_pass):
+        group = nodes.where(F.col("tree").between(first, first + per_pass - 1))
+        rows = (materialize(rows) if first else rows).withColumn("contributions", _credited(group))
+    return rows
+
+
+def explain(
+    detector: Detector, features: DataFrame, threshold: float = FIXED_THRESHOLD, reasons: int = REASONS
+) -> DataFrame:
+    """For every flagged row, up to ``reasons`` inputs that raised its log-odds, the strongest first.
+
+    A numeric input shows its ``value`` and a text input its ``category``.
+    """
+    credits = "transform(contributions, (credit, position) -> struct(-credit AS deficit, position))"
+    raising = f"slice(sort_array(filter({credits}, reason -> reason.deficit < 0)), 1, {reasons})"
+    flagged = contributions(detector, features, threshold).withColumn("names", F.lit(detector.feature_names))
+    return flagged.selectExpr("*", f"posexplode({raising}) AS (place, reason)").selectExpr(
+        "row_id",
+        "p",
+        "place + 1 AS rank_no",
+        "names[reason.position] AS feature",
+        "if(texts[reason.position] IS NULL, inputs[reason.position], NULL) AS value",
+        "texts[reason.position] AS category",
+        "-reason.deficit AS contribution",
+    )
+
 
+def _nodes(spark: SparkSession, model: GBTClassificationModel) -> DataFrame:
+    """Every tree's nodes, numbered from 0 at its root, with their values in log-odds."""
     # The saved form of a model is the public way to its nodes.
     path = scratch_path(spark, "trees")
     model.save(path)
     nodes = spark.read.parquet(f"{path}/data").selectExpr("treeID AS tree", "nodeData.*")
-    nodes = nodes.select("tree", "id", "prediction", "leftChild", "rightChild", "split.featureIndex")
-    return nodes.groupBy("tree").applyInPandas(walk, "tree int, leaf int, credits array<double>")
+    # MLlib's margin is half the log-odds.
+    value = 2 * F.lit(list(model.treeWeights))[F.col("tree")] * F.col("prediction")
+    bound = F.get("split.leftCategoriesOrThreshold", 0).alias("bound")
+    return nodes.select("tree", "id", value.alias("value"), "leftChild", "rightChild", "split.featureIndex", bound)
 
 
-def contributions(detector: Detector, features: DataFrame, threshold: float = 0.0) -> DataFrame:
-    """Per row that reaches the threshold: ``row_id``, ``p``, and the arrays ``inputs`` and ``contributions``."""
-    names = detector.feature_names
-    leaves = materialize(leaf_contributions(features.sparkSession, detector.model))
-    scored = computed_once(predict(detector.model, detector.encode(features), names), "p").where(is_flagged(threshold))
-    routed = detector.model.transform(with_inputs(scored, names), {detector.model.leafCol: "_leaves"})
-    routed = materialize(
-        routed.select("row_id", "p", vector_to_array(INPUTS).alias("inputs"), vector_to_array("_leaves").alias("path"))
-    )
-    visits = routed.selectExpr("row_id", "posexplode(CAST(path AS array<int>)) AS (tree, leaf)")
-    totals = ", ".join(f"sum(credits[{position}])" for position in range(len(names)))
-    credited = join_lookup(visits, leaves, ["tree", "leaf"], "inner").groupBy("row_id")
-    return routed.drop("path").join(credited.agg(*named(contributions=f"array({totals})")), "row_id")
+def _credited(nodes: DataFrame) -> Column:
+    """``contributions`` plus the credits of these trees, found by walking a whole batch of rows down each of them."""
+    table = nodes.toArrow().sort_by([("tree", "ascending"), ("id", "ascending")]).drop_columns("tree")
+    shared = nodes.sparkSession.sparkContext.broadcast([column.to_numpy() for column in table.columns])
 
+    @F.arrow_udf("array<double>")
+    def credit(inputs: pa.Array, so_far: pa.Array) -> pa.Array:
+        ids, values, lefts, rights, tested, bounds = shared.value
+        matrix = inputs.flatten().to_numpy().reshape(len(inputs), -1)
+        totals = so_far.flatten().to_numpy().reshape(matrix.shape).copy()
+        for root in np.flatnonzero(ids == 0):
+            rows, at = np.arange(len(matrix)), np.full(len(matrix), root)
+            while (inner := lefts[at] >= 0).any():
+                rows, at = rows[inner], at[inner]
+                child = root + np.where(matrix[rows, tested[at]] <= bounds[at], lefts[at], rights[at])
+                totals[rows, tested[at]] += values[child] - values[at]
+                at = child
+        return pa.FixedSizeListArray.from_arrays(totals.ravel(), matrix.shape[1]).cast(pa.list_(pa.float64()))
 
-def explain(
-    detector: Detector, features: DataFrame, threshold: float = FIXED_THRESHOLD, reasons: int = REASONS
-) -> DataFrame:
-    """For every flagged row, the inputs that raised its log-odds most, with their values; text shows its code."""
-    flagged = contributions(detector, features, threshold)
-    ranked = "sort_array(transform(contributions, (credit, position) -> struct(-credit AS deficit, position)))"
-    strongest = flagged.withColumn("names", F.lit(detector.feature_names)).selectExpr(
-        "*", f"posexplode(slice({ranked}, 1, {reasons}).position) AS (place, position)"
-    )
-    return derive(strongest, rank_no="place + 1", feature="names[position]").selectExpr(
-        "row_id", "p", "rank_no", "feature", "inputs[position] AS value", "contributions[position] AS contribution"
-    )
+    return credit("inputs", "contributions")
