@@ -20,10 +20,11 @@ from sigwatch.sources.scratch import checkpoint, materialize
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Number all rows from 0 without gaps along an order that has no ties."""
+    """Number all rows from 0 without gaps along an order that has no ties. They are returned in that order."""
     series = Series.of(materialize(rows), [], order)
     start = F.get(F.from_json(F.lit(json.dumps(_block_starts(series))), "array<bigint>"), BLOCK)
-    return series.blocked.withColumn(name, start + F.row_number().over(series.within) - 1).drop(BLOCK)
+    in_order = series.blocked.repartitionByRange(BLOCK)
+    return in_order.withColumn(name, start + F.row_number().over(series.within) - 1).drop(BLOCK)
 
 
 def row_at_share(stored: DataFrame, order: Sequence[str], share: Fraction) -> Row | None:

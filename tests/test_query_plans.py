@@ -7,6 +7,7 @@ import re
 import pytest
 
 from sigwatch.operators.features import engineer
+from sigwatch.operators.ranks import assign_ids
 from sigwatch.plans import features, quality, tracking, trials
 from sigwatch.sources.tables import read_log
 
@@ -28,6 +29,13 @@ def test_features_need_one_shuffle_and_it_splits_satellites(spark, tiny_dir, pla
     assert re.search(r"Exchange hashpartitioning\(prn#\w+, _block#", plan)
 
 
+def test_one_shuffle_numbers_a_submission_and_leaves_it_in_order(spark, tiny_dir, plan_of, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    numbered = assign_ids(engineer(read_log(spark, tiny_dir, "test")))
+    assert len(re.findall(r"\bExchange ", plan_of(numbered))) == 1
+    assert [row.id for row in numbered.collect()] == list(range(numbered.count()))
+
+
 def test_running_statistics_share_one_shuffle_between_join_and_window(spark, tiny_dir, plan_of):
     above_the_join = plan_of(features.causal_features(spark, tiny_dir)).split("ShuffledHashJoin")[0]
     assert "Window" in above_the_join and "Exchange" not in above_the_join
