@@ -5,35 +5,24 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from sigwatch.operators.cleaning import clean
 from sigwatch.operators.corrections import apply_updates, as_ledger, as_log, conformed, effective_updates
-from sigwatch.operators.features import engineer
 from sigwatch.operators.lookup import fits_broadcast, join_lookup
+from sigwatch.sources.feature_store import FeatureStore
 from sigwatch.sources.scratch import materialize
 from sigwatch.sources.stored_table import StoredTable
+from sigwatch.sources.versions import read_version
 
 logger = logging.getLogger(__name__)
 
-# Corrections mostly concern recent rows, so neighbouring row ids share a part.
-LOG_PARTS = "pmod(row_id div 1000000000, 1024)"
-# A change alters the statistics on all rows of its satellite and on no others.
-FEATURE_PARTS = "pmod(coalesce(prn, 0), 256)"
-
-
-def log_table(spark: SparkSession, path: str) -> StoredTable:
-    """The stored ledger of a labelled log; ``as_log`` of its content is the log."""
-    return StoredTable(spark, path, LOG_PARTS)
-
-
-def feature_table(spark: SparkSession, path: str) -> StoredTable:
-    """A stored feature table, filed by satellite."""
-    return StoredTable(spark, path, FEATURE_PARTS)
-
 
 def store_log(log: DataFrame, path: str) -> None:
-    """Start a stored log, with its values exactly as logged."""
-    log_table(log.sparkSession, path).replace(as_ledger(log))
+    """Start a stored log, with its values exactly as logged.
+
+    Corrections mostly concern recent rows, so neighbouring row ids share a part.
+    """
+    StoredTable.by_row_id(log, path).replace(as_ledger(log))
 
 
 def merge_updates(updates: DataFrame, log_path: str) -> None:
@@ -41,7 +30,7 @@ def merge_updates(updates: DataFrame, log_path: str) -> None:
 
     The highest ``update_id`` of a row wins, so batches may be repeated, reordered or divided freely.
     """
-    table = log_table(updates.sparkSession, log_path)
+    table = StoredTable.by_row_id(updates, log_path)
     ledger = table.read(table.parts_of(updates))
     effective = materialize(effective_updates(ledger, conformed(updates, ledger)))
     parts = table.parts_of(effective)
@@ -54,29 +43,29 @@ def merge_updates(updates: DataFrame, log_path: str) -> None:
 
 def store_features(spark: SparkSession, log_path: str, features_path: str) -> None:
     """Engineer a stored log in full."""
-    log = log_table(spark, log_path)
-    features = engineer(as_log(log.read()))
-    feature_table(spark, features_path).replace(features, gather=False, log_version=log.version().name)
+    log = StoredTable(spark, log_path)
+    FeatureStore(spark, features_path).create(clean(as_log(log.read())), log_version=log.version().name)
 
 
 def refresh(updates: DataFrame, log_path: str, features_path: str) -> None:
-    """Merge updates into the stored log, then engineer again the satellites that rows left or joined.
+    """Merge updates into the stored log, then revise the stretches of the features that rows left or joined.
 
-    The features note which version of the log they reflect. If they have fallen behind, because an earlier run
-    stopped between its two writes or only merged, every row that was ever corrected is looked at.
+    The features note which version of the log they reflect, and only the log's parts that have changed since then are
+    read. That also completes an earlier run that stopped between its writes or only merged.
     """
-    log, features = log_table(updates.sparkSession, log_path), feature_table(updates.sparkSession, features_path)
-    stored, reflected = features.read(), features.version().notes["log_version"]
-    was_current = reflected == log.version().name
+    spark = updates.sparkSession
+    log, features = StoredTable(spark, log_path), FeatureStore(spark, features_path)
+    if features.version() is None:
+        raise FileNotFoundError(f"no stored features at {features_path}")
     merge_updates(updates, log_path)
-    ledger, log_version = log.read(), log.version().name
-    if reflected == log_version:
+    reflected = read_version(spark, log_path, features.version().notes["log_version"])
+    changed = log.parts_changed_since(reflected)
+    if not changed:
         return
 
-    pending = updates if was_current else ledger.where("update_id IS NOT NULL")
-    row_ids = materialize(pending.select("row_id").distinct())
-    before_and_after = stored.select("row_id", "prn").union(as_log(ledger).select("row_id", "prn"))
-    parts = features.parts_of(join_lookup(before_and_after, row_ids, ["row_id"], "left_semi"))
-    touched = as_log(ledger).where(F.expr(FEATURE_PARTS).isin(parts))
-    features.replace(engineer(touched), parts, gather=False, log_version=log_version)
+    before, after = log.at(reflected).read(changed), log.read(changed)
+    arrived = materialize(effective_updates(before, after.where("update_id IS NOT NULL")))
+    replaced = join_lookup(before, arrived.select("row_id"), ["row_id"], "semi")
+    removed, added = (materialize(clean(as_log(rows))) for rows in (replaced, arrived))
+    parts = features.revise(removed, added, log_version=log.version().name)
     logger.info("%s: %d parts engineered again", features_path, len(parts))

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sigwatch.jobs.corrections import feature_table, log_table, merge_updates, refresh, store_features, store_log
+from sigwatch.jobs.corrections import merge_updates, refresh, store_features, store_log
 from sigwatch.operators.corrections import live_rows
 from sigwatch.schema import DERIVED_FEATURES
+from sigwatch.sources.feature_store import FeatureStore
 from sigwatch.sources.scratch import scratch_path
+from sigwatch.sources.stored_table import StoredTable
 from sigwatch.sources.tables import read_table
 
 
@@ -15,13 +17,13 @@ def merge_observation_updates(spark: SparkSession, data_dir: str, out_dir: str |
     """The stored labelled log after corrections, missed rows and withdrawals, with its values exactly as logged."""
     log_path = _stored_log(spark, data_dir, out_dir or scratch_path(spark, "corrections"))
     merge_updates(read_table(spark, data_dir, "observation_updates"), log_path)
-    return live_rows(log_table(spark, log_path).read())
+    return live_rows(StoredTable(spark, log_path).read())
 
 
 def refresh_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The stored feature table after the updates; only the satellites that they touch are engineered again."""
+    """The stored feature table after the updates; only the stretches that they touch are engineered again."""
     out_dir = out_dir or scratch_path(spark, "corrections")
-    log_path, features = _stored_log(spark, data_dir, out_dir), feature_table(spark, f"{out_dir}/features")
+    log_path, features = _stored_log(spark, data_dir, out_dir), FeatureStore(spark, f"{out_dir}/features")
     if features.version() is None:
         store_features(spark, log_path, features.path)
     refresh(read_table(spark, data_dir, "observation_updates"), log_path, features.path)
@@ -30,6 +32,6 @@ def refresh_features(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def _stored_log(spark: SparkSession, data_dir: str, out_dir: str) -> str:
     path = f"{out_dir}/log"
-    if log_table(spark, path).version() is None:
+    if StoredTable(spark, path).version() is None:
         store_log(read_table(spark, data_dir, "train_observations"), path)
     return path

@@ -11,9 +11,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sigwatch.sources import files
-from sigwatch.sources.versions import Version, latest_version, new_version
+from sigwatch.sources.versions import Version, finished_names, latest_version, new_version
 
 _PART = "table_part"
+ROWS_PER_PART_SETTING = "spark.sigwatch.rowsPerPart"
+DEFAULT_ROWS_PER_PART = 2_000_000
+MAX_ID_PARTS = 16_384
+
+
+def rows_per_part(spark: SparkSession) -> int:
+    """About how many rows a part should hold, and so how many a single change rewrites."""
+    return int(spark.conf.get(ROWS_PER_PART_SETTING, str(DEFAULT_ROWS_PER_PART)))
 
 
 @dataclass(frozen=True)
@@ -27,10 +35,26 @@ class StoredTable:
     spark: SparkSession
     path: str
     part_by: str = "0"
+    pinned: Version | None = None
+
+    @classmethod
+    def by_row_id(cls, rows: DataFrame, path: str) -> StoredTable:
+        """A table filed by ranges of ``row_id``. Their width is set by the density of the ids in its first rows."""
+        spark = rows.sparkSession
+        version = latest_version(spark, path)
+        if version and version.notes["parts"]:
+            return cls(spark, path, version.notes["part_by"])
+        n_rows, spread = rows.selectExpr("count(*)", "double(max(row_id)) - min(row_id) + 1").first()
+        width = max(spread * rows_per_part(spark) / n_rows, spread / MAX_ID_PARTS, 1) if spread else 1
+        return cls(spark, path, f"pmod(coalesce(row_id, 0) div {int(min(width, 2**62))}L, {MAX_ID_PARTS})")
+
+    def at(self, revision: Version) -> StoredTable:
+        """The table as of a revision, whatever has been written since."""
+        return StoredTable(self.spark, self.path, self.part_by, revision)
 
     def version(self) -> Version | None:
         """The current revision, if the table has been written."""
-        return latest_version(self.spark, self.path)
+        return self.pinned or latest_version(self.spark, self.path)
 
     def read(self, parts: Collection[int] | None = None) -> DataFrame:
         """The current rows of all parts, or of the given ones."""
@@ -38,12 +62,15 @@ class StoredTable:
         if version is None:
             raise FileNotFoundError(f"no table at {self.path}")
         schema = StructType.fromJson(version.notes["schema"])
-        folders = [
-            f"{self.path}/{folder}"
-            for part, folder in version.notes["parts"].items()
-            if parts is None or int(part) in parts
-        ]
-        return self.spark.read.schema(schema).parquet(*folders)
+        if version.notes.get("appended"):
+            folders = [name for name in finished_names(self.spark, self.path) if name <= version.name]
+        else:
+            folders = [at for part, at in version.notes["parts"].items() if parts is None or int(part) in parts]
+        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
+
+    def parts_changed_since(self, revision: Version) -> set[int]:
+        """The parts that have been written or removed after a revision."""
+        return {int(part) for part, _ in self._folders().items() ^ revision.notes["parts"].items()}
 
     def parts_of(self, rows: DataFrame) -> set[int]:
         """The parts under which the given rows are filed."""
@@ -51,7 +78,7 @@ class StoredTable:
 
     def replace(
         self, rows: DataFrame, parts: Collection[int] | None = None, gather: bool = True, **notes: Any
-    ) -> None:
+    ) -> Version:
         """Make ``rows`` the content of the given parts, or of the whole table.
 
         Gathering shuffles a small part into one file, yet lets several tasks share a large one. Rows that already lie
@@ -60,17 +87,18 @@ class StoredTable:
         kept = {} if parts is None else {part: at for part, at in self._folders().items() if int(part) not in parts}
         filed = rows.withColumn(_PART, F.expr(self.part_by))
         filed = filed.hint("rebalance", _PART) if gather else filed
-        with new_version(self.spark, self.path, schema=rows.schema.jsonValue(), parts=kept, **notes) as version:
+        notes |= {"schema": rows.schema.jsonValue(), "part_by": self.part_by}
+        with new_version(self.spark, self.path, parts=kept, **notes) as version:
             filed.write.partitionBy(_PART).parquet(version.path, mode="append")
             for name in files.names_descending(self.spark, f"{version.path}/{_PART}=*"):
                 kept[name.removeprefix(f"{_PART}=")] = f"{version.name}/{name}"
+        return version
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
-        """Add rows as a part of their own, to a table that only ever grows."""
-        folders = self._folders()
-        with new_version(self.spark, self.path, schema=rows.schema.jsonValue(), parts=folders, **notes) as version:
+        """Add rows to a table that only ever grows. It is all its finished revisions, so no marker lists them."""
+        notes |= {"schema": rows.schema.jsonValue(), "appended": True}
+        with new_version(self.spark, self.path, parts={}, **notes) as version:
             rows.write.parquet(version.path, mode="append")
-            folders[str(len(folders))] = version.name
 
     def upsert(self, changes: DataFrame, keys: Sequence[str], **notes: Any) -> None:
         """Insert rows, replacing those with the same keys. ``changes`` is read several times."""

@@ -20,6 +20,9 @@ from sigwatch.sources import files
 MARKER = "_version.json"
 DIGITS = 8
 
+# The highest version seen of each output, so that a live job need not list all its earlier batches for every new one.
+_highest_seen: dict[str, int] = {}
+
 
 @dataclass(frozen=True)
 class Version:
@@ -38,12 +41,37 @@ def _newest_first(spark: SparkSession, root: str) -> Iterator[str]:
     return files.names_descending(spark, f"{root}/v{'[0-9]' * DIGITS}")
 
 
+def _name(number: int) -> str:
+    return f"v{number:0{DIGITS}d}"
+
+
+def _highest(spark: SparkSession, root: str) -> int:
+    """The number of the last version that was begun, or 0. Writers number their versions without gaps."""
+    number = _highest_seen.get(root, 0)
+    if not files.exists(spark, f"{root}/{_name(number)}"):
+        number = int(next(_newest_first(spark, root), "v0").removeprefix("v"))
+    while files.exists(spark, f"{root}/{_name(number + 1)}"):
+        number += 1
+    _highest_seen[root] = number
+    return number
+
+
+def read_version(spark: SparkSession, root: str, name: str) -> Version:
+    """A finished version of an output, by its name."""
+    return Version(root, name, json.loads(files.read_text(spark, f"{root}/{name}/{MARKER}")))
+
+
+def finished_names(spark: SparkSession, root: str) -> list[str]:
+    """The names of all finished versions of an output."""
+    system, markers = files.locate(spark, f"{root}/v{'[0-9]' * DIGITS}/{MARKER}")
+    return [marker.getPath().getParent().getName() for marker in system.globStatus(markers) or []]
+
+
 def latest_version(spark: SparkSession, root: str) -> Version | None:
     """The newest finished version of an output, if there is one."""
-    for name in _newest_first(spark, root):
-        marker = f"{root}/{name}/{MARKER}"
-        if files.exists(spark, marker):
-            return Version(root, name, json.loads(files.read_text(spark, marker)))
+    for name in map(_name, range(_highest(spark, root), 0, -1)):
+        if files.exists(spark, f"{root}/{name}/{MARKER}"):
+            return read_version(spark, root, name)
     return None
 
 
@@ -63,8 +91,8 @@ def new_version(spark: SparkSession, root: str, **notes: Any) -> Iterator[Versio
 
     An output must have one writer at a time.
     """
-    last = int(next(_newest_first(spark, root), "v0").removeprefix("v"))
-    version = Version(root, f"v{last + 1:0{DIGITS}d}", notes)
+    _highest_seen[root] = _highest(spark, root) + 1
+    version = Version(root, _name(_highest_seen[root]), notes)
     files.make_folder(spark, version.path)
     yield version
     files.write_text(spark, f"{version.path}/{MARKER}", json.dumps(version.notes))

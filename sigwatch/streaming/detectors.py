@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sigwatch.functions.expressions import derive, named
@@ -10,10 +11,14 @@ from sigwatch.functions.scores import IS_USABLE, LABEL, OUTCOMES, is_flagged, we
 from sigwatch.functions.signal import IS_TIMED, MAX_GAP_S
 from sigwatch.operators.runs import with_merged_start
 from sigwatch.operators.thresholds import outcomes
+from sigwatch.sources.scratch import materialize
 from sigwatch.sources.stored_table import StoredTable
-from sigwatch.streaming.sinks import lacks_batch, result_table, start_batches
+from sigwatch.streaming.sinks import lacks_batch, remember, result_table, start_batches
 
-MODEL_PARTS = "pmod(model_id, 64)"
+# Results are filed by detector and quarter of a day; an incident under the time at which it starts.
+PART_SECONDS = 6 * 3600
+INCIDENT_PARTS = f"pmod(model_id, 64) * 32 + floor(start_time / {PART_SECONDS})"
+HOURLY_PARTS = f"pmod(model_id, 64) * 32 + hour_no * 3600 div {PART_SECONDS}"
 
 _MERGED_SPAN = {
     "start_time": "min(start_time)",
@@ -27,21 +32,32 @@ def start_alert_incidents(scores: DataFrame, out_dir: str, interval: str | None
     """Keep each detector's incidents: chains of alerts, on any satellites, with no gap between them.
 
     Beside the result lies a table of spans, one per incident and satellite. Each batch's alerts are chained together
-    with those spans, so a late alert can extend an incident or join two.
+    with the spans that they can reach, so a late alert can extend an incident or join two.
     """
     spark = scores.sparkSession
-    incidents, spans = result_table(spark, out_dir, MODEL_PARTS), StoredTable(spark, f"{out_dir}/spans", MODEL_PARTS)
+    incidents = result_table(spark, out_dir, INCIDENT_PARTS)
+    spans = StoredTable(spark, f"{out_dir}/spans", INCIDENT_PARTS)
 
-    def merge(alerts: DataFrame, batch_id: int) -> None:
-        parts = spans.parts_of(alerts)
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        alerts = remember(batch, batch_id, ["model_id", "row_id"], f"{out_dir}/alerts").where("is_new")
+        longest = spans.version().notes["longest"] if spans.version() else 0.0
+        parts = spans.parts_of(_reachable_starts(alerts, longest))
         if lacks_batch(spans, batch_id):
-            known = spans.read(parts) if spans.version() else None
-            spans.replace(incident_spans(alerts, known), parts, batch_id=batch_id)
+            merged = materialize(incident_spans(alerts, spans.read(parts) if spans.version() else None))
+            longest = max(longest, merged.selectExpr("max(end_time - start_time)").first()[0] or 0.0)
+            spans.replace(merged, parts, batch_id=batch_id, longest=longest)
         if lacks_batch(incidents, batch_id):
             incidents.replace(incidents_of(spans.read(parts)), parts, batch_id=batch_id)
 
-    alerts = _once(scores.where(f"{IS_USABLE} AND {is_flagged()} AND {IS_TIMED}"))
-    return start_batches(alerts.drop("row_id"), out_dir, merge, interval)
+    return start_batches(scores.where(f"{IS_USABLE} AND {is_flagged()} AND {IS_TIMED}"), out_dir, merge, interval)
+
+
+def _reachable_starts(alerts: DataFrame, longest: float) -> DataFrame:
+    """One ``start_time`` in each part where an incident that touches an alert can have begun."""
+    first = F.floor(F.greatest(F.col("rx_time") - longest - 2 * MAX_GAP_S, F.lit(0)) / PART_SECONDS)
+    last = F.floor((F.col("rx_time") + MAX_GAP_S) / PART_SECONDS)
+    starts = F.sequence(first * PART_SECONDS, last * PART_SECONDS, F.lit(PART_SECONDS))
+    return alerts.select("model_id", F.explode(starts).alias("start_time"))
 
 
 def incident_spans(alerts: DataFrame, known: DataFrame | None = None) -> DataFrame:
@@ -70,23 +86,22 @@ def start_detector_quality(
     scores: DataFrame, labelled: DataFrame, out_dir: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep each detector's hourly confusion counts and weighted F1, whether a score or its label arrives first."""
-    table = result_table(scores.sparkSession, out_dir, MODEL_PARTS)
+    table = result_table(scores.sparkSession, out_dir, HOURLY_PARTS)
     keys = ["model_id", "hour_no"]
 
-    def add(matches: DataFrame, batch_id: int) -> None:
+    def add(batch: DataFrame, batch_id: int) -> None:
+        known = remember(batch, batch_id, ["is_label", "model_id", "row_id"], f"{out_dir}/arrivals")
         if lacks_batch(table, batch_id):
-            parts, counts = table.parts_of(matches), outcomes(matches, keys)
+            labels = known.where("is_label").selectExpr("row_id", "spoofed", "is_new AS label_is_new")
+            matches = known.where("NOT is_label").drop("spoofed").join(labels, "row_id").where("is_new OR label_is_new")
+            counts = materialize(outcomes(matches, keys))
+            parts = table.parts_of(counts)
             if table.version():
                 counts = counts.unionByName(table.read(parts))
             totals = counts.groupBy(*keys).agg(*named(**{cell: f"sum({cell})" for cell in OUTCOMES}))
             table.replace(derive(totals, weighted_f1=weighted_f1()), parts, batch_id=batch_id)
 
     usable = scores.where(f"{IS_USABLE} AND {IS_TIMED}")
-    hourly = _once(usable.selectExpr("model_id", "row_id", "floor(rx_time / 3600) AS hour_no", "p"))
-    matches = hourly.join(labelled.selectExpr("row_id", f"{LABEL} AS spoofed"), "row_id")
-    return start_batches(matches.drop("row_id"), out_dir, add, interval)
-
-
-def _once(scores: DataFrame) -> DataFrame:
-    """Drop the scores that were delivered before, however long ago."""
-    return scores.dropDuplicates(["model_id", "row_id"])
+    hourly = usable.selectExpr("false AS is_label", "model_id", "row_id", "floor(rx_time / 3600) AS hour_no", "p")
+    labels = labelled.selectExpr("true AS is_label", "row_id", f"{LABEL} AS spoofed")
+    return start_batches(hourly.unionByName(labels, allowMissingColumns=True), out_dir, add, interval)

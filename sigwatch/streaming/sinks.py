@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sigwatch.sources.scratch import materialize, scratch_scope
@@ -31,6 +32,23 @@ def lacks_batch(table: StoredTable, batch_id: int) -> bool:
     return version is None or version.notes["batch_id"] < batch_id
 
 
+def remember(batch: DataFrame, batch_id: int, keys: Sequence[str], path: str) -> DataFrame:
+    """Store the rows whose keys are new, and return all stored rows near the batch's, with ``is_new`` for its own.
+
+    A job that accepts arbitrarily late rows can never forget one. A table filed by ``row_id`` range holds them at no
+    cost to later batches, which read and rewrite only the ranges that they reach; stream state would grow for ever.
+    """
+    table = StoredTable.by_row_id(batch, path)
+    parts = table.parts_of(batch)
+    if lacks_batch(table, batch_id):
+        rows = batch.dropDuplicates(list(keys)).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        if table.version():
+            known = table.read(parts)
+            rows = rows.join(known, [rows[key].eqNullSafe(known[key]) for key in keys], "anti").unionByName(known)
+        table.replace(rows, parts, batch_id=batch_id)
+    return table.read(parts).withColumn("is_new", F.col("batch_id") == batch_id).drop("batch_id")
+
+
 def start_batches(
     stream: DataFrame,
     out_dir: str,
