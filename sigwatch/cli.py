@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
@@ -16,10 +17,11 @@ from sigwatch.jobs.features import engineer_files
 from sigwatch.jobs.scoring import score
 from sigwatch.jobs.submission import make_submission
 from sigwatch.jobs.training import Effort, train
+from sigwatch.model.boosting import Budget
 from sigwatch.plans.catalogue import all_queries
 from sigwatch.schema import MissingColumnsError
 from sigwatch.session import build_session
-from sigwatch.sources.datasets import FORMATS, read_dataset, write_dataset
+from sigwatch.sources.datasets import FORMATS, read_as_logged, read_dataset, write_dataset
 from sigwatch.sources.deliveries import read_lines
 from sigwatch.sources.scratch import scratch_scope
 from sigwatch.streaming import detectors, features, signals
@@ -55,7 +57,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _features(spark: SparkSession, args: Namespace) -> None:
     """Engineer the labelled and the unlabelled log, each on its own."""
     inputs = {split: path for split, path in (("train", args.train), ("test", args.test)) if path}
-    engineer_files(spark, inputs, args.out, args.format)
+    engineer_files(spark, inputs, args.out, args.format, args.multiline)
 
 
 def _train(spark: SparkSession, args: Namespace) -> None:
@@ -70,7 +72,7 @@ def _score(spark: SparkSession, args: Namespace) -> None:
 
 def _submit(spark: SparkSession, args: Namespace) -> None:
     """Go from the two raw logs to the submission, skipping the stages that are already done."""
-    make_submission(spark, args.train, args.test, args.out, _effort(args), args.threshold, args.format)
+    make_submission(spark, args.train, args.test, args.out, _effort(args), args.threshold, args.format, args.multiline)
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
@@ -80,14 +82,14 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
 
 def _store(spark: SparkSession, args: Namespace) -> None:
     """Start a stored log that can take corrections, and optionally its stored features."""
-    corrections.store_log(read_dataset(spark, args.source), args.log)
+    corrections.store_log(read_as_logged(spark, args.source, multiline=args.multiline), args.log)
     if args.features:
         corrections.store_features(spark, args.log, args.features)
 
 
 def _correct(spark: SparkSession, args: Namespace) -> None:
     """Merge updates into a stored log, and optionally refresh its stored features."""
-    updates = read_dataset(spark, args.updates)
+    updates = read_as_logged(spark, args.updates, ["row_id", "update_id"], args.multiline)
     if args.features:
         corrections.refresh(updates, args.log, args.features)
     else:
@@ -96,7 +98,10 @@ def _correct(spark: SparkSession, args: Namespace) -> None:
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a query on a folder of tables, and show or save its result."""
-    result = all_queries()[args.name](spark, args.data)
+    options = {"effort": _effort(args)} if "trials" in args else {}
+    if "max_trees" in args:
+        options["budget"] = Budget(args.max_trees, args.patience, args.bins)
+    result = all_queries()[args.name](spark, args.data, **options)
     if args.out:
         write_dataset(result, args.out)
     else:
@@ -132,6 +137,21 @@ def _summary(function: Callable) -> str:
     return function.__doc__.splitlines()[0].replace("%", "%%")
 
 
+def _add_effort_flags(parser: ArgumentParser) -> None:
+    usual = Effort()
+    parser.add_argument("--trials", type=int, default=usual.n_trials)
+    parser.add_argument("--trial-trees", type=int, default=usual.trial.max_trees)
+    parser.add_argument("--final-trees", type=int, default=usual.final.max_trees)
+    parser.add_argument("--bins", type=int, default=usual.trial.max_bins, help="histogram bins per input")
+
+
+def _add_budget_flags(parser: ArgumentParser) -> None:
+    usual = Budget()
+    parser.add_argument("--max-trees", type=int, default=usual.max_trees)
+    parser.add_argument("--patience", type=int, default=usual.patience, help="trees without a lower validation loss")
+    parser.add_argument("--bins", type=int, default=usual.max_bins, help="histogram bins per input")
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="sigwatch", description="Find counterfeit signals in navigation receiver logs.")
     parser.add_argument("--master", help="Spark master; by default the one given to spark-submit")
@@ -153,23 +173,25 @@ def _parser() -> ArgumentParser:
     for each in (engineering, submitting):
         each.add_argument("--format", choices=FORMATS, default="csv", help="of the feature tables")
     for each in (training, submitting):
-        usual = Effort()
-        each.add_argument("--trials", type=int, default=usual.n_trials)
-        each.add_argument("--trial-trees", type=int, default=usual.trial.max_trees)
-        each.add_argument("--final-trees", type=int, default=usual.final.max_trees)
-        each.add_argument("--bins", type=int, default=usual.trial.max_bins, help="histogram bins per input")
+        _add_effort_flags(each)
     for each in (scoring, submitting):
         each.add_argument("--threshold", type=_threshold, default=FIXED_THRESHOLD, help="a number, or 'tuned'")
 
     command("ingest", _ingest, "files", "out").add_argument("--engineer", action="store_true")
-    command("store", _store, "source", "log").add_argument("--features", metavar="PATH")
-    command("correct", _correct, "updates", "log").add_argument("--features", metavar="PATH")
+    storing, correcting = command("store", _store, "source", "log"), command("correct", _correct, "updates", "log")
+    for each in (storing, correcting):
+        each.add_argument("--features", metavar="PATH")
+    for each in (engineering, submitting, storing, correcting):
+        each.add_argument("--multiline", action="store_true", help="CSV fields may hold line breaks; one task per file")
 
     names = command("query", _query).add_subparsers(dest="name", required=True, metavar="name")
     for name, function in all_queries().items():
         query = names.add_parser(name, help=_summary(function))
         query.add_argument("--data", required=True, metavar="PATH")
         query.add_argument("--out", metavar="PATH")
+        for parameter, add_flags in (("budget", _add_budget_flags), ("effort", _add_effort_flags)):
+            if parameter in inspect.signature(function).parameters:
+                add_flags(query)
 
     jobs = command("stream", _stream).add_subparsers(dest="job", required=True, metavar="job")
     for name, (start, inputs) in _LIVE_JOBS.items():

@@ -15,15 +15,12 @@ from sigwatch.functions.numbers import or_zero, parse_number
 from sigwatch.functions.signal import IS_VALID
 from sigwatch.operators.lookup import join_lookup
 from sigwatch.schema import MEASUREMENTS, REQUIRED_HEADERS
-from sigwatch.sources.csv_files import with_file_position
+from sigwatch.sources.csv_files import split_fields, unquote, with_file_position
 from sigwatch.sources.scratch import checkpoint
 
 HEADERS = ("channel", *REQUIRED_HEADERS, "lock_state", "spoofed")
 COLUMNS = tuple(header.lower() for header in HEADERS)
 
-# A field is wholly quoted, with inner quotes doubled, or free of quotes.
-_FIELD = '(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
-
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The files at a path as a delivery. ``file_id`` is a hash of ``file_name``; large files are read in parallel."""
@@ -34,19 +31,6 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def split_fields(line: str) -> str:
-    """A line's fields, still in their quotes; null if its quoting is broken."""
-    return (
-        f"CASE WHEN NOT contains({line}, '\"') THEN split({line}, ',') "
-        rf"WHEN {line} RLIKE r'\A{_FIELD}(?:,{_FIELD})*+\z' THEN regexp_extract_all({line} || ',', '({_FIELD}),') END"
-    )
-
-
-def unquote(field: str) -> str:
-    """The text that a field stands for."""
-    return f"""if(startswith({field}, '"'), replace(substr({field}, 2, length({field}) - 2), '""', '"'), {field})"""
-
-
 @dataclass(frozen=True)
 class Delivery:
     """A delivery taken apart.

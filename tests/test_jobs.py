@@ -16,7 +16,11 @@ from sigwatch.operators.corrections import live_rows
 from sigwatch.plans import corrections_sql, deliveries_sql, features_sql, inputs_sql, modelling
 from sigwatch.plans.shared_sql import TEST_FEATURES
 from sigwatch.schema import REQUIRED_COLUMNS, REQUIRED_HEADERS, MissingColumnsError
+from sigwatch.sources import feature_store
+from sigwatch.sources.csv_files import read_data_lines
 from sigwatch.sources.datasets import read_dataset
+from sigwatch.sources.feature_store import FeatureStore
+from sigwatch.sources.stored_table import ROWS_PER_PART_SETTING, StoredTable
 from sigwatch.sources.tables import read_table
 from sigwatch.sources.versions import latest_version
 from tests import made_up
@@ -49,7 +53,7 @@ def run(*arguments):
 def test_the_feature_stage_writes_sorted_csv_and_skips_a_missing_input(spark, hostile_dir, tmp_path, caplog):
     caplog.set_level(logging.INFO, "sigwatch")
     inputs = {"test": str(tmp_path / "absent.csv"), "train": export(hostile_dir, "train", tmp_path)}
-    written = engineer_files(spark, inputs, str(tmp_path / "out"))
+    written = engineer_files(spark, inputs, str(tmp_path / "out"), multiline=True)
     assert list(written) == ["train"] and "skipping test" in caplog.text
 
     assert_matches_sql(read_dataset(spark, written["train"].root), features_sql.ENGINEER_FEATURES, hostile_dir, 1e-7)
@@ -59,6 +63,34 @@ def test_the_feature_stage_writes_sorted_csv_and_skips_a_missing_input(spark, ho
     assert f"dropped {700 - len(order)} dead rows" in caplog.text and f"kept {len(order)}" in caplog.text
 
 
+def test_an_unclosed_quote_costs_one_line_and_the_file_is_still_split(spark, configure, tmp_path):
+    configure("spark.sql.files.maxPartitionBytes", 20_000)
+    rows = [made_up.observation(n, cn0=n % 100, lock_state="broken" if n == 11 else 'a, "b"') for n in range(1000)]
+    path = tmp_path / "log.csv"
+    write_csv_records(path, rows, HEADERS)
+    path.write_text(path.read_text().replace("broken", '"locked'))
+    assert read_data_lines(spark, str(path)).rdd.getNumPartitions() > 1
+
+    notes = engineer_files(spark, {"train": str(path)}, str(tmp_path / "out"))["train"].notes
+    assert [notes["validity"][name] for name in ("n_rows", "n_kept", "n_dropped", "n_bad")] == [999, 989, 10, 1]
+    set_aside = spark.read.parquet(notes["quarantine"]).collect()
+    assert [row.line_text for row in set_aside] == [path.read_text().split("\n")[12]]
+    with pytest.raises(ValueError, match="never closed"):
+        read_dataset(spark, str(path), multiline=True)
+
+
+def test_a_satellite_written_as_missing_leaves_the_others_in_numeric_order(spark, tmp_path):
+    def write(split, satellites):
+        rows = [made_up.observation(n, prn=prn, ec=9 * bad, spoofed=bad) for n, (prn, bad) in enumerate(satellites)]
+        return write_csv_records(tmp_path / f"{split}.csv", rows, HEADERS)
+
+    train = write("train", [(n % 3, n % 2) for n in range(60)])
+    test = write("test", [("N/A", 1), (10, 0), (2, 1), (1, 0)])
+    run("submit", "--train", train, "--test", test, "--out", tmp_path, "--threshold", "tuned", *LITTLE_EFFORT_FLAGS)
+    assert [record["prn"] for record in read_csv_records(spark, tmp_path / "features/test")] == ["1", "2", "10", "0"]
+    assert [record["spoofed"] for record in read_csv_records(spark, tmp_path / "submission")] == list("0101")
+
+
 def test_a_rerun_replaces_the_features_and_file_order_breaks_ties(spark, tmp_path):
     headers = {name: header for name, header in HEADERS.items() if name != "row_id"}
     for ranges in ([9, 8, 7, 6], [5, 1, 3]):
@@ -185,28 +217,55 @@ def test_updates_from_csv_merge_into_a_log_that_keeps_its_text(spark, tmp_path):
     assert sorted(merged.select("row_id", "ec").collect()) == [(1, "2.5"), (2, "junk")]
 
 
-def test_the_next_refresh_completes_a_stopped_one_and_leaves_other_satellites_alone(spark, tmp_path, monkeypatch):
-    rows = [made_up.observation(n, prn=n % 4, pseudorange_m=1 + n * n) for n in range(12)]
-    updates = [rows[4] | {"update_id": 1, "prn": 9}, rows[5] | {"update_id": 2, "withdrawn": True}]
+def test_a_log_and_its_updates_from_csv_are_stored_exactly_as_logged(spark, tmp_path, capsys):
+    def correct(updates):
+        path = write_csv_records(tmp_path / "updates.csv", updates, {name: name for name in updates[0]})
+        run("correct", "--updates", path, "--log", tmp_path / "log")
+
+    odd = {"ec": "N/A", "lc": None, "pseudorange_m": "2.1E+07"}
+    rows = [made_up.observation(0, **odd), made_up.observation(1), made_up.observation(2, cn0=0)]
+    run("store", "--source", write_csv_records(tmp_path / "log.csv", rows, HEADERS), "--log", tmp_path / "log")
+    updates = [rows[1] | odd | {"update_id": 1, "withdrawn": None}, rows[2] | {"update_id": 2, "withdrawn": True}]
+    correct(updates)
+    with pytest.raises(SystemExit):
+        correct([{name: value for name, value in updates[0].items() if name != "row_id"} | {"update_id": 3}])
+    assert "missing required columns: row_id" in capsys.readouterr().err
+    with pytest.raises(ValueError, match="rows without update_id"):
+        correct([updates[0] | {"update_id": None}])
+    merged = live_rows(read_dataset(spark, str(tmp_path / "log")))
+    assert sorted(merged.select("row_id", *odd).collect()) == [(0, *odd.values()), (1, *odd.values())]
+
+
+def test_a_refresh_completes_a_stopped_one_and_rewrites_only_what_it_reaches(spark, configure, tmp_path, monkeypatch):
+    configure(ROWS_PER_PART_SETTING, 4)
+    monkeypatch.setattr(feature_store, "USUAL_SATELLITES", 2)
+    rows = [
+        made_up.observation(n, prn=n % 2, rx_time=12_600 * n, pseudorange_m=1 + n * n, cn0=n + 1) for n in range(48)
+    ]
+    # Each satellite has six stretches of four rows. One loses its last row to a new satellite, another all its rows.
+    updates = [rows[6] | {"update_id": 0, "prn": 9}]
+    updates += [rows[n] | {"update_id": n, "withdrawn": True} for n in range(17, 24, 2)]
     data_dir = made_up.write_tables(tmp_path / "data", {"train_observations": rows, "observation_updates": updates})
     tables = ["--log", tmp_path / "log", "--features", tmp_path / "features"]
     run("store", "--source", f"{data_dir}/train_observations.parquet", *tables)
-    features = corrections.feature_table(spark, str(tmp_path / "features"))
-    untouched = features.read([2, 3]).inputFiles()
+    log, features = StoredTable(spark, str(tmp_path / "log")), FeatureStore(spark, str(tmp_path / "features"))
+    first_log, first_rows = log.version(), features.rows().version()
 
-    def stop(log):
+    def stop(*arguments):
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(corrections, "engineer", stop)
+        patch.setattr(feature_store, "_summarise", stop)
         run("correct", "--updates", f"{data_dir}/observation_updates.parquet", *tables)
-    assert features.read().count() == 12
+    assert features.read().count() == 48
     no_updates = made_up.write_tables(tmp_path / "next", {})
     run("correct", "--updates", f"{no_updates}/observation_updates.parquet", *tables)
 
     columns, expected = run_sql(corrections_sql.REFRESH_FEATURES, data_dir)
-    assert_same_rows(features.read().select(*columns).collect(), expected)
-    assert features.read([2, 3]).inputFiles() == untouched
+    assert_same_rows(read_dataset(spark, features.path).select(*columns).collect(), expected)
+    assert log.parts_changed_since(first_log) == {1, 4, 5}
+    rewritten = {divmod(part, feature_store.MAX_STRETCHES) for part in features.rows().parts_changed_since(first_rows)}
+    assert rewritten == {(0, 0), (0, 1), (9, 0), (1, 2), (1, 3)}
 
     run("features", "--train", tmp_path / "log", "--out", tmp_path / "full", "--format", "parquet")
     in_full = read_dataset(spark, str(tmp_path / "full/train"))

@@ -2,28 +2,40 @@
 
 from __future__ import annotations
 
+import inspect
+import subprocess
+import sys
 from dataclasses import asdict, replace
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from sigwatch.cli import main
+from sigwatch.jobs.scoring import score
 from sigwatch.jobs.training import Effort
-from sigwatch.model.boosting import Budget, Settings, attempt_lengths, early_stop, fit_trees
+from sigwatch.model import boosting, training_set, tuning
+from sigwatch.model.boosting import Budget, Settings, early_stop, fit_trees
 from sigwatch.model.detector import Detector
 from sigwatch.model.explanations import contributions, explain
+from sigwatch.model.layout import partition_count
 from sigwatch.model.signatures import COORDINATES, attack_signatures
 from sigwatch.model.studies import ablate, cross_validate, importances, score_future
 from sigwatch.model.training_set import TrainingSet
 from sigwatch.model.tuning import SEARCH_SPACE, draw_settings
 from sigwatch.operators.cleaning import clean
 from sigwatch.operators.features import engineer, satellite_statistics
+from sigwatch.operators.lookup import BROADCAST_LIMIT_SETTING
 from sigwatch.plans import modelling
+from sigwatch.plans.catalogue import all_queries
 from sigwatch.schema import DERIVED_FEATURES
+from sigwatch.sources.datasets import read_dataset, write_dataset
 from sigwatch.sources.scratch import materialize
 from sigwatch.sources.tables import read_log
 from tests.brute_force import f1_of_counts, roc_area
 from tests.comparison import assert_same_rows
+from tests.outputs import read_csv_records
 
 SHORT = Budget(max_trees=3, max_bins=32)
 
@@ -35,7 +47,7 @@ def training(spark, sample_dir):
 
 @pytest.fixture(scope="module")
 def fit(training):
-    return fit_trees(training.matrix, training.feature_names, Settings(), modelling.QUICK_FIT)
+    return fit_trees(training.matrix, training.feature_names, Settings(), Budget(max_trees=10, max_bins=64))
 
 
 @pytest.fixture(scope="module")
@@ -62,9 +74,53 @@ def test_patience_counts_from_the_last_strict_improvement(losses, expected):
     assert early_stop(losses, patience=2) == expected
 
 
-def test_attempts_grow_to_the_cap():
-    assert attempt_lengths(Budget()) == [250, 1000]
-    assert attempt_lengths(Budget(max_trees=10)) == [10]
+def test_queries_default_to_the_full_budgets():
+    defaults = {
+        parameter.default
+        for query in all_queries().values()
+        for name, parameter in inspect.signature(query).parameters.items()
+        if name in ("budget", "effort")
+    }
+    assert defaults == {Budget(1000, 50, 256), Effort(15, Budget(1000, 50, 256), Budget(1500, 100, 256))}
+
+
+def test_partitions_grow_with_the_rows():
+    assert [partition_count(10**power) for power in (1, 5, 7, 9, 12)] == [1, 8, 40, 4000, 250_000]
+
+
+@pytest.mark.parametrize("opening_trees", [1, 4])
+def test_a_spoofed_row_weighs_as_much_as_several_authentic_ones(spark, monkeypatch, opening_trees):
+    # The input says nothing and one row in seven is spoofed, so the score settles at the weighted share.
+    monkeypatch.setattr(boosting, "OPENING_TREES", opening_trees)
+    subset = "if(id < 70, 'train', 'validation') AS subset"
+    matrix = spark.range(71, numPartitions=1).selectExpr("0f AS x", "int(id % 7 = 0) AS spoofed", subset)
+    for weight, share in ((6.0, 1 / 2), (12.0, 2 / 3)):
+        settings = Settings(learning_rate=0.6, subsample=1.0, scale_pos_weight=weight)
+        scores = fit_trees(matrix, ["x"], settings, Budget(max_trees=4)).validation_scores(matrix)
+        assert scores.first().p == pytest.approx(share, abs=1e-3)
+
+
+def test_parquet_features_are_not_copied_again(spark, tiny_dir, monkeypatch):
+    stored = materialize(engineer(read_log(spark, tiny_dir, "train")))
+    monkeypatch.delattr(training_set, "materialize")
+    assert TrainingSet.of(stored).n_rows == stored.count()
+
+
+def test_a_restarted_search_skips_its_finished_trials(training, tmp_path, monkeypatch):
+    fitted, doomed = [], [draw_settings(3)[1]]
+
+    def fit_or_stop(matrix, names, settings, budget):
+        if settings in doomed:
+            raise InterruptedError
+        fitted.append(settings)
+        return fit_trees(matrix, names, settings, budget)
+
+    monkeypatch.setattr(tuning, "fit_trees", fit_or_stop)
+    with pytest.raises(InterruptedError):
+        tuning.search(training, Budget(1, max_bins=16), 3, str(tmp_path))
+    unfinished = doomed.pop()
+    trials = tuning.search(training, Budget(1, max_bins=16), 3, str(tmp_path))
+    assert fitted[2:] == [unfinished] and list(map(tuning.settings_of, trials)) == draw_settings(3)
 
 
 def test_the_search_covers_its_space():
@@ -80,12 +136,15 @@ def test_the_detector_ranks_held_out_rows_well(training, fit):
     assert_consistent_and_useful(fit.validate(training.matrix))
 
 
-def test_boosting_stops_and_the_saved_model_predicts_from_its_best_tree(spark, training, tmp_path):
+def test_boosting_stops_and_the_saved_model_predicts_from_its_best_tree(spark, training, tmp_path, monkeypatch):
+    grown, newton_tree = ["opening"], boosting.newton_tree
+    monkeypatch.setattr(boosting, "newton_tree", lambda *arguments: grown.append("later") or newton_tree(*arguments))
+    monkeypatch.setattr(boosting, "OPENING_TREES", 1)
     # With a third of the validation labels flipped, growing confidence soon makes the loss worse.
     flipped = F.expr("if(subset = 'validation' AND row_id % 3 = 0, 1 - spoofed, spoofed)")
     matrix = training.matrix.withColumn("spoofed", flipped)
     stopped = fit_trees(matrix, training.feature_names, Settings(max_depth=4), Budget(400, patience=2, max_bins=32))
-    assert len(stopped.losses) == stopped.n_trees + 2
+    assert len(grown) == len(stopped.losses) == stopped.n_trees + 2
 
     Detector.of(training, stopped, 0.5).save(str(tmp_path))
     reloaded = replace(stopped, model=Detector.load(spark, str(tmp_path)).model)
@@ -94,6 +153,17 @@ def test_boosting_stops_and_the_saved_model_predicts_from_its_best_tree(spark, t
     assert -np.log(np.where(scores.spoofed, scores.p, 1 - scores.p)).mean() == pytest.approx(min(stopped.losses))
 
 
+def test_the_loss_of_a_fit_in_several_stages_is_that_of_its_saved_model(spark, training, tmp_path, monkeypatch):
+    monkeypatch.setattr(boosting, "OPENING_TREES", 2)
+    monkeypatch.setattr(boosting, "STAGE_TREES", 2)
+    staged = fit_trees(training.matrix, training.feature_names, Settings(max_depth=4), Budget(5, max_bins=32))
+    Detector.of(training, staged, 0.5).save(str(tmp_path))
+    reloaded = replace(staged, model=Detector.load(spark, str(tmp_path)).model)
+    scores = reloaded.validation_scores(training.matrix).toPandas()
+    assert staged.losses == sorted(staged.losses, reverse=True) and staged.n_trees == 5
+    assert -np.log(np.where(scores.spoofed, scores.p, 1 - scores.p)).mean() == pytest.approx(staged.losses[-1])
+
+
 def test_a_reloaded_detector_scores_alike(spark, sample_dir, detector, unlabelled, tmp_path):
     detector.save(str(tmp_path))
     loaded = Detector.load(spark, str(tmp_path))
@@ -103,6 +173,27 @@ def test_a_reloaded_detector_scores_alike(spark, sample_dir, detector, unlabelle
     assert_same_rows(loaded.statistics.collect(), statistics.collect(), 1e-6)
 
 
+def test_another_process_scores_alike_and_leaves_no_scratch_tables(spark, detector, unlabelled, tmp_path):
+    model_dir, features = detector.save(f"{tmp_path}/detector").root, write_dataset(unlabelled, f"{tmp_path}/rows").root
+    job = f"""
+from sigwatch.jobs.scoring import score
+from sigwatch.session import build_session
+settings = {{"spark.checkpoint.dir": "{tmp_path}/shared", "spark.sql.shuffle.partitions": "3"}}
+score(build_session("local[2]", settings), "{features}", "{model_dir}", "{tmp_path}/there")
+"""
+    subprocess.run([sys.executable, "-c", job], cwd=Path(__file__).parents[1], check=True, timeout=300)
+    score(spark, features, model_dir, f"{tmp_path}/here")
+    assert read_csv_records(spark, tmp_path / "there") == read_csv_records(spark, tmp_path / "here")
+    assert not list((tmp_path / "shared").rglob("*.parquet"))
+
+
+def test_text_in_a_numeric_input_is_read_as_a_number(detector, unlabelled):
+    as_text = unlabelled.withColumn("prn", F.expr("if(prn = 7, 'seven', string(prn))"))
+    zeroed = unlabelled.withColumn("prn", F.expr("if(prn = 7, 0, prn)"))
+    found, expected = (dict(detector.score(rows).select("row_id", "p").collect()) for rows in (as_text, zeroed))
+    assert found == expected
+
+
 def test_absent_inputs_count_as_zero_and_extra_columns_are_ignored(detector, unlabelled):
     drifted = unlabelled.select(*reversed(unlabelled.columns)).drop("ec", "channel").withColumn("extra", F.lit("x"))
     zeroed = unlabelled.withColumns({"ec": F.lit(0.0), "channel": F.lit("never seen")})
@@ -126,22 +217,35 @@ def test_importances_are_ranked_shares(training, fit):
     assert sum(row.importance for row in rows if row.feature in DERIVED_FEATURES) > 1 / 3
 
 
-def test_contributions_add_up_to_the_log_odds(detector, unlabelled):
+@pytest.mark.parametrize("broadcast_limit", [1 << 25, 12_000])
+def test_contributions_add_up_to_the_log_odds(detector, unlabelled, configure, broadcast_limit):
+    configure(BROADCAST_LIMIT_SETTING, broadcast_limit)
     rows = contributions(detector, unlabelled).collect()
     baselines = [np.log(row.p / (1 - row.p)) - sum(row.contributions) for row in rows]
     assert len(rows) == unlabelled.count() and np.ptp(baselines) < 1e-9
 
 
-def test_every_flagged_row_gets_its_strongest_reasons(detector, unlabelled):
-    reasons = explain(detector, unlabelled).orderBy("row_id", "rank_no").toPandas()
-    flagged = detector.encode(detector.score(unlabelled)).where("p >= 0.18").toPandas().set_index("row_id")
-    assert reasons.groupby("row_id").rank_no.agg(list).to_dict() == dict.fromkeys(flagged.index, [1, 2, 3])
-    assert reasons.groupby("row_id").contribution.is_monotonic_decreasing.all()
-    assert all(row.value == np.float32(flagged.at[row.row_id, row.feature]) for row in reasons.itertuples())
+def test_every_flagged_row_gets_its_strongest_reasons_without_a_shuffle(detector, unlabelled, capsys):
+    explained = explain(detector, unlabelled)
+    explained.explain()
+    assert " Exchange " not in capsys.readouterr().out
+    reasons = explained.orderBy("row_id", "rank_no").toPandas()
+    flagged = detector.score(unlabelled).where("p >= 0.18").toPandas().set_index("row_id")
+    credits = {row.row_id: row.contributions for row in contributions(detector, unlabelled).collect()}
+    raising = {row_id: sorted((c for c in credits[row_id] if c > 0), reverse=True)[:3] for row_id in flagged.index}
+    assert reasons.groupby("row_id").contribution.agg(list).to_dict() == {n: own for n, own in raising.items() if own}
+
+    every_reason = explain(detector, unlabelled, reasons=31).collect()
+    assert any(row.category for row in every_reason)
+    for row in every_reason:
+        logged = flagged.at[row.row_id, row.feature]
+        assert (row.value, row.category) == ((None, logged) if isinstance(logged, str) else (np.float32(logged), None))
 
 
-def test_the_curve_marks_its_lowest_loss(spark, tiny_dir):
-    curve = modelling.early_stopping_curve(spark, tiny_dir, Budget(5, patience=2, max_bins=32)).toPandas()
+def test_the_curve_marks_its_lowest_loss(spark, tiny_dir, tmp_path):
+    main(f"query early_stopping_curve --data {tiny_dir} --out {tmp_path} --max-trees 5 --patience 2 --bins 32".split())
+    curve = read_dataset(spark, str(tmp_path)).orderBy("round_no").toPandas()
+    assert set(zip(curve.max_trees, curve.patience)) == {(5, 2)}
     assert curve.round_no.tolist() == list(range(1, len(curve) + 1))
     assert curve.index[curve.is_best].tolist() == [curve.log_loss.idxmin()]
     assert curve.log_loss.min() < min(curve.log_loss[0], np.log(2))

@@ -8,11 +8,12 @@ from types import SimpleNamespace
 import pytest
 
 from sigwatch.sources import files
-from sigwatch.sources.csv_files import read_csv_text
+from sigwatch.sources.csv_files import read_data_lines
 from sigwatch.sources.datasets import read_dataset, write_dataset
 from sigwatch.sources.scratch import checkpoint_folder, materialize, scratch_scope
 from sigwatch.sources.stored_table import StoredTable
 from tests.made_up import ODD_TEXTS
+from tests.outputs import write_csv_records
 
 
 def failing(spark):
@@ -44,6 +45,18 @@ def test_a_revision_rewrites_only_its_parts(spark, tmp_path):
     assert dict(read_dataset(spark, table.path).collect()) == dict.fromkeys(range(20), "old") | {15: "new", 45: "new"}
 
 
+def test_appending_lists_no_earlier_batches_and_skips_a_failed_one(spark, tmp_path, monkeypatch):
+    table = StoredTable(spark, str(tmp_path))
+    table.append(spark.range(1))
+    monkeypatch.delattr(files, "names_descending")
+    with pytest.raises(Exception, match="stopped"):
+        table.append(failing(spark))
+    for batch in range(1, 4):
+        table.append(spark.range(batch, batch + 1))
+    assert sorted(row.id for row in table.read().collect()) == [0, 1, 2, 3]
+    assert len({marker.stat().st_size for marker in tmp_path.glob("*/_version.json")}) == 1
+
+
 def test_a_scope_removes_only_the_tables_made_inside_it(spark):
     outer = materialize(spark.range(3))
     with scratch_scope(spark):
@@ -71,10 +84,22 @@ def test_rows_of_split_files_are_numbered_in_file_order(spark, configure, tmp_pa
     configure("spark.sql.files.openCostInBytes", 1)
     for name, values in (("a.csv", range(7)), ("b.csv", range(7, 400)), ("c.csv", range(400, 420))):
         (tmp_path / name).write_text("\n".join(["place", *map(str, values)]))
-    assert read_csv_text(spark, str(tmp_path)).rdd.getNumPartitions() > 3
+    assert read_data_lines(spark, str(tmp_path)).rdd.getNumPartitions() > 3
     assert sorted(read_dataset(spark, str(tmp_path)).collect()) == [(place, place) for place in range(420)]
 
 
+def test_single_line_fields_are_read_unchanged_and_other_headers_refused(spark, tmp_path):
+    texts = [text for text in ODD_TEXTS if text and "\n" not in text] + ["x" * 9000, "\x00", "# no comment"]
+    records = [{"lock_state": text, "n": n} for n, text in enumerate(texts)]
+    write_csv_records(tmp_path / "a.csv", records, {"lock_state": "\N{BOM}lock_state", "n": "a, b.c"})
+    rows = read_dataset(spark, str(tmp_path))
+    assert rows.columns == ["row_id", "lock_state", "a, b.c"]
+    assert sorted(rows.collect()) == [(n, text, n) for n, text in enumerate(texts)]
+    (tmp_path / "b.csv").write_text("other,header\n1,2\n")
+    with pytest.raises(Exception, match="b.csv"):
+        read_dataset(spark, str(tmp_path))
+
+
 def test_foreign_csv_is_bound_by_name_and_typed_by_its_valid_rows(spark, tmp_path):
     header = "CN0,time,PRN,Pseudorange_m,temp,site,channel,spoofed"
     (tmp_path / "log.csv").write_text(f"{header}\r\n40,1,7,5,20.5,roof,1,1.0\r\n{header}\r\n41,2,,6,21,3,2,\r\n")
