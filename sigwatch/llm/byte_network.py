@@ -80,7 +80,7 @@ class Network(NamedTuple):
 
 
 def fit(data: np.ndarray, offsets: np.ndarray, labels: np.ndarray, steps: int, seed: int) -> Network:
-    """Train with Adam on random windows of labelled, non-empty texts. Many windows are cut short, as short texts are."""
+    """Train with Adam on random windows of labelled, non-empty texts. Many are cut short, as short texts are."""
     random = np.random.default_rng(seed)
     network = Network.initial(labels.max() + 1, random)
     means, squares = ([np.zeros_like(weight) for weight in network] for _ in range(2))

@@ -63,7 +63,8 @@ def train(
         return SpanModel("-1D", {})
 
     # Proposals that look the same are learned from as one weighted row, and a bounded sample needs one task only.
-    counted = learning.groupBy("proposal.features", "label").count().coalesce(1).sortWithinPartitions("features", "label")
+    counted = learning.groupBy("proposal.features", "label").count()
+    counted = counted.coalesce(1).sortWithinPartitions("features", "label")
     learner = GBTClassifier(weightCol="count", maxIter=trees, maxDepth=depth, stepSize=0.5, seed=seed)
     margin = _margin_sql(learner.fit(counted.withColumn("features", array_to_vector("features"))))
     scored = examples.where("pmod(draw, 4) = 0").selectExpr("proposal.span.kind", f"{margin} AS margin", "label")

@@ -39,7 +39,11 @@ _FAMILIES = (
     ("card", ("NDDDDDDDDDDDDDDD", "NDDD DDDD DDDD DDDD", "NDDD-DDDD-DDDD-DDDD"), _CARD),
     ("", ("DDDDDDDDDDDDDDDD", "DDDD-DDDD-DDDD-DDDD", "DDDD DDDD DDDD DDDD", "DDDDDDDDDDDDDD"), _GOODS + _NONE),
     ("phone", ("(NDD) NDD-DDDD", "NDD-NDD-DDDD", "NDD.NDD.DDDD", "1-NDD-NDD-DDDD", "NDD NDD DDDD"), _CALL + _NONE),
-    ("phone", ("+1 (DDD) NDD-DDDD", "+ND DD DDDD DDDD", "+NDDDDDDDDDD", "0ND DDDD DDDD", "0NDD DDDDDDD"), _CALL + _NONE),
+    (
+        "phone",
+        ("+1 (DDD) NDD-DDDD", "+ND DD DDDD DDDD", "+NDDDDDDDDDD", "0ND DDDD DDDD", "0NDD DDDDDDD"),
+        _CALL + _NONE,
+    ),
     ("phone", ("NDDDDDDDDD", "NDD-DDDD", "0N DD DD DD DD", "NDD DDD DDD"), _CALL),
     ("", ("NDDDDDDDDD", "NDD-DDDD", "NDDDDDDDD", "NDDDDDD", "97N-D-DDD-DDDDD-D"), _GOODS + _NONE),
     ("", ("NDD-NDD-DDDD", "NDD-DD-DDDD", "NDD DDD DDDD"), _GOODS),
@@ -47,7 +51,7 @@ _FAMILIES = (
     ("ssn", ("NDD-DD-DDDD", "SDD-DD-DDDD"), _SOCIAL + _NONE),
     ("ssn", ("NDDDDDDDD", "NDD DD DDDD"), _SOCIAL),
 )
-_OPENINGS = ("", "Thanks.\n", "As noted earlier, ", "und dann ", "it was sent to the ", "In 2019 we had ", "Note: ", "| ")
+_OPENINGS = ("", "Thanks.\n", "As noted, ", "und dann ", "it was sent to the ", "In 2019 we had ", "Note: ", "| ")
 _ENDINGS = ("", ".", ", and so on", " was listed.", "\nRegards", " | next", " et puis", "; 12 more")
 
 

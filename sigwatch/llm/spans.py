@@ -8,7 +8,7 @@ from __future__ import annotations
 import operator
 import re
 from collections.abc import Callable, Iterable
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -33,7 +33,7 @@ def running_totals(numbers: Column) -> Column:
     """
 
     def scan(items: Column, start: Column) -> Column:
-        return F.aggregate(items, F.array(start), lambda sums, item: F.array_append(sums, F.element_at(sums, -1) + item))
+        return F.aggregate(items, F.array(start), lambda sums, one: F.array_append(sums, F.element_at(sums, -1) + one))
 
     def cut(items: Column) -> Column:
         width = F.ceil(F.sqrt(F.size(items))).cast("int")
@@ -86,7 +86,7 @@ def span(kind: Column, start: Column, end: Column) -> Column:
 def sort_by(spans: Column, key: Callable[[Column], Column]) -> Column:
     """The distinct spans in the order of a key."""
     keyed = F.sort_array(F.transform(spans, lambda one: F.struct(key(one).alias("key"), one.alias("span"))))
-    return let(keyed["span"], lambda ordered: F.filter(ordered, lambda one, at: ~one.eqNullSafe(F.get(ordered, at - 1))))
+    return let(keyed["span"], lambda row: F.filter(row, lambda one, at: ~one.eqNullSafe(F.get(row, at - 1))))
 
 
 def count_of(spans: Column, kind: str) -> Column:
@@ -105,11 +105,12 @@ def with_excerpts(text: Column, body: Callable[[Callable[[Column, Column], Colum
     Finding a position in UTF-8 means reading up to it, so the text is held in UTF-32 meanwhile.
     """
 
-    def cutter(wide: Column) -> Callable[[Column, Column], Column]:
-        mark = F.lit(_BYTE_ORDER_MARK)
-        return lambda start, end: F.decode(F.concat(mark, F.substring(wide, 4 * start + 1, 4 * (end - start))), "UTF-32")
+    def excerpt(wide: Column, start: Column, end: Column) -> Column:
+        # The decoder drops a leading byte-order mark, which must not be one of the text's own.
+        marked = F.concat(F.lit(_BYTE_ORDER_MARK), F.substring(wide, 4 * start + 1, 4 * (end - start)))
+        return F.decode(marked, "UTF-32")
 
-    return let(F.encode(F.make_valid_utf8(text), "UTF-32"), lambda wide: body(cutter(wide)))
+    return let(F.encode(F.make_valid_utf8(text), "UTF-32"), lambda wide: body(partial(excerpt, wide)))
 
 
 def redact(text: Column, spans: Column, mark: str) -> Column:

@@ -112,7 +112,8 @@ def _list_entries(queries: DataFrame, rows: DataFrame, lists: int, width: int, s
         return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "list_no", "partial"])
 
     schema = "query_id long, vec_id long, list_no long, partial long"
-    return map_tiles(by_list(queries), by_list(rows), ["list_no"], "vec_id", compare, schema).where("query_id != vec_id")
+    selected = map_tiles(by_list(queries), by_list(rows), ["list_no"], "vec_id", compare, schema)
+    return selected.where("query_id != vec_id")
 
 
 def _exact_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:

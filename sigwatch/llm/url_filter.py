@@ -67,7 +67,8 @@ class Reputation:
 
 def host_of(url: str) -> Column:
     """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z lower-cased; empty if there is none."""
-    return F.translate(F.coalesce(F.regexp_extract(url, "://([^/?#]*)", 1), F.lit("")), ascii_uppercase, ascii_lowercase)
+    written = F.coalesce(F.regexp_extract(url, "://([^/?#]*)", 1), F.lit(""))
+    return F.translate(written, ascii_uppercase, ascii_lowercase)
 
 
 def path_of(url: str) -> Column:
