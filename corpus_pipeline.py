@@ -44,7 +44,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a folder's ``documents``. Each result is written to the shared checkpoint folder and reread."""
+    """Apply the stages to a folder's ``documents``. Each result is stored in the shared checkpoint folder."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = stored_step(spark, lambda: stage(spark, docs, sf_dir))
