@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sigwatch.operators.lookup import join_lookup
@@ -12,17 +16,19 @@ from sigwatch.sources.scratch import materialize
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` for the nodes of a two-column edge table. A component is named by one of its nodes.
 
-    In each step a node merges into the first of itself and its neighbours under a fresh random order. That shrinks
-    any graph, a long chain included, by a constant factor on average. Loops and edges with a null end are ignored.
-    Every step is stored, so a lost executor costs one step at most.
+    In each step a node merges into the first node, under a fresh random order, that any one batch of edges connects it
+    with. That shrinks any graph, a long chain included, by a constant factor on average, and by far more where related
+    edges lie together. Nodes are integers; loops and edges with a null end are ignored. Every step is stored, so a lost
+    executor costs one step at most.
     """
-    edges = _distinct_edges(edges.toDF("a", "b"))
+    edges = materialize(edges.toDF("a", "b").selectExpr("bigint(a)", "bigint(b)").where("a != b"))
     steps = []
     while not edges.isEmpty():
         steps.append(parents := _parents(edges, seed=len(steps)))
         for end, other in (("a", "b"), ("b", "a")):
             edges = join_lookup(edges, parents.toDF(end, f"new_{end}"), [end], "inner", spread_by=other)
-        edges = _distinct_edges(edges.select("new_a", "new_b").toDF("a", "b"))
+        edges = edges.where("new_a != new_b").selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
+        edges = materialize(edges.distinct())
 
     labels = (steps.pop() if steps else edges).toDF("node", "component")
     for parents in reversed(steps):
@@ -31,15 +37,31 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def _distinct_edges(edges: DataFrame) -> DataFrame:
-    proper = edges.where(F.col("a") != F.col("b"))
-    return materialize(proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+def _parents(edges: DataFrame, seed: int) -> DataFrame:
+    def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends = np.concatenate([batch["a"].to_numpy(), batch["b"].to_numpy()])
+            places, firsts, numbers = np.unique(_shuffled(ends, seed), return_index=True, return_inverse=True)
+            nodes, roots = ends[firsts], _lowest_connected(*numbers.reshape(2, -1), len(places))
+            yield pa.record_batch([nodes, nodes[roots], places[roots]], ["node", "parent", "place"])
 
+    offers = edges.mapInArrow(offer, "node long, parent long, place long")
+    return materialize(offers.groupBy("node").agg(F.min_by("parent", "place").alias("parent")))
+
+
+def _shuffled(nodes: np.ndarray, seed: int) -> np.ndarray:
+    """A random permutation of the 64-bit integers."""
+    places = nodes.view(np.uint64)
+    for multiplier in np.random.default_rng(seed).integers(1 << 64, size=2, dtype=np.uint64) | np.uint64(1):
+        places = (places ^ (places >> np.uint64(32))) * multiplier
+    return places.view(np.int64)
 
-def _parents(edges: DataFrame, seed: int) -> DataFrame:
-    def place(node: str) -> Column:
-        return F.xxhash64(F.lit(seed), node)
 
-    first = F.when(place("a") <= place("b"), F.col("a")).otherwise(F.col("b"))
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), first.alias("parent"))
-    return materialize(offers.groupBy("node").agg(F.min_by("parent", place("parent")).alias("parent")))
+def _lowest_connected(a: np.ndarray, b: np.ndarray, count: int) -> np.ndarray:
+    """For nodes numbered from 0, the lowest one that the given edges connect each with."""
+    roots = np.arange(count)
+    while (roots[a] != roots[b]).any():
+        np.minimum.at(roots, np.maximum(roots[a], roots[b]), np.minimum(roots[a], roots[b]))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+    return roots

@@ -30,10 +30,12 @@ from sigwatch.llm.components import connected_components
 from sigwatch.llm.frames import stored_step, unused_name, with_fields
 from sigwatch.llm.shingles import Comparison, least_overlap, shingle_sets
 from sigwatch.llm.tiles import map_tiles
-from sigwatch.operators.lookup import join_lookup
+from sigwatch.operators.lookup import fits_broadcast, join_lookup
 from sigwatch.sources.scratch import materialize
 
 _LINKS = "set_id long, partner long"
+_SKEW_SAMPLE_SETS = 4096
+_MAX_HOT_SHINGLES = 100_000
 
 
 @dataclass(frozen=True)
@@ -96,8 +98,8 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
         return pa.table(list(ids[np.array(found, int).reshape(-1, 2)].T), ["set_id", "partner"])
 
     sides = members.selectExpr("cell", "set_id", "rare", "blocks AS left_parts", "blocks AS right_parts")
-    sides = sides.join(sets, "set_id")
-    links = materialize(map_tiles(sides, sides, ["cell"], "set_id", compare, _LINKS))
+    sides = _with_sets(sides, sets)
+    links = materialize(map_tiles(sides, sides, ["cell"], "set_id", compare, _LINKS).distinct())
     names = rows.where("suspect").select("set_id", "row_key.doc_id")
     links = join_lookup(links, names.toDF("set_id", "a"), ["set_id"], spread_by="partner")
     links = join_lookup(links, names.toDF("partner", "b"), ["partner"], spread_by="set_id")
@@ -180,12 +182,11 @@ def _rare_prefixes(sets: DataFrame, percent: int) -> DataFrame:
 
     ``remaining`` counts a shingle and all commoner ones of its set. ``typicality`` is the set's mean shingle frequency.
     """
-    postings = sets.select("set_id", F.size("shingles").cast("long").alias("size"), "shingles")
-    postings = postings.select("set_id", "size", F.explode("shingles").alias("shingle"))
-    frequencies = materialize(postings.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1"))
     commonest_first = Window.partitionBy("set_id").orderBy(F.desc("sets"), F.xxhash64("shingle"), "shingle")
     whole_set = commonest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = join_lookup(postings, frequencies, ["shingle"], "inner", spread_by="set_id").withColumns(
+    # Shuffling first keeps the tie-breaking hash out of the shuffled rows.
+    shared = _with_frequencies(sets).where("sets > 1").repartition("set_id")
+    ranked = shared.withColumns(
         {
             "remaining": F.row_number().over(commonest_first).cast("long"),
             "typicality": F.sum("sets").over(whole_set) / F.col("size"),
@@ -194,6 +195,27 @@ def _rare_prefixes(sets: DataFrame, percent: int) -> DataFrame:
     return materialize(ranked.where(100 * F.col("remaining") >= percent * F.col("size")).drop("sets"))
 
 
+def _with_frequencies(sets: DataFrame) -> DataFrame:
+    """``set_id``, ``size`` and ``shingle`` for every shingle of every set, with the exact number of ``sets`` it is in.
+
+    Hot shingles are counted by partial aggregation and their counts broadcast; all others meet in one shuffle. A sample
+    only decides which way a shingle takes.
+    """
+
+    def postings(chosen: DataFrame) -> DataFrame:
+        sized = chosen.withColumn("size", F.size("shingles").cast("long"))
+        return sized.select("set_id", "size", F.explode("shingles").alias("shingle"))
+
+    def counts(chosen: DataFrame) -> DataFrame:
+        return chosen.groupBy("shingle").agg(F.count("*").alias("sets"))
+
+    sample = sets.sample(min(1.0, _SKEW_SAMPLE_SETS / max(1, sets.count())), seed=0)
+    hot = materialize(counts(postings(sample)).where("sets > 3").orderBy(F.desc("sets")).limit(_MAX_HOT_SHINGLES))
+    common, others = (postings(sets).join(F.broadcast(hot), "shingle", how) for how in ("semi", "anti"))
+    counted = others.withColumn("sets", F.count("*").over(Window.partitionBy("shingle")))
+    return counted.unionByName(postings(sets).join(F.broadcast(counts(common)), "shingle"))
+
+
 def _cells(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
     """``cell``, ``set_id``, ``size`` and ``rare`` of every member, with its cell's ``hub`` and number of ``blocks``."""
     percent, most_typical = similarity.percent, F.max(F.struct("typicality", "set_id"))
@@ -229,6 +251,10 @@ def _blocks(similarity: Similarity) -> Column:
     return F.ceil(F.greatest(F.count("*") / similarity.block_sets, F.sum("size") / similarity.block_shingles))
 
 
+def _with_sets(members: DataFrame, sets: DataFrame) -> DataFrame:
+    return sets.join(F.broadcast(members) if fits_broadcast(members) else members, "set_id")
+
+
 def _spanning_links(sets: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
     """A few edges per set that connect exactly what all links connect.
 
@@ -252,7 +278,8 @@ def _spanning_links(sets: DataFrame, members: DataFrame, similarity: Similarity)
     is_hub = F.col("set_id") == F.col("hub")
     own_block = F.array(F.pmod(F.xxhash64("set_id"), F.col("blocks")))
     in_blocks = F.when(is_hub, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(own_block)
-    dealt = members.withColumns({"is_hub": is_hub, "block": F.explode(in_blocks)}).join(sets, "set_id")
+    dealt = members.withColumns({"is_hub": is_hub, "block": F.explode(in_blocks)})
+    dealt = _with_sets(dealt, sets)
     local = materialize(dealt.groupBy("cell", "block").applyInArrow(within, f"cell long, {_LINKS}, unsettled boolean"))
     links = local.select("set_id", "partner")
     if local.where("unsettled").isEmpty():
@@ -264,7 +291,7 @@ def _spanning_links(sets: DataFrame, members: DataFrame, similarity: Similarity)
 
     def side(chosen: DataFrame) -> DataFrame:
         chosen = chosen.selectExpr("cell", "set_id", "rare", "blocks AS right_parts")
-        return join_lookup(chosen, parts, ["cell"], "inner", spread_by="set_id").join(sets, "set_id")
+        return _with_sets(join_lookup(chosen, parts, ["cell"], "inner", spread_by="set_id"), sets)
 
     return links.union(map_tiles(side(unsettled), side(large), ["cell"], "set_id", across, _LINKS))
 
