@@ -10,6 +10,7 @@ from __future__ import annotations
 import base64
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import chain
 from pathlib import Path
 
@@ -29,6 +30,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _NO_TOKEN = (1 << 31) - 1
 _NO_PAIR = _NO_TOKEN << 32
 _IDS_PER_SLICE = 1 << 20
+_LEAVES_PER_GROUP = 1 << 16
+# Below this many pieces, such as a lone very long one, array operations cost more than they save.
+_MIN_GROUP = 16
 
 
 @dataclass(frozen=True)
@@ -60,6 +64,11 @@ class Vocabulary:
         entries = (line.split() for line in Path(rank_file).read_bytes().splitlines() if line)
         return cls.from_ranks({base64.b64decode(token): int(rank) for token, rank in entries})
 
+    @cached_property
+    def rank_of_pair(self) -> dict[int, int]:
+        """The pairs as a dictionary, for looking up single ones."""
+        return dict(zip(self.pairs.tolist(), self.pair_ranks.tolist()))
+
     def joined(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank of the token that each pair joins into, if any."""
         return batches.look_up(self.pairs, self.pair_ranks, left << 32 | right, _NO_TOKEN)
@@ -111,6 +120,30 @@ def merge_rows(ids: np.ndarray, vocabulary: Vocabulary) -> None:
         trees.update(owners, touched, ranks << 32 | touched)
 
 
+def merge_row(ids: list[int], vocabulary: Vocabulary) -> list[int]:
+    """:func:`merge_rows` for a single row."""
+    width, rank_of = len(ids), vocabulary.rank_of_pair.get
+    before, after = [width - 1, *range(width - 1)], [*range(1, width), 0]
+
+    def leaf(at: int) -> int:
+        return rank_of(ids[at] << 32 | ids[after[at]], _NO_TOKEN) << 32 | at
+
+    tree = list(map(leaf, range(width))) * 2
+    for node in reversed(range(1, width)):
+        tree[node] = min(tree[2 * node], tree[2 * node + 1])
+    while tree[1] < _NO_PAIR:
+        token, at = divmod(tree[1], 1 << 32)
+        absorbed = after[at]
+        ids[at], ids[absorbed] = token, _NO_TOKEN
+        after[at], before[after[absorbed]] = after[absorbed], at
+        for touched in (before[at], at, absorbed):
+            node, value = width + touched, leaf(touched)
+            while node and tree[node] != value:
+                tree[node] = value
+                node, value = node >> 1, min(value, tree[node ^ 1])
+    return ids
+
+
 def encode_pieces(pieces: pa.Array, vocabulary: Vocabulary) -> pa.Array:
     """One list of ids per byte string. A string that is a token itself is not merged."""
     data, offsets = batches.flat_bytes(pieces)
@@ -121,12 +154,15 @@ def encode_pieces(pieces: pa.Array, vocabulary: Vocabulary) -> pa.Array:
     encoded = [batches.cut_values(whole[groups[0]], np.arange(len(groups[0]) + 1))]
     for width in np.unique(widths[whole < 0]):
         alike = np.flatnonzero(widths == width)
-        for run in batches.bounded_runs(widths[alike], _IDS_PER_SLICE // 16):
+        for run in batches.bounded_runs(widths[alike], _LEAVES_PER_GROUP):
             group = alike[run]
             ids = np.full((len(group), width), _NO_TOKEN, np.int64)
             own_bytes = data[batches.ranges(offsets[group], lengths[group])]
             ids[np.arange(width) < lengths[group, None]] = vocabulary.byte_ids[own_bytes]
-            merge_rows(ids, vocabulary)
+            if len(group) < _MIN_GROUP:
+                ids[:] = [merge_row(row, vocabulary) for row in ids.tolist()]
+            else:
+                merge_rows(ids, vocabulary)
             live = ids != _NO_TOKEN
             groups.append(group)
             encoded.append(batches.cut_values(ids[live].astype(np.int32), batches.offsets_of(live.sum(axis=1))))

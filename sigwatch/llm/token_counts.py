@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from functools import cached_property
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -26,6 +28,8 @@ _CODE_POINT_BITS = 21
 _DEAD, _START = 0, 1
 # How far below the rarest piece a character without a piece of its own scores.
 UNKNOWN_PENALTY = 10.0
+# Once this few pre-tokens reach deeper, arrays no longer pay, and each one's rest is a single edge of the trie.
+MAX_TAILS = 4
 
 
 @dataclass(frozen=True)
@@ -51,6 +55,11 @@ class UnigramModel:
         keys, targets = map(np.array, zip(*sorted(moves.items())))
         return cls(keys, targets, log_probs, max(map(len, pieces)), min(pieces.values()) - UNKNOWN_PENALTY)
 
+    @cached_property
+    def target_of(self) -> dict[int, int]:
+        """The moves as a dictionary, for reading single characters."""
+        return dict(zip(self.moves.tolist(), self.targets.tolist()))
+
     def step(self, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         """The states reached when each row of ``states`` reads that row's symbol."""
         rows, columns = np.nonzero(states)
@@ -76,12 +85,16 @@ def read_pieces(model_file: str) -> dict[str, float]:
 
 
 class TrieLevel(NamedTuple):
-    """The nodes at one depth: each one's parent and character, and which pre-tokens end at which node."""
+    """The nodes at one depth: each one's parent and character, and which pre-tokens end at which node.
+
+    The last level may have ``tails``: a pre-token, the node that it has reached, and its remaining characters.
+    """
 
     parents: np.ndarray
     symbols: np.ndarray
     ending: np.ndarray
     terminals: np.ndarray
+    tails: list[tuple[int, int, str]]
 
 
 def build_trie(pretokens: pa.Array) -> Iterator[TrieLevel]:
@@ -93,8 +106,12 @@ def build_trie(pretokens: pa.Array) -> Iterator[TrieLevel]:
     while len(live):
         edges, nodes = np.unique(nodes << _CODE_POINT_BITS | characters[cursors], return_inverse=True)
         ends = cursors + 1 == offsets[live + 1]
-        yield TrieLevel(*np.divmod(edges, 1 << _CODE_POINT_BITS), live[ends], nodes[ends])
+        level = TrieLevel(*np.divmod(edges, 1 << _CODE_POINT_BITS), live[ends], nodes[ends], [])
         live, cursors, nodes = live[~ends], cursors[~ends] + 1, nodes[~ends]
+        if len(live) <= MAX_TAILS:
+            level.tails.extend(zip(live, nodes, (text[at:end] for at, end in zip(cursors, offsets[live + 1]))))
+            live = live[:0]
+        yield level
 
 
 def terminal_counts(pretokens: pa.Array, model: UnigramModel) -> tuple[np.ndarray, np.ndarray]:
@@ -118,9 +135,29 @@ def terminal_counts(pretokens: pa.Array, model: UnigramModel) -> tuple[np.ndarra
         n_tokens[level.ending], log_probs[level.ending] = count[level.terminals], score[level.terminals]
         scores, counts = np.column_stack([score, scores]), np.column_stack([count, counts])
         states = np.column_stack([np.full(len(states), _START), states])
+        for word, node, tail in level.tails:
+            ancestors = list(zip(states[node].tolist(), scores[node].tolist(), counts[node].tolist()))
+            n_tokens[word], log_probs[word] = _follow(tail, ancestors, model)
     return n_tokens, log_probs
 
 
+def _follow(tail: str, ancestors: list[tuple[int, float, int]], model: UnigramModel) -> tuple[int, float]:
+    """The same recurrence along one edge, from the state, score and count of each ancestor of its first character."""
+    for character in tail:
+        ancestors = [
+            (model.target_of.get(state << _CODE_POINT_BITS | ord(character), _DEAD), score, count)
+            for state, score, count in ancestors
+            if state != _DEAD
+        ]
+        endings = [(score + model.log_probs[state], count + 1) for state, score, count in ancestors]
+        if endings[0][0] == -np.inf:
+            _, score, count = ancestors[0]
+            endings[0] = score + model.unknown_log_prob, count + len(character.encode())
+        ancestors.insert(0, (_START, *max(endings, key=itemgetter(0))))
+    _, score, count = ancestors[0]
+    return count, score
+
+
 def count_tokens(docs: DataFrame, model: UnigramModel, text: str = "text") -> DataFrame:
     """Add ``n_pretokens``, ``n_tokens`` and ``log_prob`` for the most likely segmentation of each whole text.
 

@@ -40,10 +40,12 @@ def test_roots_follow_point_updates():
         assert trees.minimum(rows).tolist() == leaves.min(axis=1).tolist()
 
 
-def test_the_lowest_rank_merges_first_and_the_leftmost_on_ties():
+@pytest.mark.parametrize("copies", [1, 20])
+def test_the_lowest_rank_merges_first_and_the_leftmost_on_ties(copies):
     small = Vocabulary.from_ranks({bytes([b]): b for b in range(256)} | {b"ab": 256, b"aa": 257, b"xyz": 258})
-    pieces = pa.array([b"aaa", b"aab", b"xyz", b"xyzx"], pa.large_binary())
-    assert byte_bpe.encode_pieces(pieces, small).to_pylist() == [[257, 97], [97, 256], [258], list(b"xyzx")]
+    pieces = pa.array([b"aaa", b"aab", b"xyz", b"xyzx"] * copies, pa.large_binary())
+    expected = [[257, 97], [97, 256], [258], list(b"xyzx")]
+    assert byte_bpe.encode_pieces(pieces, small).to_pylist() == expected * copies
 
 
 @settings(deadline=None)
@@ -55,7 +57,7 @@ def test_any_texts_get_the_expected_ids_also_when_the_memo_is_reset(vocabulary,
 
 
 def test_odd_and_long_texts_survive_a_round_trip(spark, vocabulary, expected_ids):
-    texts = [*ODD_TEXTS, prose(1, 1000) * 700, "=" * 5000]
+    texts = [*ODD_TEXTS, prose(1, 1000) * 700, "=" * 5000, "ab" * 50_000]
     docs = with_clashes(documents(spark, texts, [None] * len(texts)), "ids", "decoded")
     rows = byte_bpe.decode(byte_bpe.encode(docs, vocabulary), vocabulary).toArrow().to_pylist()
     assert len(rows) == len(texts)

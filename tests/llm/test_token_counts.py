@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers.models import Unigram
 
-from sigwatch.llm import queries
+from sigwatch.llm import queries, token_counts
 from sigwatch.llm.token_counts import UnigramModel, build_trie, count_tokens, read_pieces, terminal_counts
 from tests.llm.corpus import ODD_TEXTS, column_of, documents, with_clashes
 
@@ -28,7 +28,8 @@ def segmentations(word: str) -> list[tuple[float, int]]:
     return [(score + more, count + n) for size, score, count in firsts for more, n in segmentations(word[size:])]
 
 
-def test_a_shared_prefix_has_one_node():
+def test_a_shared_prefix_has_one_node(monkeypatch):
+    monkeypatch.setattr(token_counts, "MAX_TAILS", 0)
     levels = list(build_trie(pa.array(["abab", "abba", "ab", "b"])))
     assert [len(level.symbols) for level in levels] == [2, 1, 2, 2]
     assert [level.ending.tolist() for level in levels] == [[3], [2], [], [0, 1]]
@@ -42,13 +43,14 @@ def test_each_terminal_holds_a_best_segmentation(words):
 
 
 def test_odd_rows_and_clashing_columns(spark):
-    texts = ["abab b", "é😀", "abab " * 1_000_000 + "b", *ODD_TEXTS]
+    texts = ["abab b", "é😀", "abab " * 1_000_000 + "b", "b" * 200_000, *ODD_TEXTS]
     docs = with_clashes(documents(spark, texts, [None] * len(texts)), "n_tokens", "_fields")
     rows = count_tokens(docs, MODEL).collect()
     found = {row.text: (row.n_pretokens, row.n_tokens, row.log_prob) for row in rows}
     assert found["abab b"] == (2, 4, -4 - 4.125 - 3 - 2.5)
     assert found["é😀"][:2] == (1, 1 + 2 + 4)
     assert found[texts[2]][:2] == (1_000_001, 2_000_002)
+    assert found[texts[3]][:2] == (1, 200_001)
     assert found[None] == found[""] == (0, 0, 0.0)
     assert len(rows) == len(texts) and {(row["_fields"], row["odd.name"]) for row in rows} == {("mine", "mine")}
     assert count_tokens(docs.limit(0), MODEL).collect() == []
