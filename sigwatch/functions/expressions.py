@@ -11,6 +11,14 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def unused_name(rows: DataFrame, stem: str) -> str:
+    """A column name that the table does not have in any letter case."""
+    taken = {name.lower() for name in rows.columns}
+    while stem in taken:
+        stem += "_"
+    return stem
+
+
 def named(**expressions: str) -> list[Column]:
     """The expressions as aliased columns, for ``select`` or ``agg``."""
     return [F.expr(f"{sql} AS {quoted(name)}") for name, sql in expressions.items()]

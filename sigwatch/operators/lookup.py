@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
-from sigwatch.functions.expressions import quoted
+from sigwatch.functions.expressions import quoted, unused_name
 
 BROADCAST_LIMIT_SETTING = "spark.sigwatch.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 32 << 20
@@ -30,12 +30,12 @@ def join_lookup(
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
 
-    types = dict(rows.dtypes)
+    types, salt = dict(rows.dtypes), unused_name(rows, "_salt")
     key_hash = F.xxhash64(*(F.col(quoted(key)).cast(types[key]) for key in keys))
     is_hot = key_hash.isin(rows.select(key_hash.alias("key")).freqItems(["key"], HOT_SHARE).first()[0])
-    dealt = rows.withColumn("_salt", F.when(is_hot, F.pmod(F.hash(spread_by), F.lit(SALTS))).otherwise(0))
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0))))
-    return dealt.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    dealt = rows.withColumn(salt, F.when(is_hot, F.pmod(F.hash(spread_by), F.lit(SALTS))).otherwise(0))
+    copied = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0))))
+    return dealt.join(copied.hint("merge"), [*keys, salt], how).drop(salt)
 
 
 def fits_broadcast(table: DataFrame) -> bool:
