@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, NumericType
+from pyspark.sql.types import ArrayType, BooleanType, NumericType
 
 from sigwatch.functions.expressions import quoted, unused_name
 
@@ -42,8 +42,11 @@ def fits_broadcast(table: DataFrame) -> bool:
     """Whether a table's uncompressed size is within the broadcast limit."""
     row_bytes = [str(8 * (len(table.columns) + 1))]
     for column in table.schema:
-        if not isinstance(column.dataType, (NumericType, BooleanType)):
-            row_bytes.append(f"coalesce(octet_length(string({quoted(column.name)})), 0)")
+        name, kind = quoted(column.name), column.dataType
+        if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+            row_bytes.append(f"coalesce(16 + 8L * size({name}), 0)")
+        elif not isinstance(kind, (NumericType, BooleanType)):
+            row_bytes.append(f"coalesce(octet_length(string({name})), 0)")
     size = table.selectExpr(f"coalesce(sum({' + '.join(row_bytes)}), 0)").first()[0]
     return size <= broadcast_limit(table.sparkSession)
 
