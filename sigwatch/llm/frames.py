@@ -7,17 +7,10 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sigwatch.functions.expressions import unused_name
 from sigwatch.sources.scratch import scratch_path, scratch_scope
 
 
-def unused_name(rows: DataFrame, stem: str) -> str:
-    """A column name that the table does not have in any letter case."""
-    taken = {name.lower() for name in rows.columns}
-    while stem in taken:
-        stem += "_"
-    return stem
-
-
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Evaluate a struct once and make each of its fields a column, in place of any column of that name."""
     name = unused_name(rows, "_fields")

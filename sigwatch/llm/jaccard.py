@@ -25,9 +25,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sigwatch.functions.expressions import unused_name
 from sigwatch.llm.batches import text_slices, whole_text
 from sigwatch.llm.components import connected_components
-from sigwatch.llm.frames import stored_step, unused_name, with_fields
+from sigwatch.llm.frames import stored_step, with_fields
 from sigwatch.llm.shingles import Comparison, least_overlap, shingle_sets
 from sigwatch.llm.tiles import map_tiles
 from sigwatch.operators.lookup import fits_broadcast, join_lookup
@@ -252,7 +253,10 @@ def _blocks(similarity: Similarity) -> Column:
 
 
 def _with_sets(members: DataFrame, sets: DataFrame) -> DataFrame:
-    return sets.join(F.broadcast(members) if fits_broadcast(members) else members, "set_id")
+    """Add each member's ``shingles``. The hub of a huge cell is in all its blocks, which makes it a hot key."""
+    if fits_broadcast(members):
+        return sets.join(F.broadcast(members), "set_id")
+    return join_lookup(members.withColumn("copy", F.hash("*")), sets, ["set_id"], "inner", "copy").drop("copy")
 
 
 def _spanning_links(sets: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:

@@ -18,8 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sigwatch.functions.expressions import unused_name
 from sigwatch.llm import batches
-from sigwatch.llm.frames import unused_name, with_fields
+from sigwatch.llm.frames import with_fields
 from sigwatch.llm.word_tokenizer import WordTokenizer
 from sigwatch.llm.words import WordMemo
 from sigwatch.sources.scratch import materialize

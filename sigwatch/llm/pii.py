@@ -14,8 +14,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sigwatch.functions.expressions import unused_name
 from sigwatch.llm import pii_candidates, spans
-from sigwatch.llm.frames import unused_name
 from sigwatch.llm.pii_candidates import KINDS
 from sigwatch.sources.scratch import materialize
 

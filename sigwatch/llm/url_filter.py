@@ -17,8 +17,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sigwatch.functions.expressions import derive, named
-from sigwatch.llm.frames import unused_name
+from sigwatch.functions.expressions import derive, named, unused_name
 from sigwatch.operators.lookup import join_lookup
 from sigwatch.sources.scratch import materialize
 
