@@ -9,6 +9,7 @@ tokens cleared in any such stratum, at most a chosen share is expected to be tru
 from __future__ import annotations
 
 from collections.abc import Mapping
+from string import ascii_letters, digits
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,10 +23,10 @@ FALSE_DISCOVERY_RATE = 0.01
 
 _ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*+[:=]\x20*+["']?([A-Za-z0-9+/_.=-]+)"""
 _ACCESS = r"AKIA[A-Z0-9]{16,}"
-_HEX = r"(?<![0-9a-f])[0-9a-f]{24,}"
+_HEX = r"[0-9a-f]{24,}"
 # A run of encoded symbols is tested whole, and so are its long parts, since a key often follows a prefix or a path.
-_TOKEN = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}"
-_PART = r"(?<![A-Za-z0-9])[A-Za-z0-9]{20,}"
+_TOKEN = spans.one_of(ascii_letters + digits + "+/_-") + "{20,}"
+_PART = r"[A-Za-z0-9]{20,}"
 # P-values are counted on a logarithmic grid with this many steps to a power of ten.
 _STEPS = 16
 _MAX_STEP = 16 * _STEPS
@@ -58,21 +59,19 @@ def fit_cutoffs(docs: DataFrame, rate: float = FALSE_DISCOVERY_RATE, text: str =
     histogram = whole.select(F.inline_outer(tested)).where("stratum IS NOT NULL").groupBy("stratum", "step").count()
     stratum = Window.partitionBy("stratum")
     share = F.sum("count").over(stratum.orderBy(F.desc("step"))) / F.sum("count").over(stratum)
-    significant = histogram.withColumn("share", share).where(F.pow(10.0, -F.col("step") / _STEPS) <= rate * F.col("share"))
+    p_value = F.pow(10.0, -F.col("step") / _STEPS)
+    significant = histogram.withColumn("share", share).where(p_value <= rate * F.col("share"))
     return dict(significant.groupBy("stratum").agg(F.min("step")).collect())
 
 
-def base_spans(text: Column) -> Column:
-    """The spans of known shapes: whole assignments of six or more characters, access key ids and long hex runs."""
-    return F.concat(
-        spans.find(text, "assign", _ASSIGN, lambda match: F.length(F.regexp_extract(match, _ASSIGN, 2)) >= 6),
-        spans.find(text, "access", _ACCESS),
-        spans.find(text, "hex", _HEX),
-    )
+def _assignments(text: Column) -> Column:
+    """The spans of whole assignments of a value of six or more characters to a telling name."""
+    found = spans.find(text, "assign", _ASSIGN, lambda match: F.length(F.regexp_extract(match, _ASSIGN, 2)) >= 6)
+    return spans.if_holds(text, [":", "="], found)
 
 
-def random_spans(text: Column, cutoffs: Mapping[str, int]) -> Column:
-    """The spans of the encoded tokens that the battery does not clear."""
+def _in_long_tokens(text: Column, cutoffs: Mapping[str, int]) -> Column:
+    """The spans of access key ids, hex runs and whatever the battery does not clear, from one scan of the text."""
     limits = F.map_from_arrays(F.lit(["", *cutoffs]), F.lit([0, *cutoffs.values()]))
 
     def is_random(token: Column) -> Column:
@@ -86,9 +85,12 @@ def random_spans(text: Column, cutoffs: Mapping[str, int]) -> Column:
         def moved(part: Column) -> Column:
             return spans.span(part["kind"], token["start"] + part["start"], token["start"] + part["end"])
 
-        parts = F.transform(spans.find(token["value"], "random", _PART, is_random), moved)
-        whole = F.array(spans.span(F.lit("random"), token["start"], token["end"]))
-        return F.when(is_random(token["value"]), whole).when(token["value"].rlike("[+/_-]"), parts).otherwise(F.array())
+        value = token["value"]
+        whole = F.array(spans.span(F.lit("random"), F.lit(0), F.length(value)))
+        parts = spans.if_holds(value, "+/_-", spans.find(value, "random", _PART, is_random))
+        random = F.when(is_random(value), whole).otherwise(parts)
+        shaped = spans.find(value, "access", _ACCESS), spans.find(value, "hex", _HEX)
+        return F.transform(F.concat(*shaped, random), moved)
 
     return F.flatten(F.transform(spans.matches(text, _TOKEN), within))
 
@@ -112,4 +114,4 @@ def redact(docs: DataFrame, cutoffs: Mapping[str, int] | None = None, text: str
 
 def _all_spans(docs: DataFrame, cutoffs: Mapping[str, int] | None, text: str) -> Column:
     cutoffs = fit_cutoffs(docs, text=text) if cutoffs is None else cutoffs
-    return F.concat(base_spans(F.col(text)), random_spans(F.col(text), cutoffs))
+    return F.concat(_assignments(F.col(text)), _in_long_tokens(F.col(text), cutoffs))
