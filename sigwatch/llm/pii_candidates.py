@@ -31,6 +31,7 @@ _GENERATORS = (
     ("ip", r"(?<![0-9A-Za-z:])[0-9A-Fa-f]{1,4}(?:::?[0-9A-Fa-f]{1,4}){2,7}(?![0-9A-Za-z])"),
     ("card", r"(?<![0-9])[0-9]{4}([ .-]?)(?:[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{6}\1[0-9]{4,5})(?![0-9])"),
     ("phone", r"(?<![0-9A-Za-z])\+?\(?[0-9](?:(?:\) ?| ?\(|[ .-])?[0-9]){6,14}+(?![0-9])"),
+    ("phone", r"(?<![0-9A-Za-z])(?:\+[0-9]{1,3}[ .-]?|1-)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}\b"),
     ("ssn", r"(?<![0-9])[0-9]{3}([ -]?)[0-9]{2}\1[0-9]{4}(?![0-9])"),
 )
 

@@ -53,6 +53,12 @@ _FAMILIES = (
 )
 _OPENINGS = ("", "Thanks.\n", "As noted, ", "und dann ", "it was sent to the ", "In 2019 we had ", "Note: ", "| ")
 _ENDINGS = ("", ".", ", and so on", " was listed.", "\nRegards", " | next", " et puis", "; 12 more")
+# Formats that are recognisable even between other numbers, as in a table row or a log line.
+_AMID_NUMBERS = (
+    ("phone", ("+1 (DDD) NDD-DDDD", "(NDD) NDD-DDDD", "NDD-NDD-DDDD"), ("", "", "4711 ")),
+    ("card", ("NDDDDDDDDDDDDDDL", "NDDD-DDDD-DDDD-DDDL"), ("", "", "17 ")),
+)
+_NUMBER_ENDINGS = ("", " 20260301120000", " 123456789012345678", " 2026030112")
 
 
 def generate(spark: SparkSession, count: int = 12_000, seed: int = 0) -> DataFrame:
@@ -75,16 +81,17 @@ def generate(spark: SparkSession, count: int = 12_000, seed: int = 0) -> DataFra
         attempts = F.transform(F.lit(list(digits)), lambda digit: F.replace(value, F.lit("L"), digit))
         return F.when(value.contains("L"), F.filter(attempts, lambda one: passes_luhn(one))[0]).otherwise(value)
 
-    families = [
-        F.struct(F.lit(kind).alias("kind"), pick(formats, "format").alias("format"), pick(cues, "cue").alias("cue"))
-        for kind, formats, cues in _FAMILIES
-    ]
+    def family(kind: str, *options: tuple[str, ...]) -> Column:
+        picks = (pick(choices, name).alias(name) for name, choices in zip(("format", "cue", "after"), options))
+        return F.struct(F.lit(kind).alias("kind"), *picks)
+
+    families = [family(*one, _ENDINGS) for one in _FAMILIES] + [family(*one, _NUMBER_ENDINGS) for one in _AMID_NUMBERS]
     chosen = spark.range(count, numPartitions=4).withColumn("of", F.array(*families)[draw(len(families), "family")])
     parts = chosen.select(
         "of.kind",
         F.concat(pick(_OPENINGS, "opening"), "of.cue").alias("before"),
         spans.let(F.array_join(F.transform(F.split("of.format", ""), fill), ""), with_check_digit).alias("value"),
-        pick(_ENDINGS, "ending").alias("after"),
+        "of.after",
     )
     truth = F.array(spans.span(F.col("kind"), F.length("before"), F.length("before") + F.length("value")))
     text = F.concat("before", "value", "after")

@@ -66,11 +66,12 @@ def test_held_out_examples_are_recognised(spark, model):
 def test_format_and_context_decide_what_is_redacted(spark, model):
     expected = {
         "Please call 2025550143 after six.": "Please call [PII] after six.",
-        "Her desk is (202) 555-0143, I think.": "Her desk is [PII], I think.",
+        "The desk is (202) 555-0143, I think.": "The desk is [PII], I think.",
         "😀 jo.doe [at] example [dot] org!": "😀 [PII]!",
         "My SSN is 987-65-4321.": "My SSN is [PII].",
         "Blocked 2001:db8::8a2e:370:7334 today": "Blocked [PII] today",
         "+1 (202) 555-0143 or jo@example.org": "[PII] or [PII]",
+        "row: +1 (202) 555-0143 4111111111111111 192.0.2.7 end": "row: [PII] [PII] [PII] end",
     }
     harmless = ["Your order 2025550143 has shipped.", "Open 2021-03-04 at 12:30:45.", "More at example.com today"]
     expected |= {text: text for text in [*harmless, "It holds 12 500 000 people.", *ODD_TEXTS]}
