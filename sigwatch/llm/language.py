@@ -95,11 +95,11 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataF
     return with_fields(docs, _prediction(model, text))
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.65, text: str = "text") -> DataFrame:
+def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5, text: str = "text") -> DataFrame:
     """Drop the rows that have no letter, or in which no language reaches ``min_score``. Columns stay as they are.
 
-    By default about two thirds of a text must be in one language. A model without languages cannot judge, and keeps
-    every text that has a letter.
+    By default one language must hold the majority, so a text that quotes a long foreign passage stays. A model without
+    languages cannot judge, and keeps every text that has a letter.
     """
     lettered = docs.where(F.col(text).rlike(_LETTER))
     return lettered.where(_prediction(model, text)["score"] >= min_score) if model.languages else lettered
