@@ -34,7 +34,8 @@ def test_a_table_without_text_has_no_maps(spark):
 def test_inputs_follow_the_list_as_32_bit_floats(spark):
     row = spark.createDataFrame([(3, 9, 21000000.7, 5.0)], "c int, x int, a double, tow double")
     assert select_features(row) == ["c", "x", "a"]
-    assert row.selectExpr(*aligned_inputs(["a", "b", "C", "c"], row.columns)).first() == (21000000.0, 0.0, 0.0, 3.0)
+    inputs = aligned_inputs(["a", "b", "C", "c"], dict(row.dtypes))
+    assert row.selectExpr(*inputs).first() == (21000000.0, 0.0, 0.0, 3.0)
 
 
 def test_the_feature_list_is_saved_in_matrix_order(spark, tiny_dir, tmp_path):
