@@ -2,16 +2,37 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
+import sys
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Working arrays are a small multiple of the text they describe, so this bounds a Python worker's memory.
 SLICE_BYTES = 4 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def keep_batches_small(spark: SparkSession) -> None:
+    """Have Spark send texts in batches that fit a slice, unless the session has its own limit.
+
+    By default a batch is tens of megabytes, of which the JVM and the worker each hold several copies outside the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(SLICE_BYTES * 3 // 4))
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. Workers are reused, and would carry each task's peak into the next."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def whole_text(column: str) -> Column:
@@ -34,8 +55,9 @@ def text_runs(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
 
 
 def text_slices(batches: Iterable[pa.Array], limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
-    """The same texts in the same order, in arrays of about ``limit`` bytes."""
-    return (texts[run] for texts in batches for run in text_runs(texts, limit))
+    """All texts of a task in their order, in arrays of about ``limit`` bytes."""
+    yield from (texts[run] for texts in batches for run in text_runs(texts, limit))
+    release_memory()
 
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -198,6 +198,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", output:
         memo = WordMemo(lambda words: encode_words(words, vocabulary))
         return map(memo.encode, batches.text_slices(arrays))
 
+    batches.keep_batches_small(docs.sparkSession)
     # The mark keeps Catalyst from encoding again for each later use of the ids.
     return docs.withColumn(output, to_ids.asNondeterministic()(batches.whole_text(text)))
 
@@ -212,4 +213,5 @@ def decode(docs: DataFrame, vocabulary: Vocabulary, ids: str = "ids", output: st
             for run in batches.bounded_runs(pc.list_value_length(lists).fill_null(0).to_numpy(), _IDS_PER_SLICE):
                 yield decode_ids(lists[run], tokens)
 
+    batches.keep_batches_small(docs.sparkSession)
     return docs.withColumn(output, to_bytes(ids))

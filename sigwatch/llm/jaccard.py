@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sigwatch.functions.expressions import unused_name
-from sigwatch.llm.batches import text_slices, whole_text
+from sigwatch.llm.batches import keep_batches_small, text_slices, whole_text
 from sigwatch.llm.components import connected_components
 from sigwatch.llm.frames import stored_step, with_fields
 from sigwatch.llm.shingles import Comparison, least_overlap, shingle_sets
@@ -117,6 +117,7 @@ def _row_key() -> Column:
 def _prepare(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame, DataFrame]:
     """All rows with the id of their set, the whole sets that may have a partner, and the members of every cell."""
     spark = docs.sparkSession
+    keep_batches_small(spark)
     texts = docs.select(_row_key().alias("row_key"), "text")
     rows = stored_step(spark, lambda: _sieve(_fold_copies(texts, similarity)))
 

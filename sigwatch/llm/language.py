@@ -92,7 +92,7 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataF
     A text that is null or has no letter gets ``und`` and 0, as does every text under a model without languages. Ties
     go to the first language in alphabetical order. Every row is judged on its own, repeated or not.
     """
-    return with_fields(docs, _prediction(model, text))
+    return with_fields(docs, _prediction(docs, model, text))
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5, text: str = "text") -> DataFrame:
@@ -102,12 +102,13 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
     languages cannot judge, and keeps every text that has a letter.
     """
     lettered = docs.where(F.col(text).rlike(_LETTER))
-    return lettered.where(_prediction(model, text)["score"] >= min_score) if model.languages else lettered
+    return lettered.where(_prediction(docs, model, text)["score"] >= min_score) if model.languages else lettered
 
 
-def _prediction(model: LanguageModel, text: str) -> Column:
+def _prediction(docs: DataFrame, model: LanguageModel, text: str) -> Column:
     @F.arrow_udf("lang_pred string, score double")
     def predict(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return map(model.predict, batches.text_slices(arrays))
 
+    batches.keep_batches_small(docs.sparkSession)
     return predict(batches.whole_text(text))

@@ -43,7 +43,10 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, e
         for batch in rows:
             for run in batches.text_runs(batch["text"]):
                 yield _pieces(batch["doc_id"][run], memo.encode(batch["text"][run]), capacity, end_id)
+        del memo
+        batches.release_memory()
 
+    batches.keep_batches_small(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), batches.whole_text("text").alias("text"))
     return texts.mapInArrow(tokenize, "doc_id long, piece int, start long, length long, ids binary")
 

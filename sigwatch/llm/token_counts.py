@@ -20,7 +20,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from sigwatch.llm.batches import flat_bytes, look_up, offsets_of, segment_sums, text_slices, whole_text
+from sigwatch.llm.batches import (
+    flat_bytes,
+    keep_batches_small,
+    look_up,
+    offsets_of,
+    segment_sums,
+    text_slices,
+    whole_text,
+)
 from sigwatch.llm.frames import with_fields
 from sigwatch.llm.words import split_words
 
@@ -172,5 +180,6 @@ def count_tokens(docs: DataFrame, model: UnigramModel, text: str = "text") -> Da
             totals = [segment_sums(of[words.index], words.bounds) for of in terminal_counts(words.distinct, model)]
             yield pa.StructArray.from_arrays([np.diff(words.bounds), *totals], ["n_pretokens", "n_tokens", "log_prob"])
 
+    keep_batches_small(docs.sparkSession)
     spaced = F.when(F.octet_length(text) > 0, F.concat(F.lit(" "), whole_text(text))).otherwise("")
     return with_fields(docs, count(spaced))
