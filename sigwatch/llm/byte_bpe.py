@@ -190,7 +190,8 @@ def decode_ids(lists: pa.Array, tokens: pa.Array) -> pa.Array:
 def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", output: str = "ids") -> DataFrame:
     """Add the token ids of each whole text, without a shuffle. There are no special tokens.
 
-    Null and empty texts give an empty list. Every row is encoded on its own, repeated or not.
+    Null and empty texts give an empty list. Every row is encoded on its own, repeated or not. An empty table stays
+    empty, and a column named like ``output`` is replaced.
     """
 
     @F.arrow_udf("array<int>")

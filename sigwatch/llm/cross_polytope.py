@@ -111,7 +111,7 @@ def build_index(embeddings: DataFrame, tables: int = 4, bucket_rows: int = BUCKE
     """Index every usable row of ``vec_id`` and ``embedding``.
 
     Rows take no part if their id is null, or their vector is null, empty or zero, holds a null or non-finite
-    component, or does not have the commonest length. A repeated id counts once.
+    component, or does not have the commonest length. A repeated id counts once. No other column is read.
     """
     vectors = _directed(embeddings)
     hasher = Hasher.sized_for(*common_shape(vectors), tables, bucket_rows, seed)

@@ -61,7 +61,8 @@ def similarity_components(docs: DataFrame, similarity: Similarity = Similarity()
 
     A to Z are lower-cased and words are separated by ASCII white space. A text with fewer words than a shingle is one
     shingle. A null or blank text has none and links with nothing. Repeated rows each get their result. A row with a
-    null id links like any other, but names its component only if no member has an id.
+    null id links like any other, but names its component only if no member has an id. Texts of any length are compared
+    whole, no other column is read, and an empty table stays empty.
     """
     grouped = _grouped_rows(docs, similarity)
     return grouped.select("row_key.doc_id", "n_shingles", F.col("first_key.doc_id").alias("component_id"))

@@ -34,7 +34,8 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, e
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length`` and ``ids``, the
     little-endian unsigned 32-bit ids. A null or empty text is the end id alone. Rows with a null or repeated
-    ``doc_id`` are documents like any other. The tokenizer must not merge a word with the one before it.
+    ``doc_id`` are documents like any other. The tokenizer must not merge a word with the one before it. No other column
+    is read, and an empty table stays empty.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
 
@@ -137,6 +138,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
     Every sequence is filled without gaps from offset 0. Pieces of equal length, repeated rows among them, each get a
     place of their own. A row whose length is null or 0 takes no place and is left out; an empty table stays empty.
+    Other columns are carried along, except that those with the names of the added ones are replaced.
     """
     pieces = materialize(pieces.where(F.col("length") != 0))
     histogram = dict(pieces.groupBy(F.least("length", F.lit(capacity + 1))).count().collect())

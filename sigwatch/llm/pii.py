@@ -89,7 +89,8 @@ def scan(docs: DataFrame, model: SpanModel, text: str = "text") -> DataFrame:
     """Add ``base_spans``, the certain matches in each whole text, and ``spans``, those and what the model accepts.
 
     Both are ordered by kind as in ``KINDS``, then by start, and spans may overlap. Null and empty texts have none.
-    Every row is scanned on its own, repeated or not.
+    Every row is scanned on its own, repeated or not. An empty table stays empty, and columns with the names of the
+    added ones are replaced.
     """
     return _with_spans(docs, model, text, "base_spans", "spans")
 

@@ -99,7 +99,8 @@ def scan(docs: DataFrame, cutoffs: Mapping[str, int] | None = None, text: str =
     """Add ``spans``: the secrets in each whole text by start, then by kind in the order of ``KINDS``.
 
     The cutoffs are fitted to ``docs`` unless given. Null and empty texts have no spans. Repeated rows each get their
-    result and each count towards the cutoffs. Spans of different kinds may overlap. The scan shuffles nothing.
+    result and each count towards the cutoffs. Spans of different kinds may overlap. An empty table stays empty, and a
+    column named ``spans`` is replaced.
     """
     found = _all_spans(docs, cutoffs, text)
     place = F.lit(list(KINDS))

@@ -171,6 +171,7 @@ def count_tokens(docs: DataFrame, model: UnigramModel, text: str = "text") -> Da
 
     A text gets a leading space, and a pre-token is a word with the space before it. A character that no piece covers
     counts one token per UTF-8 byte. Null and empty texts give zeros. Every row is counted on its own, repeated or not.
+    An empty table stays empty, and columns with the names of the added ones are replaced.
     """
 
     @F.arrow_udf("n_pretokens long, n_tokens long, log_prob double")

@@ -49,7 +49,8 @@ def search(
     Both tables have ``vec_id`` and ``embedding``, and each component ``x`` becomes the integer ``floor(scale * x)``.
     Ties go to the smaller id, and no query finds the row of its own id. Rows take no part if their id is null, or their
     vector is null or empty, holds a null or non-finite component, or does not have the commonest length. A repeated id
-    counts once. Without queries or rows the result is empty. Scores too large for 64 bits raise an error.
+    counts once. Without queries or rows the result is empty. Scores too large for 64 bits raise an error. No other
+    column is read.
     """
     count, dimension = common_shape(finite_vectors(embeddings))
     width = -(-dimension // lists)

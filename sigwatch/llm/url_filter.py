@@ -105,7 +105,8 @@ def judge(
 
     The longest rule that fits decides; of equally long ones, the first. Without one, a page is blocked if the upper
     posterior bound at ``confidence`` is below ``min_good_share``. A null URL, or one without ``://``, has an empty host
-    and path and is judged like an unknown host. Repeated rows each get their verdict.
+    and path and is judged like an unknown host. Repeated rows each get their verdict. An empty table stays empty, and
+    columns with the names of the added ones are replaced.
     """
     spread = unused_name(pages, "_spread")
     parsed = pages.withColumns({"host": host_of(url), "path": path_of(url), spread: F.spark_partition_id()})
