@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on everything that the stage before it kept. All but the last
-return the columns of ``docs``. An empty table stays empty at every stage.
+return the columns of ``docs``, extra ones included, whatever their names. Texts of any length are processed whole, and
+an empty table stays empty at every stage.
 """
 
 from __future__ import annotations
@@ -16,22 +17,31 @@ from sigwatch.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the labelled languages, and drop the texts that are null, have no letter or fit none of them."""
+    """Learn the labelled languages, and drop the texts that are null, have no letter or fit none of them.
+
+    Rows with a null ``lang`` are judged but not learned from. Repeated rows stay or go together.
+    """
     return language.keep_identified(docs, language.train(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group linked by a Jaccard similarity of 0.8 or more on five-word shingles."""
+    """Keep the smallest id of each group linked by a Jaccard similarity of 0.8 or more on five-word shingles.
+
+    Of repeated rows one stays, and a null id counts as the largest. Null and blank texts link with nothing and stay.
+    """
     return jaccard.drop_near_duplicates(docs, jaccard.Similarity(words=5, percent=80))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by a mark and recount ``n_chars``. Every document stays."""
+    """Replace every secret by a mark and recount ``n_chars``. Every row stays; a null text stays null."""
     return secret_scan.redact(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and give each piece its place in a sequence of at most 4,096 tokens."""
+    """Tokenize the documents and give each piece its place in a sequence of at most 4,096 tokens.
+
+    A null or empty text is one end token. Rows with a null or repeated id are packed like any other.
+    """
     return packing_layout(docs)
 
 
