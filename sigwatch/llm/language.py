@@ -90,8 +90,8 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataF
     """Add ``lang_pred`` and its probability ``score``, from each whole text alone.
 
     A text that is null or has no letter gets ``und`` and 0, as does every text under a model without languages. Ties
-    go to the first language in alphabetical order. Every row is judged on its own, repeated or not. An empty table stays
-    empty, and columns with the names of the added ones are replaced.
+    go to the first language in alphabetical order. Every row is judged on its own, repeated or not. An empty table
+    stays empty, and columns with the names of the added ones are replaced.
     """
     return with_fields(docs, _prediction(docs, model, text))
 
