@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sigwatch.llm import batches
+from sigwatch.llm.frames import with_fields
 from sigwatch.llm.words import WordMemo
 
 # Contractions, then runs of letters, digits or other marks with an optional leading space, then white space.
@@ -199,7 +200,6 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", output:
         memo = WordMemo(lambda words: encode_words(words, vocabulary))
         return map(memo.encode, batches.text_slices(arrays))
 
-    batches.keep_batches_small(docs.sparkSession)
     # The mark keeps Catalyst from encoding again for each later use of the ids.
     return docs.withColumn(output, to_ids.asNondeterministic()(batches.whole_text(text)))
 
@@ -214,5 +214,20 @@ def decode(docs: DataFrame, vocabulary: Vocabulary, ids: str = "ids", output: st
             for run in batches.bounded_runs(pc.list_value_length(lists).fill_null(0).to_numpy(), _IDS_PER_SLICE):
                 yield decode_ids(lists[run], tokens)
 
-    batches.keep_batches_small(docs.sparkSession)
     return docs.withColumn(output, to_bytes(ids))
+
+
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
+    """Add ``ids`` and ``decoded`` as :func:`encode` and then :func:`decode` would, in one Python worker per task.
+
+    Use this, or store the ids first: a task that chains the two workers has been seen to stall on large input.
+    """
+
+    @F.arrow_udf("ids array<int>, decoded binary")
+    def there_and_back(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        memo = WordMemo(lambda words: encode_words(words, vocabulary))
+        for ids in map(memo.encode, batches.text_slices(arrays)):
+            decoded = decode_ids(ids, vocabulary.tokens).cast(pa.binary())
+            yield pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
+
+    return with_fields(docs, there_and_back(batches.whole_text(text)))

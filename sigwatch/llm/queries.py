@@ -57,8 +57,7 @@ def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's token count, and digests of its ids and of the bytes that they decode to."""
     vocabulary = byte_bpe.Vocabulary.read(tokenizer_file(BYTE_BPE_RANKS, tokenizer_dir))
-    encoded = byte_bpe.encode(read_table(spark, data_dir, "documents"), vocabulary)
-    return byte_bpe.decode(encoded, vocabulary).select(
+    return byte_bpe.round_trip(read_table(spark, data_dir, "documents"), vocabulary).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.btrim(F.to_json("ids"), F.lit("[]")), 256).alias("ids_sha256"),
