@@ -12,12 +12,14 @@ from pyspark.sql import SparkSession
 
 from sigwatch.functions.scores import FIXED_THRESHOLD
 from sigwatch.jobs import corrections
-from sigwatch.jobs.deliveries import engineer_delivery, ingest_delivery
+from sigwatch.jobs.deliveries import engineer_delivery, ingest_delivery, label_delivery
 from sigwatch.jobs.features import engineer_files
 from sigwatch.jobs.scoring import score
 from sigwatch.jobs.submission import make_submission
 from sigwatch.jobs.training import Effort, train
+from sigwatch.jobs.updating import update_detectors
 from sigwatch.model.boosting import Budget
+from sigwatch.model.registry import Registry
 from sigwatch.plans.catalogue import all_queries
 from sigwatch.schema import MissingColumnsError
 from sigwatch.session import build_session
@@ -80,6 +82,17 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
     (engineer_delivery if args.engineer else ingest_delivery)(read_lines(spark, args.files), args.out)
 
 
+def _label(spark: SparkSession, args: Namespace) -> None:
+    """Write one submission per delivered CSV file and saved detector, without training."""
+    label_delivery(read_lines(spark, args.files), Registry.load(spark, args.detectors), args.out)
+
+
+def _update(spark: SparkSession, args: Namespace) -> None:
+    """Add trees to saved detectors from a labelled feature table, and save them anew."""
+    budget = Budget(args.max_trees, args.patience, args.bins)
+    update_detectors(Registry.load(spark, args.detectors), read_dataset(spark, args.features), args.out, budget)
+
+
 def _store(spark: SparkSession, args: Namespace) -> None:
     """Start a stored log that can take corrections, and optionally its stored features."""
     corrections.store_log(read_as_logged(spark, args.source, multiline=args.multiline), args.log)
@@ -178,6 +191,8 @@ def _parser() -> ArgumentParser:
         each.add_argument("--threshold", type=_threshold, default=FIXED_THRESHOLD, help="a number, or 'tuned'")
 
     command("ingest", _ingest, "files", "out").add_argument("--engineer", action="store_true")
+    command("label", _label, "files", "detectors", "out")
+    _add_budget_flags(command("update", _update, "features", "detectors", "out"))
     storing, correcting = command("store", _store, "source", "log"), command("correct", _correct, "updates", "log")
     for each in (storing, correcting):
         each.add_argument("--features", metavar="PATH")

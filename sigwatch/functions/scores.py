@@ -17,6 +17,11 @@ ROW_LOG_LOSS = f"(0 - ln(greatest(if(spoofed = 1, p, 1 - p), {MIN_PROBABILITY}))
 OUTCOMES = ("tn", "fp", "fn", "tp")
 
 
+def probability(log_odds: str) -> str:
+    """The probability that has the given log-odds."""
+    return f"(1 / (1 + exp(-({log_odds}))))"
+
+
 def is_flagged(threshold: float = FIXED_THRESHOLD) -> str:
     """Whether the score ``p`` reaches the threshold."""
     return f"(p >= {float(threshold)!r}d)"

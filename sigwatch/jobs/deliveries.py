@@ -1,4 +1,4 @@
-"""Loading and engineering a whole delivery of receiver CSV files."""
+"""Loading, engineering and labelling a whole delivery of receiver CSV files."""
 
 from __future__ import annotations
 
@@ -7,9 +7,17 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
+from sigwatch.functions.expressions import derive, named
+from sigwatch.functions.scores import FIXED_THRESHOLD
+from sigwatch.model.registry import Registry
 from sigwatch.operators.cleaning import fill_missing, filter_valid
+from sigwatch.operators.encoding import inputs_per_model
 from sigwatch.operators.features import add_features
-from sigwatch.sources.deliveries import Delivery
+from sigwatch.operators.series import Series
+from sigwatch.operators.thresholds import apply_threshold
+from sigwatch.schema import DERIVED_FEATURES
+from sigwatch.sources.csv_files import write_csv
+from sigwatch.sources.deliveries import COLUMNS, Delivery
 from sigwatch.sources.scratch import materialize
 from sigwatch.sources.versions import new_version
 
@@ -44,6 +52,54 @@ def engineer_delivery(lines: DataFrame, out_dir: str) -> DataFrame:
     return spark.read.schema(features.schema).parquet(f"{version.path}/features").select(*features.columns)
 
 
+def label_delivery(lines: DataFrame, registry: Registry, out_dir: str, threshold: float = FIXED_THRESHOLD) -> DataFrame:
+    """Engineer every accepted file on its own, score it with every saved detector, and publish the results together.
+
+    ``submissions`` has a folder of headed ``Id,spoofed`` CSV, in ``Id`` order, per detector and file with valid rows,
+    and ``summary`` has each one's score range and flagged count. ``report`` counts every file's valid, dead and bad
+    lines, and ``quarantine`` holds the bad ones. A rerun publishes a new version in place of the old.
+
+    An input that is neither an ingested nor a derived column is read as a number from the file's column of exactly
+    that name. Returns the ``decisions``, which lead from a submission line back to the delivered one.
+    """
+    spark = lines.sparkSession
+    listed = {name for names in registry.manifests.values() for name in names}
+    others = sorted(listed - {None, "file_id", "line_no", *COLUMNS, *DERIVED_FEATURES})
+    # Spark would take a header such as CN0 for the column cn0, so these columns go by number.
+    extras = {header: f"extra_{place}" for place, header in enumerate(others)}
+    manifests = {model: [extras.get(name, name) for name in names] for model, names in registry.manifests.items()}
+
+    delivery = Delivery.of(lines, extras)
+    delivery = replace(delivery, lines=materialize(delivery.lines))
+    numbered = materialize(_with_submission_ids(filter_valid(delivery.observations())))
+    features = fill_missing(add_features(numbered, ["file_id", "prn"], arrival="line_no"))
+    scored = registry.score(inputs_per_model(features, manifests, registry.categories, ["file_id", "line_no", "id"]))
+    decided = apply_threshold(scored, threshold).select("model_id", "file_id", "line_no", "id", "p", "spoofed")
+
+    with new_version(spark, out_dir, threshold=threshold) as version:
+        decided.write.parquet(f"{version.path}/decisions")
+        decisions = spark.read.schema(decided.schema).parquet(f"{version.path}/decisions")
+        _write_submissions(decisions, version.path)
+        delivery.report().write.parquet(f"{version.path}/report")
+        delivery.quarantine().write.parquet(f"{version.path}/quarantine")
+        _record_files(lines, delivery, version.path)
+    return decisions
+
+
+def _with_submission_ids(valid: DataFrame) -> DataFrame:
+    """Add ``id``: the place in the file by satellite, time and line, rows without a satellite coming last."""
+    order = ["_no_satellite", "prn", "rx_time", "line_no"]
+    series = Series.of(derive(valid, _no_satellite="prn IS NULL"), ["file_id"], order)
+    return series.with_running_sums(place="1").rows.selectExpr(*valid.columns, "place - 1 AS id")
+
+
+def _write_submissions(decisions: DataFrame, folder: str) -> None:
+    keys = ["model_id", "file_id"]
+    write_csv(decisions.selectExpr(*keys, "id AS Id", "spoofed").orderBy(*keys, "Id"), f"{folder}/submissions", keys)
+    summary = decisions.groupBy(*keys).agg(*named(p_min="min(p)", p_max="max(p)", n_flagged="count_if(spoofed = 1)"))
+    summary.write.parquet(f"{folder}/summary")
+
+
 def _record_files(lines: DataFrame, delivery: Delivery, folder: str) -> None:
     rejected = delivery.rejected_files()
     rejected.write.parquet(f"{folder}/rejected_files")

@@ -79,13 +79,19 @@ def input_matrix(features: DataFrame, maps: DataFrame, *other_columns: str) -> D
     return encoded.selectExpr("row_id", *inputs, *other_columns)
 
 
-def inputs_per_model(features: DataFrame, manifests: Mapping[int, Sequence[str | None]], maps: DataFrame) -> DataFrame:
+def inputs_per_model(
+    features: DataFrame,
+    manifests: Mapping[int, Sequence[str | None]],
+    maps: DataFrame,
+    kept: Sequence[str] = ("row_id",),
+) -> DataFrame:
     """Conform every row to each model's feature list and its own codes (``maps`` has a ``model_id``).
 
-    A category is looked up once for all models, so the rows are read and joined only once.
+    A category is looked up once for all models, so the rows are read and joined only once. The ``kept`` columns are
+    carried along, and the last of them should tell rows apart.
     """
     if not manifests:
-        return features.sparkSession.createDataFrame([], "model_id bigint, row_id bigint, inputs array<float>")
+        return features.selectExpr("0L AS model_id", *kept, "array(0f) AS inputs").limit(0)
     texts, columns = text_features(features), dict(features.dtypes)
     codes = checkpoint(
         maps.where(F.col("model_id").isin(list(manifests)))
@@ -96,7 +102,7 @@ def inputs_per_model(features: DataFrame, manifests: Mapping[int, Sequence[str |
         renamed = [F.col(quoted(str(model))).alias(f"_code_{position}_{model}") for model in manifests]
         lookup = codes.where(F.col("column_name") == name).select(F.col("category").alias("_category"), *renamed)
         keyed = features.withColumn("_category", F.col(quoted(name)))
-        features = join_lookup(keyed, lookup, ["_category"]).drop("_category")
+        features = join_lookup(keyed, lookup, ["_category"], spread_by=kept[-1]).drop("_category")
 
     def inputs(model: int) -> str:
         coded = {name: f"float(coalesce(`_code_{position}_{model}`, 0))" for position, name in enumerate(texts)}
@@ -104,5 +110,5 @@ def inputs_per_model(features: DataFrame, manifests: Mapping[int, Sequence[str |
         values = ", ".join(coded.get(name, sql) for name, sql in zip(manifests[model], plain))
         return f"struct({model}L AS model_id, CAST(array({values}) AS array<float>) AS inputs)"
 
-    per_model = features.selectExpr("row_id", f"inline(array({', '.join(map(inputs, manifests))}))")
-    return per_model.select("model_id", "row_id", "inputs")
+    per_model = features.selectExpr(*kept, f"inline(array({', '.join(map(inputs, manifests))}))")
+    return per_model.select("model_id", *kept, "inputs")

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sigwatch.jobs.deliveries import engineer_delivery, ingest_delivery
+from sigwatch.jobs.deliveries import engineer_delivery, ingest_delivery, label_delivery
+from sigwatch.model.registry import Registry
 from sigwatch.schema import DERIVED_FEATURES
-from sigwatch.sources.deliveries import Delivery
+from sigwatch.sources.deliveries import Delivery, infer_columns
 from sigwatch.sources.scratch import scratch_path
 from sigwatch.sources.tables import read_table
 
@@ -25,3 +26,14 @@ def engineer_each_file(spark: SparkSession, data_dir: str, out_dir: str | None =
     """The features of a whole delivery in one run, with no previous row or statistic crossing between files."""
     features = engineer_delivery(read_table(spark, data_dir, "csv_lines"), out_dir or scratch_path(spark, "delivery"))
     return features.select("file_id", "line_no", "prn", "rx_time", *DERIVED_FEATURES)
+
+
+def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each delivered column is numeric or text, judged by all its values, and how training would use it."""
+    return infer_columns(read_table(spark, data_dir, "csv_lines"))
+
+
+def label_delivered_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """From raw files to one submission per file and saved detector, without any training."""
+    lines, registry = read_table(spark, data_dir, "csv_lines"), Registry.load(spark, data_dir)
+    return label_delivery(lines, registry, out_dir or scratch_path(spark, "delivery"))

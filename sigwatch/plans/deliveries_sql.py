@@ -1,6 +1,6 @@
 """What the delivery queries return, in plain SQL."""
 
-from sigwatch.plans.shared_sql import DERIVED, VALID, each, number, with_features
+from sigwatch.plans.shared_sql import DERIVED, MEASURED, VALID, each, number, with_features
 
 _REQUIRED = "PRN RX_time TOW Carrier_Doppler_hz Pseudorange_m Carrier_phase EC LC PC PIP PQP CN0".split()
 _FIELD = """("([^"]|"")*"|[^",]*)"""
@@ -52,3 +52,49 @@ FROM files LEFT JOIN lines USING (file_id) GROUP BY file_id, accepted, missing,
 ENGINEER_EACH_FILE = f"""
 SELECT file_id, line_no, coalesce(prn, 0) AS prn, rx_time, {each("@", DERIVED)}
 FROM {with_features(f"(SELECT * FROM ({INGEST_CSV_FILES}) WHERE {VALID})", "file_id, prn", "line_no")}"""
+
+_MISSING = "|N/A|n/a|NA|<NA>|#NA|#N/A|#N/A N/A|NaN|nan|-NaN|-nan|NULL|null|None|1.#IND|-1.#IND|1.#QNAN|-1.#QNAN"
+
+INFER_CSV_SCHEMA = f"""{_PARSED},
+header_fields AS (
+    SELECT file_id, unnest(range(len(names)))::INT AS column_pos, unnest(names) AS column_name FROM files),
+cells AS (
+    SELECT header_fields.*, CASE WHEN line_no IS NOT NULL THEN coalesce(fields[column_pos + 1], '') END AS cell
+    FROM header_fields
+    LEFT JOIN (SELECT * FROM lines JOIN split USING (file_id, line_no) WHERE NOT is_bad) USING (file_id)),
+counts AS (
+    SELECT file_id, column_pos, column_name, count(*) FILTER (cell IN {tuple(_MISSING.split("|"))}) AS n_missing,
+        count({number("cell")}) AS n_number, count(cell) - n_missing - n_number AS n_text
+    FROM cells GROUP BY file_id, column_pos, column_name)
+SELECT *, CASE WHEN n_text > 0 THEN 'text' WHEN n_number > 0 THEN 'number' ELSE 'empty' END AS inferred_type,
+    CASE WHEN column_name = 'spoofed' THEN 'label' WHEN column_name IN ('time', 'RX_time', 'TOW') THEN 'excluded'
+        WHEN n_text > 0 AND column_name NOT IN {tuple(_REQUIRED[3:])} THEN 'category' ELSE 'numeric' END AS model_role
+FROM counts"""
+
+_CODE = """WHEN '@' THEN (SELECT code FROM saved_categories codes WHERE codes.model_id = listed.model_id
+        AND column_name = '@' AND category = coalesce(@, '0'))::FLOAT"""
+_VALID_LINES = f"(SELECT * FROM lines WHERE in_accepted AND NOT is_bad AND {VALID})"
+_NUMERIC = ["file_id", "line_no", "prn", "spoofed", *MEASURED, *DERIVED]
+
+LABEL_DELIVERED_FILES = f"""{_PARSED.replace("WITH", "WITH RECURSIVE", 1)},
+engineered AS (
+    SELECT *, row_number() OVER (PARTITION BY file_id ORDER BY prn NULLS LAST, rx_time, line_no) - 1 AS id
+    FROM {with_features(_VALID_LINES, "file_id, prn", "line_no")}),
+inputs AS (
+    SELECT model_id, file_id, line_no, feature,
+        CASE feature {each(_CODE, ["channel", "lock_state"], " ")} {each("WHEN '@' THEN @::FLOAT", _NUMERIC, " ")}
+            ELSE ({number("fields[list_position(names, feature)]")})::FLOAT END AS input
+    FROM engineered JOIN split USING (file_id, line_no) JOIN files USING (file_id),
+        (SELECT model_id, unnest(list_distinct(feature_names)) AS feature FROM saved_models) listed),
+walked AS (
+    SELECT file_id, line_no, id, roots.*
+    FROM engineered, (SELECT * FROM saved_trees SEMI JOIN saved_models USING (model_id) WHERE node_no = 1) roots
+    UNION ALL
+    SELECT file_id, line_no, id, child.*
+    FROM (SELECT *, 2 * node_no + (isnan(split_value) OR coalesce(input, 0) >= split_value)::INT AS next_no
+          FROM walked LEFT JOIN inputs USING (model_id, file_id, line_no, feature) WHERE feature IS NOT NULL) parent
+    JOIN saved_trees child
+        ON child.model_id = parent.model_id AND child.tree_no = parent.tree_no AND child.node_no = next_no)
+SELECT model_id, file_id, line_no, id, 1 / (1 + exp(-sum(reached))) AS p, (p >= 0.18e0)::INT AS spoofed
+FROM (SELECT model_id, file_id, line_no, id, tree_no, arg_max(node_value, node_no) AS reached FROM walked GROUP BY ALL)
+GROUP BY model_id, file_id, line_no, id"""

@@ -6,9 +6,11 @@ own header, and broken lines are set aside instead of guessed at.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sigwatch.functions.expressions import computed_once, derive, named
 from sigwatch.functions.numbers import or_zero, parse_number
@@ -21,6 +23,15 @@ from sigwatch.sources.scratch import checkpoint
 HEADERS = ("channel", *REQUIRED_HEADERS, "lock_state", "spoofed")
 COLUMNS = tuple(header.lower() for header in HEADERS)
 
+# The headers of a log's clocks, which are never model inputs.
+CLOCK_HEADERS = ("time", "RX_time", "TOW")
+# What spreadsheets, databases and C runtimes write for a missing value.
+MISSING_VALUE_TEXTS = (
+    *("", "N/A", "n/a", "NA", "<NA>", "#NA", "#N/A", "#N/A N/A", "NaN", "nan", "-NaN", "-nan", "NULL", "null", "None"),
+    *("1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN"),
+)
+_IS_BAD = "(fields IS NULL OR size(fields) > n_names)"
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The files at a path as a delivery. ``file_id`` is a hash of ``file_name``; large files are read in parallel."""
@@ -43,17 +54,19 @@ class Delivery:
     lines: DataFrame
 
     @classmethod
-    def of(cls, delivered: DataFrame) -> Delivery:
-        """Find every file's header, which is its lowest line, and read the other lines by it."""
-        text = r"if(endswith(line_text, '\r'), left(line_text, length(line_text) - 1), line_text)"
-        delivered = delivered.selectExpr("file_id", "line_no", f"{text} AS line_text")
-        layouts = checkpoint(_layouts(delivered))
-        lines = join_lookup(delivered.where("line_text <> ''").distinct(), layouts, ["file_id"], "inner", "line_no")
-        return cls(layouts.select("file_id", "accepted", "missing_columns", "has_label"), _typed(lines))
+    def of(cls, delivered: DataFrame, numbers: Mapping[str, str] | None = None) -> Delivery:
+        """Find every file's header, which is its lowest line, and read the other lines by it.
+
+        ``numbers`` gives further headers to read like measurements, each with the name of its column.
+        """
+        numbers = numbers or {}
+        layouts, lines = _split(delivered, [*HEADERS, *numbers])
+        verdicts = layouts.select("file_id", "accepted", "missing_columns", "has_label")
+        return cls(verdicts, _typed(lines, list(numbers.values())))
 
     def observations(self) -> DataFrame:
         """The good lines of the accepted files, dead rows included."""
-        return self.lines.where("accepted AND NOT is_bad").select("file_id", "line_no", *COLUMNS)
+        return self.lines.where("accepted AND NOT is_bad").drop("line_text", "accepted", "is_bad")
 
     def quarantine(self) -> DataFrame:
         """The lines of accepted files that have broken quoting or more fields than the header."""
@@ -75,36 +88,73 @@ class Delivery:
         )
 
 
-def _layouts(delivered: DataFrame) -> DataFrame:
-    """Per file, its verdict and where each known column lies, read from its header without a byte-order mark."""
+def infer_columns(delivered: DataFrame) -> DataFrame:
+    """For each field of every well-formed header: counts of its values, its type and its role in training.
+
+    Every good data line has a say, in rejected files too. Missing values never make a column text.
+    """
+    layouts, lines = _split(delivered, HEADERS)
+    padded = "concat(fields, array_repeat('', n_names - size(fields)))"
+    cells = lines.where(f"NOT {_IS_BAD}").selectExpr("file_id", f"posexplode({padded}) AS (column_pos, field)")
+    present = f"if({parse_number('value')} IS NULL, 'text', 'number')"
+    cells = derive(cells, value=unquote("field"))
+    cells = derive(cells, kind=f"if(value IN {MISSING_VALUE_TEXTS}, 'missing', {present})")
+    counted = {f"n_{kind}": f"count_if(kind = '{kind}')" for kind in ("missing", "number", "text")}
+    counts = cells.groupBy("file_id", "column_pos").agg(*named(**counted))
+
+    columns = layouts.selectExpr("file_id", "posexplode(names) AS (column_pos, column_name)")
+    measured = tuple(header for header in REQUIRED_HEADERS if header.lower() in MEASUREMENTS)
+    return derive(
+        columns.join(counts, ["file_id", "column_pos"], "left").fillna(0, list(counted)),
+        inferred_type="CASE WHEN n_text > 0 THEN 'text' WHEN n_number > 0 THEN 'number' ELSE 'empty' END",
+        model_role=f"""CASE WHEN column_name = 'spoofed' THEN 'label'
+            WHEN column_name IN {CLOCK_HEADERS} THEN 'excluded'
+            WHEN column_name IN {measured} OR n_text = 0 THEN 'numeric' ELSE 'category' END""",
+    )
+
+
+def _split(delivered: DataFrame, wanted: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Each file's layout, and each non-empty data line once, with that layout and its ``fields``."""
+    text = r"if(endswith(line_text, '\r'), left(line_text, length(line_text) - 1), line_text)"
+    delivered = delivered.selectExpr("file_id", "line_no", f"{text} AS line_text")
+    layouts = checkpoint(_layouts(delivered, wanted))
+    filled = delivered.where("line_text <> ''").distinct()
+    lines = join_lookup(filled, layouts.drop("names"), ["file_id"], "inner", "line_no").where("line_no > header_no")
+    return layouts, computed_once(derive(lines, fields=split_fields("line_text")), "fields")
+
+
+def _layouts(delivered: DataFrame, wanted: Sequence[str]) -> DataFrame:
+    """Per file, its verdict and where each wanted column lies, read from its header without a byte-order mark."""
     headers = delivered.groupBy("file_id").agg(
         *named(header_no="min(line_no)", header=r"regexp_replace(min_by(line_text, line_no), r'\A\x{FEFF}', '')")
     )
     names = f"transform(coalesce({split_fields('header')}, array()), name -> {unquote('name')})"
     missing = f"array_except(array{REQUIRED_HEADERS}, names)"
-    return derive(headers, names=names).selectExpr(
+    headers = derive(headers, names=names).withColumn("wanted", F.lit(list(wanted)))
+    return headers.selectExpr(
         "file_id",
         "header_no",
+        "names",
         "size(names) AS n_names",
-        f"transform(array{HEADERS}, name -> int(array_position(names, name)) - 1) AS places",
+        "transform(wanted, name -> int(array_position(names, name)) - 1) AS places",
         f"size({missing}) = 0 AS accepted",
         f"array_join({missing}, ',') AS missing_columns",
         "array_contains(names, 'spoofed') AS has_label",
     )
 
 
-def _typed(lines: DataFrame) -> DataFrame:
+def _typed(lines: DataFrame, numbers: Sequence[str]) -> DataFrame:
     def digits(name: str, kind: str) -> str:
         return rf"if({name} RLIKE r'\A[0-9]{{1,9}}\z', try_cast({name} AS {kind}), NULL)"
 
-    split = computed_once(derive(lines.where("line_no > header_no"), fields=split_fields("line_text")), "fields")
-    picked = derive(split, **{name: f"get(fields, places[{place}])" for place, name in enumerate(COLUMNS)})
+    columns = [*COLUMNS, *numbers]
+    picked = derive(lines, **{name: f"get(fields, places[{place}])" for place, name in enumerate(columns)})
     return derive(
-        derive(picked, **{name: unquote(name) for name in COLUMNS}),
-        is_bad="fields IS NULL OR size(fields) > n_names",
+        derive(picked, **{name: unquote(name) for name in columns}),
+        is_bad=_IS_BAD,
         channel="nullif(channel, '')",
         lock_state="nullif(lock_state, '')",
         prn=digits("prn", "bigint"),
         spoofed=digits("spoofed", "int"),
-        **{name: or_zero(parse_number(name)) for name in MEASUREMENTS},
-    ).selectExpr("file_id", "line_no", "if(is_bad, line_text, NULL) AS line_text", "accepted", "is_bad", *COLUMNS)
+        **{name: or_zero(parse_number(name)) for name in (*MEASUREMENTS, *numbers)},
+    ).selectExpr("file_id", "line_no", "if(is_bad, line_text, NULL) AS line_text", "accepted", "is_bad", *columns)

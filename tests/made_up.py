@@ -11,6 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from sigwatch.model.registry import NODE_SCHEMA
 from sigwatch.model.tuning import SETTINGS_SCHEMA
 from sigwatch.schema import (
     LABELLED_OBSERVATION_SCHEMA,
@@ -30,6 +31,7 @@ SCHEMAS = {
     "tuning_trials": f"trial_id bigint, study_id bigint, trial_no int, {SETTINGS_SCHEMA}",
     "saved_models": "model_id bigint, model_name string, threshold double, feature_names array<string>",
     "saved_categories": "model_id bigint, column_name string, category string, code int",
+    "saved_trees": NODE_SCHEMA,
 }
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -162,9 +164,26 @@ def hostile_tables(seed: int) -> dict[str, list[dict]]:
             for model, column in ((1, "channel"), (1, "lock_state"), (4, "channel"), (8, "channel"), (4, "prn"))
             for code, category in enumerate(["0", "ch1", " ch1", "locked", "🛰", "7"])
         ],
+        "saved_trees": _hostile_trees(chance),
     }
 
 
+def _hostile_trees(chance: random.Random) -> list[dict]:
+    """Trees with missing nodes, half-written tests, unlisted inputs and splits exactly on common values."""
+    splits = {"lock_state": [1.0, 4.0], "channel": [1.0, 2.0], "CN0": [44.0, 46.5], "row_id": [400.0], "other": [0.0]}
+    splits |= {"correlator_ratio": [1.0, math.inf], "pseudorange_m": [20985472.0], "prn": [2.0, 7.0, math.nan, None]}
+    names = list(splits)
+    nodes = []
+    for model, tested in ((1, names[:5]), (2, names), (-3, names[4:]), (8, names)):
+        for tree_no in range(6):
+            for node_no in chance.sample(range(1, 16), 14) if tree_no else [1]:
+                feature = chance.choice(tested) if tree_no and node_no < 8 else None
+                split_value, node_value = chance.choice(splits.get(feature, [None, 1.0])), chance.randint(-70, 40) / 64
+                node = dict(model_id=model, tree_no=tree_no, node_no=node_no)
+                nodes.append(node | dict(feature=feature, split_value=split_value, node_value=node_value))
+    return nodes
+
+
 def _hostile_lines(chance: random.Random) -> list[dict]:
     def field(text: object) -> str:
         text = "" if text is None else str(text).replace("\n", "")
