@@ -125,16 +125,32 @@ def test_a_saved_split_sends_every_float_the_way_that_the_learner_did(threshold)
     assert float(np.nextafter(above, np.float32(-np.inf))) <= threshold < float(above)
 
 
+def test_added_trees_do_not_inflate_calibrated_scores_and_end_with_patience(spark):
+    labels = "int(id % 5 = 0) AS spoofed", "if(id < 100, 'train', 'validation') AS subset"
+    calibrated = spark.range(200, numPartitions=1).selectExpr("0f AS a", "ln(0.25d) AS log_odds", *labels)
+    _, losses = boosting.extend_trees(calibrated, ["a"], updating.UPDATE_SETTINGS, Budget(2))
+    assert losses == pytest.approx([losses[0]] * 3)
+
+    misleading = calibrated.selectExpr("*", "float(if(subset = 'train', spoofed, 1 - spoofed)) AS b")
+    terms, losses = boosting.extend_trees(misleading, ["b"], updating.UPDATE_SETTINGS, Budget(patience=2))
+    assert terms == [] and len(losses) == 3
+
+
 def test_an_update_stops_by_patience_resumes_and_saves_what_it_scored_with(spark, hostile_dir, tmp_path, monkeypatch):
-    grown, grow, budget, out = [], boosting.newton_tree, Budget(4, patience=2, max_bins=16), str(tmp_path)
+    grown, grow, budget, out = [], boosting.newton_tree, Budget(4, patience=2, max_bins=16), str(tmp_path / "out")
     monkeypatch.setattr(boosting, "newton_tree", lambda *arguments: grown.append(1) or grow(*arguments))
+    split, tables = sorted(inputs.stratified_split(spark, hostile_dir).collect()), made_up.hostile_tables(seed=1)
+    # Detector 2 has no inputs, so no tree can improve on the validation rows' own odds.
+    share = np.mean([row.spoofed for row in split if row.subset == "validation"])
+    unbeatable = Node(2, 0, 1, None, None, math.log(share / (1 - share))).asDict()
+    tables["saved_trees"] = [unbeatable, *(node for node in tables["saved_trees"] if node["model_id"] != 2)]
+    data_dir = made_up.write_tables(tmp_path / "data", tables)
 
     def update():
-        result = modelling.update_saved_detectors(spark, hostile_dir, out, budget)
+        result = modelling.update_saved_detectors(spark, data_dir, out, budget)
         return result.toPandas().sort_values(["model_id", "row_id"], ignore_index=True)
 
     rows, losses = update(), latest_version(spark, out).notes["losses"]
-    split = sorted(inputs.stratified_split(spark, hostile_dir).collect())
     assert set(rows.model_id) == {1, 2, -3} and rows.n_kept.min() < 2 < rows.n_kept.max()
     for model, own in rows.groupby("model_id"):
         curve, [(n_kept, n_grown)] = losses[str(model)], set(zip(own.n_kept, own.n_grown))
@@ -142,9 +158,9 @@ def test_an_update_stops_by_patience_resumes_and_saves_what_it_scored_with(spark
         assert (log_loss(own, "p_before"), log_loss(own, "p_after")) == pytest.approx((curve[0], min(curve)))
         assert list(zip(own.row_id, own.spoofed, own.subset)) == split
 
-    before, after = Registry.load(spark, hostile_dir), Registry.load(spark, out)
+    before, after = Registry.load(spark, data_dir), Registry.load(spark, out)
     assert before.trees.exceptAll(after.trees).isEmpty() and before.manifests == after.manifests
-    rescored = after.score(after.inputs(engineer(read_log(spark, hostile_dir, "train"))))
+    rescored = after.score(after.inputs(engineer(read_log(spark, data_dir, "train"))))
     assert [row.p for row in rescored.orderBy("model_id", "row_id").collect()] == rows.p_after.tolist()
 
     assert update().equals(rows)
