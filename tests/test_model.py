@@ -60,6 +60,14 @@ def unlabelled(spark, sample_dir):
     return materialize(engineer(read_log(spark, sample_dir, "test")))
 
 
+@pytest.fixture
+def vectors_built(monkeypatch):
+    """One entry for every time that input vectors are built from columns."""
+    built, build = [], boosting.array_to_vector
+    monkeypatch.setattr(boosting, "array_to_vector", lambda values: built.append(1) or build(values))
+    return built
+
+
 def assert_consistent_and_useful(row) -> None:
     assert row.weighted_f1 == pytest.approx(f1_of_counts(row.tn, row.fp, row.fn, row.tp))
     assert row.weighted_f1 > f1_of_counts(row.tn + row.fp, 0, row.fn + row.tp, 0)
@@ -268,6 +276,11 @@ def test_cross_validation_holds_every_row_out_once(training):
         assert_consistent_and_useful(fold)
 
 
+def test_the_folds_share_their_input_vectors(training, vectors_built):
+    assert cross_validate(training, Settings(), Budget(1, max_bins=16), folds=2).count() == 2
+    assert len(vectors_built) == 1
+
+
 def test_ablation_compares_each_group_with_the_full_detector(training):
     rows = {row.left_out: row for row in ablate(training, Settings(), SHORT).collect()}
     assert [row.n_features for row in rows.values()] == [31, 27, 26, 28, 30, 25, 12]
