@@ -267,6 +267,14 @@ def test_tuning_marks_the_first_best_trial(spark, tiny_dir):
     assert_consistent_and_useful(best)
 
 
+def test_the_trials_share_their_input_vectors_and_equal_separate_fits(training, vectors_built):
+    budget = Budget(2, max_bins=16)
+    trial = tuning.search(training, budget, 2)[0]
+    assert len(vectors_built) == 1
+    alone = fit_trees(training.matrix, training.feature_names, tuning.settings_of(trial), budget)
+    assert alone.validate(training.matrix).asDict().items() <= trial.items()
+
+
 def test_cross_validation_holds_every_row_out_once(training):
     folds = cross_validate(training, Settings(), SHORT).collect()
     n_rows, n_spoofed = training.matrix.selectExpr("count(*)", "sum(spoofed)").first()
