@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -13,7 +14,7 @@ Change = tuple[int, float]
 
 
 class Forest(NamedTuple):
-    """The nodes of some trees as parallel arrays. A step that a tree does not allow leads back to the same node."""
+    """Nodes as parallel arrays, tree after tree. A step that a tree does not allow leads back to the same node."""
 
     roots: np.ndarray
     tested: np.ndarray
@@ -25,6 +26,7 @@ class Forest(NamedTuple):
     @classmethod
     def of(cls, nodes: Sequence[Row], feature_names: Sequence[str | None]) -> Forest:
         """Link one model's nodes. Node 1 is a tree's root, and the children of node n are 2n and 2n + 1."""
+        nodes = sorted(nodes, key=lambda node: (node.tree_no, node.node_no))
         places = {(node.tree_no, node.node_no): at for at, node in enumerate(nodes)}
         positions = {name: feature_names.index(name) for name in feature_names if name is not None}
 
@@ -34,8 +36,8 @@ class Forest(NamedTuple):
             return own if is_leaf else places.get((node.tree_no, 2 * node.node_no + side), own)
 
         return cls(
-            np.array([at for (_, node_no), at in sorted(places.items()) if node_no == 1], int),
-            np.array([positions.get(node.feature, -1) for node in nodes], int),
+            np.array([at for (_, node_no), at in places.items() if node_no == 1], int),
+            np.array([positions.get(node.feature, len(feature_names)) for node in nodes], int),
             np.array([node.split_value for node in nodes], float),
             *(np.array([child(node, side) for node in nodes], int) for side in (0, 1)),
             np.array([node.node_value for node in nodes], float),
@@ -44,37 +46,65 @@ class Forest(NamedTuple):
     def log_odds(self, inputs: np.ndarray, changes: Sequence[Change] = ()) -> np.ndarray:
         """Each row's sum over all trees: first as it is, then with each change on its own."""
         # A name that the model does not list reads the added column of zeros.
-        matrix = np.column_stack([inputs, np.zeros(len(inputs))])
-        positions, replacements = np.array(changes).reshape(-1, 2).T
-        totals = np.zeros((len(matrix), 1 + len(changes)))
-        for root in self.roots:
-            totals += self._outcomes(root, matrix, positions.astype(int), replacements)
+        matrix = np.ascontiguousarray(np.column_stack([inputs, np.zeros(len(inputs))]))
+        # No node tests position -1, so that change leaves the row as it is.
+        positions, replacements = np.array([(-1, 0.0), *changes]).T
+        totals = np.zeros((len(matrix), len(positions)))
+        for root, end in pairwise([*self.roots, len(self.values)]):
+            totals += self._tree(root, end)._outcomes(matrix, positions, replacements)
         return totals
 
-    def _outcomes(self, root: int, matrix: np.ndarray, positions: np.ndarray, replacements: np.ndarray) -> np.ndarray:
-        """One tree's values. A row walks again only for the changes to an input that its own path tests."""
-        on_path = np.zeros(matrix.shape, bool)
-
-        def as_logged(walkers: np.ndarray, tested: np.ndarray) -> np.ndarray:
-            on_path[walkers, tested] = True
-            return matrix[walkers, tested]
-
-        outcomes = np.repeat(self._walk(root, len(matrix), as_logged)[:, None], 1 + len(positions), axis=1)
-        rows, changes = np.nonzero(on_path[:, positions])
-
-        def as_changed(walkers: np.ndarray, tested: np.ndarray) -> np.ndarray:
-            own = changes[walkers]
-            return np.where(tested == positions[own], replacements[own], matrix[rows[walkers], tested])
-
-        outcomes[rows, 1 + changes] = self._walk(root, len(rows), as_changed)
+    def _tree(self, root: int, end: int) -> Forest:
+        tested, bounds, lefts, rights, values = (array[root:end] for array in self[1:])
+        return Forest(np.zeros(1, int), tested, bounds, lefts - root, rights - root, values)
+
+    def _outcomes(self, matrix: np.ndarray, positions: np.ndarray, replacements: np.ndarray) -> np.ndarray:
+        """A single tree's values. A changed row walks only from where it leaves the path of the unchanged one."""
+        width, nodes = len(positions), np.arange(len(self.values))
+        children = np.column_stack([self.rights, self.lefts])
+        stops = _walk(matrix, np.arange(len(matrix)), np.zeros(len(matrix), int), self.tested, self.bounds, children)
+        if width == 1:
+            return self.values[stops, None]
+
+        is_forced = self.tested[:, None] == positions
+        forced = np.where(replacements < self.bounds[:, None], self.lefts[:, None], self.rights[:, None])
+        exits = self._exits(is_forced, forced)
+        has_child = (children != nodes[:, None]).any(axis=1)
+        outcomes = self.values[exits].take(stops, axis=0)
+        unsettled = np.flatnonzero((has_child[exits] & (exits != nodes[:, None])).take(stops, axis=0))
+        rows = unsettled // width
+        changes = unsettled - rows * width
+
+        # Each change has a copy of the tree, in which both sides of a test of its input lead to the forced child.
+        copies = np.where(is_forced[..., None], forced[..., None], children[:, None])
+        copies = copies * width + np.arange(width)[:, None]
+        starts = exits.take(stops.take(rows) * width + changes) * width + changes
+        ends = _walk(matrix, rows, starts, self.tested.repeat(width), self.bounds.repeat(width), copies)
+        outcomes.ravel()[unsettled] = self.values.take(ends // width)
         return outcomes
 
-    def _walk(self, root: int, count: int, read: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
-        """The value of the node at which each of ``count`` walkers stops. ``read`` gives the inputs that they meet."""
-        walkers, at, stops = np.arange(count), np.full(count, root), np.full(count, root)
-        while len(walkers):
-            reached = np.where(read(walkers, self.tested[at]) < self.bounds[at], self.lefts[at], self.rights[at])
-            moved = reached != at
-            walkers, at = walkers[moved], reached[moved]
-            stops[walkers] = at
-        return self.values[stops]
+    def _exits(self, is_forced: np.ndarray, forced: np.ndarray) -> np.ndarray:
+        """Per node of a single tree and change: where it first leads off the path to that node, or else the node."""
+        exits, level = np.zeros(forced.shape, int), self.roots
+        while len(level):
+            parents, children = np.concatenate([level, level]), np.concatenate([self.lefts[level], self.rights[level]])
+            parents, level = parents[children != parents], children[children != parents]
+            step = np.where(is_forced[parents], forced[parents], level[:, None])
+            exits[level] = np.where(exits[parents] == parents[:, None], step, exits[parents])
+        # A row that stopped for lack of one child may be led on to the other.
+        return np.where(is_forced & (exits == np.arange(len(exits))[:, None]), forced, exits)
+
+
+def _walk(
+    matrix: np.ndarray, rows: np.ndarray, at: np.ndarray, tested: np.ndarray, bounds: np.ndarray, children: np.ndarray
+) -> np.ndarray:
+    """The nodes at which rows stop if they start at ``at``. ``children`` holds each node's right, then left child."""
+    walkers, offsets, stops = np.arange(len(at)), rows * matrix.shape[1], at.copy()
+    while len(walkers):
+        # Setting finished walkers aside costs as much as a step, and a further step leaves them where they are.
+        for _ in range(2):
+            before, at = at, children.take(2 * at + (matrix.take(offsets + tested.take(at)) < bounds.take(at)))
+        stops[walkers] = at
+        moved = np.flatnonzero(at != before)
+        walkers, offsets, at = walkers.take(moved), offsets.take(moved), at.take(moved)
+    return stops

@@ -11,7 +11,7 @@ from pyspark.sql import Row
 
 from sigwatch.cli import main
 from sigwatch.jobs import updating
-from sigwatch.model import boosting
+from sigwatch.model import boosting, forest
 from sigwatch.model.boosting import Budget
 from sigwatch.model.forest import Forest
 from sigwatch.model.registry import Registry
@@ -57,6 +57,36 @@ def test_where_a_row_stops():
     ]
 
 
+def test_only_rows_that_a_change_leads_off_their_path_walk_again(monkeypatch):
+    walked, walk = [], forest._walk
+    monkeypatch.setattr(forest, "_walk", lambda *arguments: walked.append(arguments[1].tolist()) or walk(*arguments))
+    nodes = [Node(1, 0, 1, "a", 0.0, 0.0), Node(1, 0, 3, "b", 0.0, 0.0)]
+    nodes += [Node(1, 0, number, None, None, float(number)) for number in (2, 6, 7)]
+    rows, changes = np.array([[1.0, 1.0], [-1.0, -1.0]]), [(0, 5.0), (0, -5.0), (1, 5.0)]
+    assert Forest.of(nodes, ["a", "b"]).log_odds(rows, changes).tolist() == [[7, 7, 2, 7], [2, 6, 2, 2]]
+    assert walked == [[0, 1], [1]]
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_changed_rows_score_as_if_walked_node_by_node_in_trees_with_gaps(seed):
+    random, names = np.random.default_rng(seed), ["a", "b", "c"]
+    tests = [*names * 4, "unlisted", None]
+    nodes = [
+        Node(1, tree_no, int(number), random.choice(tests), float(random.integers(-2, 3)), random.normal())
+        for tree_no in (2, 0, 1)
+        for number in random.permutation(63)[:57] + 1
+    ]
+    rows = random.choice([-math.inf, -2, -1, 0, 1, 2, math.inf], (40, 3))
+    changes = [(position, value) for position in range(3) for value in (-1.0, 0.5, 2.0)]
+    by_number = {(node.tree_no, node.node_no): node for node in nodes}
+    expected = [
+        [walked_probability(by_number, dict(zip(names, row)) | {names[at]: value}) for at, value in changes]
+        for row in rows
+    ]
+    found = 1 / (1 + np.exp(-Forest.of(nodes, names).log_odds(rows, changes)[:, 1:]))
+    assert found == pytest.approx(np.array(expected), abs=1e-12)
+
+
 @pytest.mark.parametrize("broadcast_limit", [1 << 20, 4000])
 def test_response_curves_equal_rescoring_every_row(spark, configure, hostile_dir, broadcast_limit):
     configure(BROADCAST_LIMIT_SETTING, broadcast_limit)
