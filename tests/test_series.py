@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from sigwatch.operators.blocks import BLOCK, MIN_ROWS_SETTING, CutPoints
 from sigwatch.operators.lookup import BROADCAST_LIMIT_SETTING, fits_broadcast, join_lookup
 from sigwatch.operators.ranks import exact_medians, number_rows, row_at_share
+from sigwatch.operators.running import moving_statistics
 from sigwatch.operators.series import Series, before, through, whole
 from tests.comparison import assert_same_rows
 
@@ -97,3 +98,12 @@ def test_a_lookup_too_large_to_broadcast_spreads_the_hot_key(spark, skewed, conf
         assert_same_rows(join_lookup(skewed, lookup, KEYS, how).collect(), skewed.join(lookup, KEYS, how).collect())
     tasks = join_lookup(skewed, lookup, KEYS).groupBy(F.spark_partition_id()).count()
     assert max(row["count"] for row in tasks.collect()) < N_ROWS / 6
+
+
+def test_moving_statistics_take_more_tasks_for_more_rows(spark, monkeypatch):
+    timed = spark.range(N_ROWS).selectExpr("id AS row_id", "id % 2 AS prn", "id / 20 AS rx_time", "id % 17 / 4 AS cn0")
+    expected = moving_statistics(timed, 5, cn0="cn0").collect()
+    monkeypatch.setattr("sigwatch.operators.blocks.ROWS_PER_TASK", 1000)
+    found = moving_statistics(timed, 5, cn0="cn0")
+    assert_same_rows(found.collect(), expected)
+    assert found.rdd.getNumPartitions() == 2 * N_ROWS // 1000
