@@ -1,6 +1,6 @@
 """Exact rank statistics and approximate percentiles of whole columns.
 
-Equal values are always counted before they are put in order, so a very common value never fills a block.
+Common values are counted before they are put in order, so none of them ever fills a block.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from sigwatch.functions.expressions import derive, named
 from sigwatch.functions.moments import precise_mean
 from sigwatch.functions.numbers import is_finite, share
-from sigwatch.operators.blocks import CutPoints
+from sigwatch.operators.blocks import BLOCK, CutPoints, deal_blocks
 from sigwatch.operators.lookup import join_lookup
 from sigwatch.operators.series import Series, before, through, whole
 from sigwatch.sources.scratch import checkpoint
@@ -165,10 +165,21 @@ def _roc_areas(values: DataFrame) -> DataFrame:
 
 
 def _tally(stored: DataFrame, keys: Sequence[str], value: str, /, **groups: str) -> Series:
-    """The distinct values in order, with the count ``n_<name>`` of the rows that meet each named condition."""
-    counts = named(**{f"n_{name}": f"count_if({condition})" for name, condition in groups.items()})
-    tally = stored.groupBy(*keys, value).agg(*counts)
-    return Series(CutPoints.of(stored, [*keys, value]).assign(tally), tuple(keys), (value,))
+    """The distinct values in order, with the count ``n_<name>`` of the rows that meet each named condition.
+
+    A value that could fill a block is among the cut points, and only those are counted before the shuffle. The others
+    are counted inside their blocks, so no task holds a table of all the values that it reads.
+    """
+    columns = [*keys, value]
+    cuts = CutPoints.of(stored, columns)
+    marks = {f"n_{name}": f"if({condition}, 1L, 0L)" for name, condition in groups.items()}
+    marked, sums = stored.select(*columns, *named(**marks)), named(**{name: f"sum({name})" for name in marks})
+    ends = F.broadcast(cuts.table(stored.sparkSession))
+    is_end = [marked[name].eqNullSafe(ends[name]) for name in columns]
+    common = marked.join(ends, is_end, "left_semi").groupBy(*columns).agg(*sums)
+    blocked = cuts.assign(marked.join(ends, is_end, "left_anti").unionByName(common))
+    tally = deal_blocks(blocked, keys, cuts.n_rows).groupBy(*keys, BLOCK, value).agg(*sums)
+    return Series(tally, tuple(keys), (value,), n_rows=cuts.n_rows)
 
 
 def _summed(rows: DataFrame, groups: Sequence[str], frame: WindowSpec, suffix: str = "") -> DataFrame:

@@ -11,6 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from sigwatch.operators import blocks, distributions
 from sigwatch.operators.calibration import calibrate, pool_violators
 from sigwatch.operators.clipping import sigma_clip
 from sigwatch.operators.correlation import column_correlations, satellite_correlations
@@ -162,3 +163,23 @@ def test_drift_finds_a_distance_that_lies_inside_a_block(spark):
     found = distribution_drift(spark.createDataFrame(frame.assign(never=np.inf)), ["x", "never"]).collect()
     expected = [("x", 20_000, 9_000, np.abs(shares[0] - shares[1]).max(), outside), ("never", 0, 0, None, None)]
     assert_same_rows(found, expected)
+
+
+def test_drift_is_exact_in_small_tasks_although_one_value_holds_half_the_rows(spark, monkeypatch):
+    dealt = []
+
+    def deal(*arguments):
+        dealt.append(blocks.deal_blocks(*arguments))
+        return dealt[-1]
+
+    monkeypatch.setattr(blocks, "ROWS_PER_TASK", 400)
+    monkeypatch.setattr(blocks, "ROWS_PER_BLOCK", 100)
+    monkeypatch.setattr(distributions, "deal_blocks", deal)
+    value = "CASE id % 4 WHEN 0 THEN 0d WHEN 1 THEN double('-0.0') ELSE double(hash(id) % 900) END AS x"
+    rows = spark.range(8000).selectExpr("id % 3 = 0 AS is_test", value)
+    found, known = distribution_drift(rows, ["x"]).first(), rows.toPandas()
+    train, test = np.sort(known.x[~known.is_test]), np.sort(known.x[known.is_test])
+    shares = [np.searchsorted(side, known.x, "right") / len(side) for side in (train, test)]
+    assert (found.n_train, found.n_test) == (len(train), len(test))
+    assert found.ks_distance == pytest.approx(np.abs(shares[0] - shares[1]).max(), abs=1e-12)
+    assert dealt[0].selectExpr("spark_partition_id() AS task").toPandas().task.value_counts().max() < 1200
