@@ -6,9 +6,12 @@ import re
 
 import pytest
 
-from sigwatch.operators.features import engineer
+from sigwatch.operators.cleaning import clean
+from sigwatch.operators.features import add_features, add_features_sorted, engineer, sort_series
+from sigwatch.operators.lookup import BROADCAST_LIMIT_SETTING
 from sigwatch.operators.ranks import assign_ids
 from sigwatch.plans import features, quality, tracking, trials
+from sigwatch.sources.scratch import materialize
 from sigwatch.sources.tables import read_log
 
 
@@ -54,3 +57,15 @@ def test_leaders_are_picked_before_rows_are_shuffled_by_satellite(spark, tiny_di
 def test_the_sweep_reads_the_scores_once_with_its_filter_pushed_down(spark, tiny_dir, plan_of):
     plan = plan_of(trials.threshold_sweep(spark, tiny_dir))
     assert plan.count("FileScan") == 1 and "GreaterThanOrEqual(p,0.0)" in plan
+
+
+def test_one_shuffle_gives_the_features_and_their_order(spark, hostile_dir, plan_of, configure, monkeypatch):
+    typed = materialize(clean(read_log(spark, hostile_dir, "train")))
+    expected = sort_series(add_features(typed)).collect()
+    monkeypatch.setattr("sigwatch.operators.blocks.ROWS_PER_TASK", 50)
+    found = add_features_sorted(typed)
+    assert len(re.findall(r"\bExchange ", plan_of(found))) == 1
+    assert found.collect() == expected
+
+    configure(BROADCAST_LIMIT_SETTING, 0)
+    assert add_features_sorted(typed).collect() == expected

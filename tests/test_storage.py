@@ -7,7 +7,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from sigwatch.sources import files
+from sigwatch.sources import csv_files, files
 from sigwatch.sources.csv_files import read_data_lines
 from sigwatch.sources.datasets import read_dataset, write_dataset
 from sigwatch.sources.scratch import checkpoint_folder, materialize, scratch_scope
@@ -112,3 +112,14 @@ def test_foreign_csv_is_bound_by_name_and_typed_by_its_valid_rows(spark, tmp_pat
         (0, 40.0, 1, 7, 5.0, 20.5, "roof", "1", 1),
         (2, 41.0, 2, None, 6.0, 21.0, "3", "2", None),
     ]
+
+
+def test_rows_are_numbered_without_a_copy_even_if_filtered_later(spark, configure, tmp_path, monkeypatch):
+    for part in range(3):
+        (tmp_path / f"part-{part}.csv").write_text("".join(f"{100 * part + n}\n" for n in range(100)))
+    configure("spark.sql.files.maxPartitionBytes", 250)
+    configure("spark.sql.files.openCostInBytes", 0)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    monkeypatch.delattr(csv_files, "materialize")
+    numbered = csv_files.with_file_position(spark.read.csv(str(tmp_path), "n int"), "place", store=False)
+    assert sorted(numbered.where("n % 3 = 1").collect()) == [(n, n) for n in range(1, 300, 3)]
