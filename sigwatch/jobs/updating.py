@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from sigwatch.functions.expressions import derive, named
 from sigwatch.functions.scores import LABEL, probability
-from sigwatch.model.boosting import Budget, Settings, Term, extend_trees
-from sigwatch.model.layout import concurrently, fixed_layout
+from sigwatch.model.boosting import Budget, Settings, extend_trees
+from sigwatch.model.ensemble import Term
+from sigwatch.model.layout import concurrently
 from sigwatch.model.registry import NODE_SCHEMA, Registry
 from sigwatch.operators.lookup import join_lookup
 from sigwatch.operators.sampling import subset_rule
@@ -88,9 +89,9 @@ def _added_trees(
         logger.info("detector %d is up to date", model)
         return version
 
-    # MLlib needs at least one input, even for a detector that lists none.
+    # A fit needs at least one input, even for a detector that lists none.
     inputs = {f"input_{at}": f"coalesce(get(inputs, {at}), 0f)" for at in range(max(1, len(names)))}
-    matrix = fixed_layout(rows.select("row_id", "spoofed", "subset", "log_odds", *named(**inputs)), n_rows)
+    matrix = rows.select("row_id", "spoofed", "subset", "log_odds", *named(**inputs))
     terms, losses = extend_trees(matrix, list(inputs), settings, budget)
     for round_no, loss in enumerate(losses):
         logger.info("detector %d, round %d: validation log loss %.6f", model, round_no, loss)
@@ -102,20 +103,16 @@ def _added_trees(
 
 
 def _nodes(term: Term, names: Sequence[str | None]) -> Iterator[tuple]:
-    """Each node's number, feature, split value and value. PySpark exposes nodes only through a tree's JVM object."""
-    waiting = [(1, term.tree._java_obj.rootNode())]
-    while waiting:
-        number, node = waiting.pop()
-        value = round(term.weight * node.prediction() / VALUE_STEP) * VALUE_STEP
-        if node.subtreeDepth():
-            split = node.split()
-            waiting += [(2 * number, node.leftChild()), (2 * number + 1, node.rightChild())]
-            yield number, names[split.featureIndex()], float_above(split.threshold()), value
-        else:
+    """Each node's number, feature, split value and value."""
+    for number, node in term.tree.items():
+        value = round(term.weight * node.value / VALUE_STEP) * VALUE_STEP
+        if node.position is None:
             yield number, None, None, value
+        else:
+            yield number, names[node.position], float_above(node.threshold), value
 
 
 def float_above(threshold: float) -> float:
-    """The least 32-bit float above a threshold. MLlib tests ``x <= threshold``, and saved trees ``x <`` this."""
+    """The least 32-bit float above a threshold. A fit tests ``x <= threshold``, and saved trees ``x <`` this."""
     nearest = np.float32(threshold)
     return float(nearest if float(nearest) > threshold else np.nextafter(nearest, np.float32(np.inf)))

@@ -1 +1 @@
-"""Training, tuning, saving, applying and studying the boosted-tree detector, on Spark MLlib."""
+"""Training, tuning, saving, applying and studying the boosted-tree detector, on Spark."""
