@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, replace
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -52,12 +53,17 @@ def update_detectors(
     n_rows = stored.count()
     if n_rows < 2:
         raise ValueError(f"training needs at least two valid rows, not {n_rows}")
-    rows = registry.score(registry.inputs(stored, ["spoofed", "row_id"]))
-    rows = materialize(derive(rows, spoofed=LABEL, subset=subset_rule(stored)))
+    subset = subset_rule(stored)
+
+    def scored(detectors: Registry) -> DataFrame:
+        return derive(detectors.score(detectors.inputs(stored, ["spoofed", "row_id"])), spoofed=LABEL, subset=subset)
+
+    # Each detector has a table of its own, so that boosting it reads no other's rows.
+    tables = {model: materialize(scored(registry.only(model))) for model in registry.manifests}
+    rows = reduce(DataFrame.unionByName, tables.values()) if tables else scored(registry)
 
     def update(model: int) -> Version:
-        own = rows.where(F.col("model_id") == model)
-        return _added_trees(registry, model, own, f"{out_dir}/added/{model}", budget, settings)
+        return _added_trees(registry, model, tables[model], f"{out_dir}/added/{model}", budget, settings)
 
     updates = dict(zip(registry.manifests, concurrently(spark, n_rows, update, registry.manifests)))
     added = spark.read.schema(NODE_SCHEMA).parquet(*(version.path for version in updates.values()))

@@ -11,6 +11,9 @@ from pyspark.sql import Row
 
 # The position of an input, and the value that takes its place.
 Change = tuple[int, float]
+# A tree this small is quicker to apply by comparing whole columns at every node, given this many rows for each node.
+SMALL_TREE_NODES = 255
+ROWS_PER_NODE = 32
 
 
 class Forest(NamedTuple):
@@ -50,14 +53,29 @@ class Forest(NamedTuple):
         # No node tests position -1, so that change leaves the row as it is.
         positions, replacements = np.array([(-1, 0.0), *changes]).T
         totals = np.zeros((len(matrix), len(positions)))
+        columns = None if changes else np.ascontiguousarray(matrix.T)
         for root, end in pairwise([*self.roots, len(self.values)]):
-            totals += self._tree(root, end)._outcomes(matrix, positions, replacements)
+            tree = self._tree(root, end)
+            if changes or end - root > min(SMALL_TREE_NODES, len(matrix) // ROWS_PER_NODE):
+                totals += tree._outcomes(matrix, positions, replacements)
+            else:
+                totals[:, 0] += tree.values.take(tree._stops(columns))
         return totals
 
     def _tree(self, root: int, end: int) -> Forest:
         tested, bounds, lefts, rights, values = (array[root:end] for array in self[1:])
         return Forest(np.zeros(1, int), tested, bounds, lefts - root, rights - root, values)
 
+    def _stops(self, columns: np.ndarray) -> np.ndarray:
+        """Where the rows stop in a single small tree. From the last node up, each picks between its children's stops."""
+        stops = list(np.arange(len(self.values), dtype=np.uint8)[:, None])
+        nodes = zip(range(len(stops)), *(array.tolist() for array in self[1:5]))
+        for at, position, bound, left, right in reversed(list(nodes)):
+            if left != right:
+                goes_left = (columns[position] < bound).view(np.uint8)
+                stops[at] = stops[right] ^ goes_left * (stops[left] ^ stops[right])
+        return stops[0]
+
     def _outcomes(self, matrix: np.ndarray, positions: np.ndarray, replacements: np.ndarray) -> np.ndarray:
         """A single tree's values. A changed row walks only from where it leaves the path of the unchanged one."""
         width, nodes = len(positions), np.arange(len(self.values))

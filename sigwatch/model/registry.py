@@ -8,7 +8,7 @@ log-odds. The sums are formed inside each row, from a measured broadcast of the
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 from itertools import batched
 from typing import Any
@@ -59,6 +59,10 @@ class Registry:
         usable = self.models.join(self.trees.select("model_id").distinct(), "model_id")
         return dict(sorted(usable.select("model_id", "feature_names").collect()))
 
+    def only(self, model: int) -> Registry:
+        """The registry in which just this detector can score."""
+        return replace(self, models=self.models.where(F.col("model_id") == model))
+
     def inputs(self, features: DataFrame, kept: Sequence[str] = ("row_id",)) -> DataFrame:
         """Every row once per detector: ``model_id``, the ``kept`` columns and that detector's ``inputs``."""
         return inputs_per_model(features, self.manifests, self.categories, kept)
@@ -96,6 +100,8 @@ class Registry:
             totals, offsets = so_far.values.to_numpy().copy(), so_far.offsets.to_numpy()
             for model, (width, arrays) in shared.value.items():
                 own = np.flatnonzero(model_ids.to_numpy() == model)
+                if not len(own):
+                    continue
                 matrix = inputs.take(own).flatten().to_numpy().reshape(len(own), width)
                 added = Forest(*arrays).log_odds(matrix, changes.get(model, ()))
                 totals[offsets[own, None] + np.arange(added.shape[1])] += added

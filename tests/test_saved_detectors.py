@@ -195,3 +195,18 @@ def test_an_update_stops_by_patience_resumes_and_saves_what_it_scored_with(spark
 
     assert update().equals(rows)
     assert len(grown) == sum(len(curve) - 1 for curve in losses.values())
+
+
+def test_small_trees_with_gaps_score_many_rows_alike_without_walking_them(monkeypatch):
+    random, names = np.random.default_rng(0), ["a", "b", "c"]
+    tests, bounds = [*names * 4, "unlisted", None], [-1.0, 0.0, 0.1, 1.0, math.nan]
+    nodes = [
+        Node(1, tree_no, int(number), random.choice(tests), random.choice(bounds), random.normal())
+        for tree_no in range(20)
+        for number in random.permutation(63)[:57] + 1
+    ]
+    rows = random.choice([-math.inf, -1, 0, 0.1, 1, math.inf, math.nan], (9000, 3)).astype("float32")
+    trees = Forest.of(nodes, names)
+    walked = trees.log_odds(rows, [(0, 0.0)])[:, :1]
+    monkeypatch.delattr(forest, "_walk")
+    assert np.array_equal(trees.log_odds(rows), walked)
