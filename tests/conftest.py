@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from sigwatch.model import binning
 from sigwatch.operators.blocks import MIN_ROWS_SETTING
 from sigwatch.session import build_session
 from tests import made_up
@@ -61,3 +62,11 @@ def configure(spark):
             spark.conf.unset(key)
         else:
             spark.conf.set(key, value)
+
+
+@pytest.fixture
+def inputs_binned(monkeypatch):
+    """One entry for every time that an input is cut into bins."""
+    cut, bin_edges = [], binning.bin_edges
+    monkeypatch.setattr(binning, "bin_edges", lambda *arguments: cut.append(1) or bin_edges(*arguments))
+    return cut
