@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gc
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -41,3 +43,8 @@ def test_a_deep_tree_is_the_same_when_a_shuffle_adds_its_cells(matrix, monkeypat
     expected = fit_trees(*arguments).losses
     monkeypatch.setattr(histograms, "COLLECTED_BYTES", 0)
     assert fit_trees(*arguments).losses == expected
+
+
+def test_a_pass_leaves_the_garbage_collector_few_objects_to_visit(matrix):
+    with binning.binned(matrix, NAMES, 16) as rows:
+        assert rows.blocks.map(lambda _: len(gc.get_objects())).max() < 25_000
