@@ -48,3 +48,16 @@ def test_a_deep_tree_is_the_same_when_a_shuffle_adds_its_cells(matrix, monkeypat
 def test_a_pass_leaves_the_garbage_collector_few_objects_to_visit(matrix):
     with binning.binned(matrix, NAMES, 16) as rows:
         assert rows.blocks.map(lambda _: len(gc.get_objects())).max() < 25_000
+
+
+@pytest.mark.parametrize("depth", [0, 3, 6, 9])
+def test_one_array_tells_every_rows_node(depth):
+    random = np.random.default_rng(depth)
+    bins, mask = random.integers(0, 16, (9, 700), np.uint8), random.random(700) < 0.8
+    tests = {number: (number.bit_length() - 1, int(random.integers(4, 12))) for number in range(1, 2**depth)}
+    nodes = [1] * 700
+    for _ in range(depth):
+        nodes = [2 * node + int(row[tests[node][0]] > tests[node][1]) for node, row in zip(nodes, bins.T)]
+    leaves = range(2**depth, 2 ** (depth + 1))
+    assert (histograms._labels(leaves, tests, bins, mask) == mask * (np.array(nodes) - leaves[0] + 1)).all()
+    assert histograms.row_steps(tests, {leaf: float(leaf) for leaf in leaves}, block_of(bins)).tolist() == nodes
