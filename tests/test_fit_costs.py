@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 
 from sigwatch.model import binning, histograms
-from sigwatch.model.boosting import Budget, Settings, fit_trees
+from sigwatch.model.boosting import Budget, Settings, fit_trees, predict, with_inputs
 from sigwatch.sources.scratch import materialize
 
 NAMES = ["cn0", "clock_error", "residual_pd"]
@@ -61,3 +61,12 @@ def test_one_array_tells_every_rows_node(depth):
     leaves = range(2**depth, 2 ** (depth + 1))
     assert (histograms._labels(leaves, tests, bins, mask) == mask * (np.array(nodes) - leaves[0] + 1)).all()
     assert histograms.row_steps(tests, {leaf: float(leaf) for leaf in leaves}, block_of(bins)).tolist() == nodes
+
+
+def test_scoring_bounds_no_input_and_gives_the_scores_of_bounded_ones(matrix, capsys):
+    model = fit_trees(matrix, NAMES, Settings(), Budget(2)).model
+    scored = predict(model, matrix, NAMES)
+    scored.explain()
+    assert "least" not in capsys.readouterr().out
+    expected = {row.row_id: row.probability[1] for row in model.transform(with_inputs(matrix, NAMES)).collect()}
+    assert dict(scored.select("row_id", "p").collect()) == expected
