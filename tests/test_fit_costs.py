@@ -70,3 +70,11 @@ def test_scoring_bounds_no_input_and_gives_the_scores_of_bounded_ones(matrix, ca
     assert "least" not in capsys.readouterr().out
     expected = {row.row_id: row.probability[1] for row in model.transform(with_inputs(matrix, NAMES)).collect()}
     assert dict(scored.select("row_id", "p").collect()) == expected
+
+
+def test_a_fit_knows_the_outcome_of_its_best_tree_without_scoring_again(matrix):
+    flipped = "if(subset = 'validation' AND row_id % 3 = 0, 1 - spoofed, spoofed) AS spoofed"
+    noisy = matrix.selectExpr("* EXCEPT (spoofed)", flipped)
+    fit = fit_trees(noisy, NAMES, Settings(max_depth=3), Budget(20, patience=2))
+    assert fit.n_trees < len(fit.losses)
+    assert fit.outcome() == fit.validate(noisy)
