@@ -8,9 +8,12 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from sigwatch.model import binning, histograms
+from sigwatch.model import binning, histograms, training_set
 from sigwatch.model.boosting import Budget, Settings, fit_trees, predict, with_inputs
+from sigwatch.operators.features import engineer
+from sigwatch.schema import SATELLITE_STATISTICS
 from sigwatch.sources.scratch import materialize
+from sigwatch.sources.tables import read_log
 
 NAMES = ["cn0", "clock_error", "residual_pd"]
 
@@ -78,3 +81,13 @@ def test_a_fit_knows_the_outcome_of_its_best_tree_without_scoring_again(matrix):
     fit = fit_trees(noisy, NAMES, Settings(max_depth=3), Budget(20, patience=2))
     assert fit.n_trees < len(fit.losses)
     assert fit.outcome() == fit.validate(noisy)
+
+
+def test_training_stores_narrow_inputs_and_gets_the_same_matrix(spark, hostile_dir, monkeypatch):
+    features, copies = materialize(engineer(read_log(spark, hostile_dir, "train"))), []
+    monkeypatch.setattr(training_set, "materialize", lambda rows: copies.append(rows) or materialize(rows))
+    expected, found = (training_set.TrainingSet.of(rows) for rows in (features, features.repartition(3)))
+    [copy] = copies
+    assert {name for name, kind in copy.dtypes if kind == "double"} == set(SATELLITE_STATISTICS)
+    assert sorted(found.matrix.collect()) == sorted(expected.matrix.collect())
+    assert sorted(found.statistics.collect()) == sorted(expected.statistics.collect())
