@@ -10,13 +10,12 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sigwatch.functions.expressions import computed_once, derive, quoted
 from sigwatch.functions.scores import FIXED_THRESHOLD, is_flagged
-from sigwatch.model.boosting import INPUTS, predict, with_inputs
+from sigwatch.model.boosting import input_array, predict
 from sigwatch.model.detector import Detector
 from sigwatch.operators.lookup import broadcast_limit
 from sigwatch.sources.scratch import materialize, scratch_path
@@ -34,10 +33,11 @@ def contributions(detector: Detector, features: DataFrame, threshold: float = 0.
     is_text = set(detector.text_inputs) & set(features.columns)
     texts = ", ".join(f"string({quoted(name) if name in is_text else 'NULL'})" for name in names)
     scored = predict(detector.model, detector.encode(derive(features, _texts=f"array({texts})")), names)
-    rows = with_inputs(computed_once(scored, "p").where(is_flagged(threshold)), names).select(
+    flagged = computed_once(scored, "p").where(is_flagged(threshold))
+    rows = flagged.select(
         "row_id",
         "p",
-        vector_to_array(INPUTS).alias("inputs"),
+        input_array(flagged, names).alias("inputs"),
         F.col("_texts").alias("texts"),
         F.array_repeat(F.lit(0.0), len(names)).alias("contributions"),
     )

@@ -91,3 +91,13 @@ def test_training_stores_narrow_inputs_and_gets_the_same_matrix(spark, hostile_d
     assert {name for name, kind in copy.dtypes if kind == "double"} == set(SATELLITE_STATISTICS)
     assert sorted(found.matrix.collect()) == sorted(expected.matrix.collect())
     assert sorted(found.statistics.collect()) == sorted(expected.statistics.collect())
+
+
+def test_inputs_reach_their_bins_as_one_array_per_row(matrix, monkeypatch):
+    sent, send = [], type(matrix).mapInArrow
+    monkeypatch.setattr(type(matrix), "mapInArrow", lambda rows, *rest: sent.extend(rows.dtypes) or send(rows, *rest))
+    with binning.binned(matrix, NAMES, 16) as rows:
+        found = np.concatenate(rows.blocks.map(lambda block: block.bins[2]).collect())
+    assert [kind for _, kind in sent if "float" in kind] == ["array<float>"]
+    values = matrix.selectExpr("float(residual_pd) AS value").toPandas().value
+    assert sorted(found) == sorted(rows.edges[2].searchsorted(values))
