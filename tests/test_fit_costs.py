@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import gc
+import itertools
+import re
 
 import numpy as np
 import pandas as pd
 import pytest
 
+from sigwatch.functions import numbers
 from sigwatch.model import binning, histograms, training_set
 from sigwatch.model.boosting import Budget, Settings, fit_trees, predict, with_inputs
 from sigwatch.operators.features import engineer
@@ -101,3 +104,11 @@ def test_inputs_reach_their_bins_as_one_array_per_row(matrix, monkeypatch):
     assert [kind for _, kind in sent if "float" in kind] == ["array<float>"]
     values = matrix.selectExpr("float(residual_pd) AS value").toPandas().value
     assert sorted(found) == sorted(rows.edges[2].searchsorted(values))
+
+
+def test_plain_texts_are_left_to_the_cast_which_takes_only_numbers(spark):
+    texts = ["".join(letters) for size in range(1, 6) for letters in itertools.product("-./07", repeat=size)]
+    rows = spark.createDataFrame([(text,) for text in texts], "text string")
+    is_cast = f"text RLIKE r'{numbers.CASTABLE_PATTERN}'"
+    expected = [(True, float(text) if re.fullmatch(r"-?(\d+\.?\d*|\.\d+)", text) else None) for text in texts]
+    assert rows.selectExpr(is_cast, numbers.parse_number("text")).collect() == expected
