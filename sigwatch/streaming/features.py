@@ -70,7 +70,7 @@ def start_scoring(
         decisions = apply_threshold(detector.score(features), threshold)
         return decisions.select("row_id", "is_late", "residual_pd", "cn0_zscore", "p", "spoofed")
 
-    return _start_with_steps(clean(observations), decide, out_dir, interval)
+    return _start_with_steps(clean(observations, together=True), decide, out_dir, interval)
 
 
 def add_live_steps(stored: DataFrame, remembered: DataFrame | None = None) -> DataFrame:
